@@ -110,3 +110,14 @@ def export_shard_of(path: Column | str) -> Column:
     """Shard number of a billing-export path: the 12 digits after the day."""
     digits = F.regexp_extract(col_or_name(path), r"folder1/\d{8}(\d{12})", 1)
     return F.nullif(digits, F.lit("")).try_cast("bigint")
+
+
+def exact_diff(a: Column | str, b: Column | str) -> Column:
+    """``a - b`` of two decimal sums without losing a digit of scale.
+
+    Subtracting two decimal(38,10) values gives decimal(38,9) in Spark (the
+    precision is capped), so both sides are narrowed to decimal(37,10)
+    first; the result is then exactly decimal(38,10).
+    """
+    narrow = "decimal(37,10)"
+    return (col_or_name(a).cast(narrow) - col_or_name(b).cast(narrow)).cast(SUM_TYPE)

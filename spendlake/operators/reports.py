@@ -147,7 +147,7 @@ def daily_change(clean: DataFrame) -> DataFrame:
     )
     return daily.join(prev, ["source_system", "start_date"], "left").select(
         "source_system", "start_date", "total", "previous_total",
-        (F.col("total") - F.col("previous_total")).cast(S.SUM_TYPE).alias("change"),
+        E.exact_diff("total", "previous_total").alias("change"),
     )
 
 

@@ -15,13 +15,14 @@ DUPLICATE_KEY = "duplicate_key"
 
 # Order that decides the newest version of a clean key: latest load, then
 # latest payload, then earliest end day, smallest project, largest amount.
-NEWEST_FIRST = [
-    F.col("updated_at").desc_nulls_last(),
-    F.col("snapshot_ts").desc_nulls_last(),
-    F.col("end_date").asc_nulls_last(),
-    F.col("tags").asc_nulls_last(),
-    F.col("amount").desc_nulls_last(),
-]
+def newest_first() -> list[F.Column]:
+    return [
+        F.col("updated_at").desc_nulls_last(),
+        F.col("snapshot_ts").desc_nulls_last(),
+        F.col("end_date").asc_nulls_last(),
+        F.col("tags").asc_nulls_last(),
+        F.col("amount").desc_nulls_last(),
+    ]
 
 
 def with_default_region(rows: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def latest_spend(conform: DataFrame, sources: list[str] | None = None,
     one row per partition before the shuffle.
     """
     rows = with_default_region(filter_sources(conform, sources)).where(key_present())
-    w = Window.partitionBy(*S.CLEAN_KEY).orderBy(*(order or NEWEST_FIRST))
+    w = Window.partitionBy(*S.CLEAN_KEY).orderBy(*(order or newest_first()))
     ranked = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return ranked.select(*S.SPEND_COLUMNS)
 

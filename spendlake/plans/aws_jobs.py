@@ -22,13 +22,14 @@ from spendlake.sources.zones import ZoneStore, batch_key
 
 AWS_KEY = ["source_system", "start_date", "resource_group", "region"]
 
-LATEST_RESPONSE_FIRST = [
-    F.col("fetched_at").desc_nulls_last(),
-    F.col("response_id").desc_nulls_last(),
-    # Two groups of one response with the same key: keep a fixed one.
-    F.col("amount").desc_nulls_last(),
-    F.col("end_date").asc_nulls_last(),
-]
+def latest_response_first() -> list[F.Column]:
+    return [
+        F.col("fetched_at").desc_nulls_last(),
+        F.col("response_id").desc_nulls_last(),
+        # Two groups of one response with the same key: keep a fixed one.
+        F.col("amount").desc_nulls_last(),
+        F.col("end_date").asc_nulls_last(),
+    ]
 
 
 def group_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def keyed(rows: DataFrame) -> DataFrame:
 
 def winners(rows: DataFrame) -> DataFrame:
     """Per clean key, the row of the latest (fetched_at, response_id)."""
-    w = Window.partitionBy(*AWS_KEY).orderBy(*LATEST_RESPONSE_FIRST)
+    w = Window.partitionBy(*AWS_KEY).orderBy(*latest_response_first())
     return keyed(rows).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -204,7 +205,7 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(
         "response_id", "account", "run_date", "fetched_at", "month", "total",
         prev.alias("previous_total"),
-        (F.col("total") - prev).cast(S.SUM_TYPE).alias("change"),
+        E.exact_diff(F.col("total"), prev).alias("change"),
     )
 
 
@@ -224,7 +225,7 @@ def estimated_vs_final_gap(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.col("total").alias("final_total"))
     return est.join(fin, ["account", "start_date"]).select(
         "account", "start_date", "estimated_total", "final_total",
-        (F.col("final_total") - F.col("estimated_total")).cast(S.SUM_TYPE).alias("gap"),
+        E.exact_diff("final_total", "estimated_total").alias("gap"),
     )
 
 

@@ -88,7 +88,7 @@ def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("files > 1")
     return out.select(
         *gcp.USAGE_KEY, "files", "first_cost", "final_cost",
-        (F.col("final_cost") - F.col("first_cost")).cast(S.SUM_TYPE).alias("delta"),
+        E.exact_diff("final_cost", "first_cost").alias("delta"),
     )
 
 
@@ -163,7 +163,7 @@ def lossless_reference_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     lo = F.coalesce("lossless_amount", zero)
     return j.select(
         "start_date", r.alias("reference_amount"), lo.alias("lossless_amount"),
-        (lo - r).cast(S.SUM_TYPE).alias("gap"),
+        E.exact_diff(lo, r).alias("gap"),
         F.coalesce("reference_rows", F.lit(0)).cast("bigint").alias("reference_rows"),
         F.coalesce("lossless_rows", F.lit(0)).cast("bigint").alias("lossless_rows"),
     )
