@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spendlake.plans import aws_jobs, clean_jobs, dashboard, gcp_jobs
+from spendlake.plans import aws_jobs, clean_jobs, combined, dashboard, gcp_jobs, gcp_reports
 from spendlake.plans import sql as refsql
 from tests.compare import assert_same
 
@@ -27,6 +27,35 @@ CASES = {
     "clean_as_of_time": (clean_jobs.as_of, ()),
     "clean_key_match": (clean_jobs.key_match, ()),
     "clean_upsert": (clean_jobs.upsert_latest, OPEN),
+    "aws_response_days": (aws_jobs.response_days, ()),
+    "aws_invalid_payload_report": (aws_jobs.invalid_payload_report, ()),
+    "aws_restated_keys": (aws_jobs.restated_keys, ()),
+    "aws_snapshot_drift": (aws_jobs.snapshot_drift, ()),
+    "estimated_vs_final_gap": (aws_jobs.estimated_vs_final_gap, ()),
+    "aws_stale_snapshot_wins": (aws_jobs.stale_snapshot_wins, ()),
+    "aws_duplicate_landing_report": (aws_jobs.duplicate_landing_report, ()),
+    "aws_missing_days_report": (aws_jobs.missing_days_report, ()),
+    "gcp_valid_lines": (gcp_jobs.valid_lines, ()),
+    "gcp_export_files_for_run": (gcp_reports.export_files_for_run, ()),
+    "gcp_correction_report": (gcp_reports.correction_report, ()),
+    "gcp_late_line_report": (gcp_reports.late_line_report, ()),
+    "gcp_export_lag_percentiles": (gcp_reports.export_lag_percentiles, ()),
+    "gcp_hourly_usage_profile": (gcp_reports.hourly_usage_profile, ()),
+    "gcp_spend_by_project": (gcp_reports.spend_by_project, ()),
+    "gcp_invalid_line_report": (gcp_reports.invalid_line_report, ()),
+    "gcp_duplicate_line_report": (gcp_reports.duplicate_line_report, ()),
+    "export_file_inventory": (gcp_reports.file_inventory, ()),
+    "month_to_date_costs": (gcp_jobs.month_to_date_costs, ()),
+    "provider_spend_union": (combined.provider_spend_union, ()),
+    "spend_by_currency": (combined.spend_by_currency, ()),
+    "lossless_reference_cost_gap": (gcp_reports.lossless_reference_gap, ()),
+    "width_check_quarantine": (clean_jobs.width_quarantine, ()),
+    "clean_key_check": (clean_jobs.key_check, ()),
+    "region_key_collision_report": (clean_jobs.region_collisions, ()),
+    "conform_tie_report": (clean_jobs.tie_report, ()),
+    "clean_vs_conform_consistency": (clean_jobs.consistency, ()),
+    "conform_redundant_versions": (clean_jobs.redundant_versions, ()),
+    "dashboard_region_series": (dashboard.region_series, ()),
 }
 
 DASHBOARD = {
