@@ -18,7 +18,7 @@ from spendlake.functions import schemas as S
 from spendlake.operators import aws, merge, spend
 from spendlake.plans import defaults as D
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, batch_key
+from spendlake.sources.zones import ZoneStore, batch_key, persisted
 
 AWS_KEY = ["source_system", "start_date", "resource_group", "region"]
 
@@ -87,10 +87,10 @@ def as_conform(rows: DataFrame, batch_ts) -> DataFrame:
     )
 
 
-def raw_rows(responses: DataFrame) -> DataFrame:
+def raw_rows(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Responses in the raw-zone shape (one row per response)."""
-    uniq = aws.unique_responses(responses)
-    parsed = aws.parse_responses(uniq)
+    if parsed is None:
+        parsed = aws.parse_responses(aws.unique_responses(responses))
     return parsed.select(
         E.key_hash("object_key", F.lit(None).cast("bigint")).alias("id"),
         F.col("fetched_at").alias("created_at"),
@@ -109,20 +109,26 @@ def load_responses(responses: DataFrame, batch_ts, zones: ZoneStore | None = Non
 
     Returns the clean updates (one row per key).  With a zone store, raw,
     conform and quarantine rows are written and the updates are merged into
-    the clean zone's touched partitions.  With ``clean`` instead, the
+    the clean zone's touched partitions; the parsed responses are cached for
+    the duration, so each body is parsed once.  With ``clean`` instead, the
     returned frame is that table after the upsert.
     """
-    rows, rejected, invalid = aws.flatten(responses)
-    updates = as_spend(winners(rows))
-    if zones is not None:
-        b = batch_key(batch_ts)
-        zones.append_raw(raw_rows(responses))
+    if zones is None:
+        rows = aws.aws_group_rows(responses)
+        updates = as_spend(winners(rows))
+        if clean is not None:
+            return merge.upsert_touched(clean, updates, batch_ts)
+        return updates
+    b = batch_key(batch_ts)
+    with persisted(aws.parse_responses(aws.unique_responses(responses))) as parsed:
+        checked = aws.checked_groups(aws.response_days(parsed))
+        rows = aws.group_rows(checked)
+        zones.append_raw(raw_rows(responses, parsed))
         zones.write_conform(as_conform(rows, batch_ts), b)
-        zones.write_quarantine(rejected, "aws_groups", b)
-        zones.write_quarantine(invalid, "aws_responses", b)
+        zones.write_quarantine(aws.rejected_groups(checked), "aws_groups", b)
+        zones.write_quarantine(aws.invalid_responses(parsed), "aws_responses", b)
+        updates = as_spend(winners(rows))
         zones.merge_clean(updates, batch_ts)
-    if clean is not None:
-        return merge.upsert_touched(clean, updates, batch_ts)
     return updates
 
 

@@ -17,7 +17,7 @@ from spendlake.functions import schemas as S
 from spendlake.operators import gcp, merge, spend
 from spendlake.plans import defaults as D
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, batch_key
+from spendlake.sources.zones import ZoneStore, batch_key, persisted
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +91,9 @@ def full_rebuild_lossless(spark: SparkSession, data_dir: str,
 
 # --- loads into the clean table ---------------------------------------------
 
-def raw_rows(lines: DataFrame) -> DataFrame:
+def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Non-blank export lines in the raw-zone shape."""
-    c = gcp.classify_lines(gcp.unique_lines(lines))
+    c = gcp.classify_lines(gcp.unique_lines(lines)) if classified is None else classified
     return c.where(F.col("line_state") != gcp.BLANK).select(
         E.key_hash("file_path", "line_no").alias("id"),
         F.col("landed_at").alias("created_at"),
@@ -126,38 +126,54 @@ def lines_of_days(usage: DataFrame, days: DataFrame) -> DataFrame:
     return usage.join(days, F.to_date(usage["usage_start"]) == days["day"], "left_semi")
 
 
-def recompute_days(all_lines: DataFrame, new_lines: DataFrame, lossless: bool) -> DataFrame:
-    """Clean rows of every usage day the new lines touch, from all lines of those days.
+def day_usage(all_lines: DataFrame, new_lines: DataFrame,
+              new_classified: DataFrame | None = None) -> DataFrame:
+    """Usage lines of every day that the new lines touch, from all lines.
 
     The upsert replaces amounts, so a day is always recomputed whole: a late
-    line then adds to the day's total instead of replacing it.
+    line then adds to the day's total instead of replacing it.  When the new
+    lines are all lines (a full rebuild) no day filter is needed.
     """
-    days = touched_days(gcp.project_usage(gcp.classify_lines(gcp.unique_lines(new_lines))))
-    usage = lines_of_days(gcp.project_usage(gcp.classify_lines(gcp.unique_lines(all_lines))),
-                          days)
+    if new_classified is None:
+        new_classified = gcp.classify_lines(gcp.unique_lines(new_lines))
+    if all_lines is new_lines:
+        return gcp.project_usage(new_classified)
+    days = touched_days(gcp.project_usage(new_classified))
+    usage = gcp.project_usage(gcp.classify_lines(gcp.unique_lines(all_lines)))
+    return lines_of_days(usage, days)
+
+
+def clean_rows(usage: DataFrame, lossless: bool) -> DataFrame:
     if lossless:
-        return lossless_clean(usage), usage
-    return reference_clean(reference_conform(usage)), usage
+        return lossless_clean(usage)
+    return reference_clean(reference_conform(usage))
 
 
 def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bool,
               zones: ZoneStore | None = None, clean: DataFrame | None = None) -> DataFrame:
-    """Recompute the touched days and upsert them; returns updates or merged clean."""
-    updates, usage = recompute_days(all_lines, new_lines, lossless)
-    if zones is not None:
-        b = batch_key(batch_ts)
-        zones.append_raw(raw_rows(new_lines))
-        conform = lossless_clean(usage) if lossless else reference_conform(usage)
-        zones.write_conform(as_conform(conform, batch_ts), b)
-        zones.write_quarantine(
-            gcp.invalid_lines(gcp.classify_lines(gcp.unique_lines(new_lines))), "gcp_lines", b)
-        zones.write_quarantine(
-            gcp.with_problems(usage).where(F.size("problems") > 0)
-            .select("file_path", "line_no", "service", "project", "region",
-                    F.explode("problems").alias("reason")), "gcp_widths", b)
-        zones.merge_clean(updates, batch_ts)
-    if clean is not None:
-        return merge.upsert_touched(clean, updates, batch_ts)
+    """Recompute the touched days and upsert them; returns updates or merged clean.
+
+    With a zone store the new lines are classified once and cached while
+    raw, quarantine, conform and clean are written from them.
+    """
+    if zones is None:
+        updates = clean_rows(day_usage(all_lines, new_lines), lossless)
+        if clean is not None:
+            return merge.upsert_touched(clean, updates, batch_ts)
+        return updates
+    b = batch_key(batch_ts)
+    with persisted(gcp.classify_lines(gcp.unique_lines(new_lines))) as classified:
+        zones.append_raw(raw_rows(new_lines, classified))
+        zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
+        with persisted(day_usage(all_lines, new_lines, classified)) as usage:
+            zones.write_quarantine(
+                gcp.with_problems(usage).where(F.size("problems") > 0)
+                .select("file_path", "line_no", "service", "project", "region",
+                        F.explode("problems").alias("reason")), "gcp_widths", b)
+            conform = lossless_clean(usage) if lossless else reference_conform(usage)
+            zones.write_conform(as_conform(conform, batch_ts), b)
+            updates = clean_rows(usage, lossless)
+            zones.merge_clean(updates, batch_ts)
     return updates
 
 

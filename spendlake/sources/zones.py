@@ -21,6 +21,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +52,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached (memory, spilling to disk) while several outputs read it.
+
+    A lost executor's blocks are recomputed from the lineage.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def batch_key(batch_ts: str | dt.datetime) -> str:
     """Folder-safe name of a batch time."""
     if isinstance(batch_ts, dt.datetime):
@@ -67,10 +83,14 @@ class ZoneStore:
         return "/".join([self.root, *parts])
 
     def _read(self, path: str, ddl: str) -> DataFrame:
+        found = self._read_existing(path, ddl)
+        return found if found is not None else self.spark.createDataFrame([], S.ddl(ddl))
+
+    def _read_existing(self, path: str, ddl: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(S.ddl(ddl)).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], S.ddl(ddl))
+            return None
 
     # raw -----------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -83,13 +103,17 @@ class ZoneStore:
         anti join compares only the partitions being written.
         """
         rows = rows.withColumn("load_date", F.to_date("created_at"))
-        existing = self.raw().select("source_system", "load_date", "origin", "line_no")
-        keys = ["source_system", "load_date", "origin"]
-        new = rows.join(
-            existing,
-            [rows[k].eqNullSafe(existing[k]) for k in keys + ["line_no"]],
-            "left_anti",
-        )
+        stored = self._read_existing(self.path("raw"), RAW_LAYOUT_DDL)
+        if stored is None:
+            new = rows
+        else:
+            existing = stored.select("source_system", "load_date", "origin", "line_no")
+            keys = ["source_system", "load_date", "origin"]
+            new = rows.join(
+                existing,
+                [rows[k] == existing[k] for k in keys] + [rows.line_no.eqNullSafe(existing.line_no)],
+                "left_anti",
+            )
         (new.select(*[c for c in S.ddl(RAW_LAYOUT_DDL).fieldNames()])
          .write.mode("append").partitionBy("source_system", "load_date")
          .parquet(self.path("raw")))
@@ -124,19 +148,19 @@ class ZoneStore:
     def merge_clean(self, updates: DataFrame, batch_ts: str | dt.datetime) -> None:
         """Upsert unique spend rows into the clean zone, touching only their partitions.
 
-        Keys of ``updates`` are validated first: a null or repeated key
-        aborts the merge before anything is written.
+        The merged partitions are materialised with ``checkpoint()`` and the
+        clean key is validated on that materialised result (unique and
+        non-null); a violation aborts before anything is written.
         """
         from spendlake.operators.spend import key_check
 
-        problems = key_check(updates.withColumn("id", F.lit(None).cast("bigint")))
-        if problems.limit(1).count() > 0:
-            raise ValueError("clean key violated by the updates; nothing written")
         ensure_checkpoint_dir(self.spark)
         parts = merge.touched_partitions(updates)
         current = self._read(self.path("clean"), CLEAN_LAYOUT_DDL)
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")
         merged = merge.upsert(touched, updates, batch_ts).checkpoint(eager=True)
+        if key_check(merged).limit(1).count() > 0:
+            raise ValueError("clean key violated by the merge; nothing written")
         self.write_clean(merged)
 
 

@@ -13,7 +13,7 @@ from spendlake.functions import schemas as S
 from spendlake.operators import aws, gcp
 from spendlake.plans import aws_jobs, gcp_jobs
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, ensure_checkpoint_dir, run_folder
+from spendlake.sources.zones import ZoneStore, ensure_checkpoint_dir, persisted, run_folder
 
 AWS_GROUPS_DDL = (
     "response_id bigint, source_system string, fetched_at timestamp, start_date date, "
@@ -77,16 +77,18 @@ class AwsBatchLoader:
         spark = batch.sparkSession
         ts = batch_time(spark)
         b = f"aws_{batch_id}"
-        rows, rejected, invalid = aws.flatten(batch)
-        if self.write_raw:
-            self.zones.append_raw(aws_jobs.raw_rows(batch))
-        rows.write.mode("overwrite").parquet(self.zones.path("aws_groups", f"batch={b}"))
+        with persisted(aws.parse_responses(aws.unique_responses(batch))) as parsed:
+            checked = aws.checked_groups(aws.response_days(parsed))
+            if self.write_raw:
+                self.zones.append_raw(aws_jobs.raw_rows(batch, parsed))
+            aws.group_rows(checked).write.mode("overwrite") \
+                .parquet(self.zones.path("aws_groups", f"batch={b}"))
+            self.zones.write_quarantine(aws.rejected_groups(checked), "aws_groups", b)
+            self.zones.write_quarantine(aws.invalid_responses(parsed), "aws_responses", b)
+        rows = spark.read.schema(S.ddl(AWS_GROUPS_DDL)) \
+            .parquet(self.zones.path("aws_groups", f"batch={b}"))
         self.zones.write_conform(aws_jobs.as_conform(rows, ts), b)
-        self.zones.write_quarantine(rejected, "aws_groups", b)
-        self.zones.write_quarantine(invalid, "aws_responses", b)
-        touched = aws_jobs.keyed(
-            spark.read.parquet(self.zones.path("aws_groups", f"batch={b}"))
-        ).select(*aws_jobs.AWS_KEY).distinct()
+        touched = aws_jobs.keyed(rows).select(*aws_jobs.AWS_KEY).distinct()
         history = aws_jobs.keyed(self.history().drop("batch"))
         rows_of_keys = history.join(touched, aws_jobs.AWS_KEY, "left_semi")
         updates = aws_jobs.as_spend(aws_jobs.winners(rows_of_keys))
@@ -117,13 +119,14 @@ class GcpBatchLoader:
         spark = batch.sparkSession
         ts = batch_time(spark)
         b = f"gcp_{batch_id}"
-        classified = gcp.classify_lines(gcp.unique_lines(batch))
-        usage = gcp.project_usage(classified).drop("usage_end_text")
-        if self.write_raw:
-            self.zones.append_raw(gcp_jobs.raw_rows(batch))
-        usage.write.mode("overwrite").parquet(self.zones.path("gcp_usage", f"batch={b}"))
-        self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        stored = spark.read.parquet(self.zones.path("gcp_usage", f"batch={b}"))
+        with persisted(gcp.classify_lines(gcp.unique_lines(batch))) as classified:
+            usage = gcp.project_usage(classified).drop("usage_end_text")
+            if self.write_raw:
+                self.zones.append_raw(gcp_jobs.raw_rows(batch, classified))
+            usage.write.mode("overwrite").parquet(self.zones.path("gcp_usage", f"batch={b}"))
+            self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
+        stored = spark.read.schema(S.ddl(USAGE_DDL)) \
+            .parquet(self.zones.path("gcp_usage", f"batch={b}"))
         days = gcp_jobs.touched_days(stored)
         # Copies of one line can arrive in different batches: keep one per
         # (file_path, line_no) across the whole history.
