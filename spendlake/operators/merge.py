@@ -58,30 +58,42 @@ def match_keys(clean: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def upsert(clean: DataFrame, updates: DataFrame, batch_ts: str | dt.datetime) -> DataFrame:
+def upsert(clean: DataFrame, updates: DataFrame, batch_ts: str | dt.datetime,
+           protected: DataFrame | None = None) -> DataFrame:
     """Clean table after merging ``updates`` (unique spend rows) at ``batch_ts``.
 
     Presence flags, not ``coalesce``, decide which side wins, so a null
     amount in an update replaces the old amount as it should.
+
+    ``protected`` optionally lists the keys whose insert-time values
+    (end_date, tags) are frozen.  Without it every existing key is frozen;
+    with it, other existing keys - rows that an incremental load inserted
+    itself from partial data - are refreshed whole, so the end state does
+    not depend on how the input was split into batches.
     """
     ts = E.lit_timestamp(batch_ts)
     j = _sides(clean, updates)
     in_old = F.col("_in_old").isNotNull()
     in_new = F.col("_in_new").isNotNull()
+    frozen = in_old
+    if protected is not None:
+        keys = protected.select(*S.CLEAN_KEY).withColumn("_frozen", F.lit(True))
+        j = j.join(keys, S.CLEAN_KEY, "left")
+        frozen = in_old & (F.col("_frozen").isNotNull() | ~in_new)
 
-    def pick(old: str, new: F.Column) -> F.Column:
-        return F.when(in_old, F.col(f"o.{old}")).otherwise(new)
+    def pick(old: str, new: F.Column, keep: F.Column = in_old) -> F.Column:
+        return F.when(keep, F.col(f"o.{old}")).otherwise(new)
 
     return j.select(
         pick("id", surrogate_id(*S.CLEAN_KEY)).alias("id"),
         pick("created_at", ts).alias("created_at"),
         F.when(in_new, ts).otherwise(F.col("o.updated_at")).alias("updated_at"),
         "start_date",
-        pick("end_date", F.col("n.end_date")).alias("end_date"),
+        pick("end_date", F.col("n.end_date"), frozen).alias("end_date"),
         "resource_group",
         F.when(in_new, F.col("n.amount")).otherwise(F.col("o.amount")).alias("amount"),
         "source_system",
-        pick("tags", F.col("n.tags")).alias("tags"),
+        pick("tags", F.col("n.tags"), frozen).alias("tags"),
         "region",
     )
 

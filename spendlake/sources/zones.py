@@ -145,7 +145,18 @@ class ZoneStore:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path("clean"))
 
-    def merge_clean(self, updates: DataFrame, batch_ts: str | dt.datetime) -> None:
+    def seed(self) -> DataFrame | None:
+        """Keys of the clean table as it was before an incremental load started."""
+        return self._read_existing(self.path("seed"), CLEAN_LAYOUT_DDL)
+
+    def write_seed(self, rows: DataFrame) -> None:
+        """Store the starting clean table and use it as the clean zone."""
+        out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
+        out.write.mode("overwrite").partitionBy("source_system", "month").parquet(self.path("seed"))
+        self.write_clean(self.seed().drop("month"), replace_all=True)
+
+    def merge_clean(self, updates: DataFrame, batch_ts: str | dt.datetime,
+                    protect_seed: bool = False) -> None:
         """Upsert unique spend rows into the clean zone, touching only their partitions.
 
         The merged partitions are materialised with ``checkpoint()`` and the
@@ -158,7 +169,13 @@ class ZoneStore:
         parts = merge.touched_partitions(updates)
         current = self._read(self.path("clean"), CLEAN_LAYOUT_DDL)
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")
-        merged = merge.upsert(touched, updates, batch_ts).checkpoint(eager=True)
+        protected = None
+        if protect_seed:
+            seed = self.seed()
+            if seed is None:
+                seed = self.spark.createDataFrame([], S.ddl(CLEAN_LAYOUT_DDL))
+            protected = seed.join(parts, ["source_system", "month"], "left_semi")
+        merged = merge.upsert(touched, updates, batch_ts, protected).checkpoint(eager=True)
         if key_check(merged).limit(1).count() > 0:
             raise ValueError("clean key violated by the merge; nothing written")
         self.write_clean(merged)

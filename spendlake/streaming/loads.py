@@ -66,9 +66,10 @@ class AwsBatchLoader:
     keys, so a late-landed response wins exactly as in a full rebuild.
     """
 
-    def __init__(self, zones: ZoneStore, write_raw: bool = True):
+    def __init__(self, zones: ZoneStore, write_raw: bool = True, protect_seed: bool = False):
         self.zones = zones
         self.write_raw = write_raw
+        self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
         return self.zones._read(self.zones.path("aws_groups"), AWS_GROUPS_DDL + ", batch string")
@@ -92,7 +93,7 @@ class AwsBatchLoader:
         history = aws_jobs.keyed(self.history().drop("batch"))
         rows_of_keys = history.join(touched, aws_jobs.AWS_KEY, "left_semi")
         updates = aws_jobs.as_spend(aws_jobs.winners(rows_of_keys))
-        self.zones.merge_clean(updates, ts)
+        self.zones.merge_clean(updates, ts, self.protect_seed)
 
 
 # --- GCP --------------------------------------------------------------------
@@ -107,10 +108,12 @@ class GcpBatchLoader:
     rollup table instead of being merged into the clean zone.
     """
 
-    def __init__(self, zones: ZoneStore, write_raw: bool = True, daily_rollup: bool = False):
+    def __init__(self, zones: ZoneStore, write_raw: bool = True, daily_rollup: bool = False,
+                 protect_seed: bool = False):
         self.zones = zones
         self.write_raw = write_raw
         self.daily_rollup = daily_rollup
+        self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
         return self.zones._read(self.zones.path("gcp_usage"), USAGE_DDL + ", batch string")
@@ -138,7 +141,7 @@ class GcpBatchLoader:
             return
         updates = gcp_jobs.lossless_clean(lines)
         self.zones.write_conform(gcp_jobs.as_conform(updates, ts), b)
-        self.zones.merge_clean(updates, ts)
+        self.zones.merge_clean(updates, ts, self.protect_seed)
 
     def write_rollup(self, rollup: DataFrame) -> None:
         ensure_checkpoint_dir(rollup.sparkSession)
@@ -222,7 +225,7 @@ def aws_latest_spend(spark: SparkSession, data_dir: str, root: str | None = None
     root = _root(spark, root, "stream")
     zones = _zones(spark, root)
     run_available(read_stream(spark, data_dir, landed.AWS_RESPONSES, max_files_per_trigger),
-                  AwsBatchLoader(zones, write_raw=False),
+                  AwsBatchLoader(zones, write_raw=False, protect_seed=True),
                   os.path.join(root, "_checkpoints", "aws_latest"))
     return zones.clean().select(*S.SPEND_COLUMNS)
 
@@ -253,15 +256,20 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream both landed tables through raw, conform and clean.
 
-    The clean zone is seeded from ``spend_current`` on the first run.  The
-    AWS and GCP streams write disjoint clean partitions (by source).
+    The clean zone is seeded from ``spend_current`` on the first run.  Keys
+    of that seed keep their id, created_at, end_date and tags and take new
+    amounts; keys the stream inserts itself are refreshed whole as more of
+    their lines arrive, so the end state does not depend on batch
+    boundaries.  The AWS and GCP streams write disjoint clean partitions.
     """
     root = _root(spark, root, "stream")
     zones = _zones(spark, root)
-    if zones.clean().limit(1).count() == 0:
-        zones.write_clean(landed.spend_current(spark, data_dir), replace_all=True)
+    if zones.seed() is None:
+        zones.write_seed(landed.spend_current(spark, data_dir))
     run_available(read_stream(spark, data_dir, landed.AWS_RESPONSES, max_files_per_trigger),
-                  AwsBatchLoader(zones), os.path.join(root, "_checkpoints", "load_aws"))
+                  AwsBatchLoader(zones, protect_seed=True),
+                  os.path.join(root, "_checkpoints", "load_aws"))
     run_available(read_stream(spark, data_dir, landed.GCP_EXPORT_LINES, max_files_per_trigger),
-                  GcpBatchLoader(zones), os.path.join(root, "_checkpoints", "load_gcp"))
+                  GcpBatchLoader(zones, protect_seed=True),
+                  os.path.join(root, "_checkpoints", "load_gcp"))
     return zones.clean()
