@@ -58,17 +58,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
-    """Lines that parse as one JSON object, text unchanged."""
-    return classified.where(F.col("line_state") == "valid").select(
+    """Lines that parse as one JSON object, text unchanged, one per (file_path, line_no)."""
+    return unique_lines(classified.where(F.col("line_state") == "valid").select(
         "file_path", "line_no", "landed_at", "line"
-    )
+    ))
 
 
 def invalid_lines(classified: DataFrame) -> DataFrame:
     """Quarantine of lines that are not one JSON object, with file and line number."""
-    return classified.where(F.col("line_state") == INVALID_JSON).select(
+    return unique_lines(classified.where(F.col("line_state") == INVALID_JSON).select(
         "file_path", "line_no", "landed_at", "line", F.lit(INVALID_JSON).alias("reason")
-    )
+    ))
 
 
 def project_usage_all(classified: DataFrame) -> DataFrame:
@@ -99,8 +99,12 @@ def project_usage(classified: DataFrame) -> DataFrame:
 
 
 def usage_lines(lines: DataFrame) -> DataFrame:
-    """Valid export lines projected to the usage fields the loads need."""
-    return project_usage(classify_lines(unique_lines(lines)))
+    """Valid export lines projected to the usage fields, one row per (file_path, line_no).
+
+    Landing copies are removed after parsing and projection, so the shuffle
+    moves the narrow usage columns, not the raw JSON text.
+    """
+    return unique_lines(project_usage(classify_lines(lines)))
 
 
 def width_problems() -> list[tuple[str, F.Column]]:
@@ -162,9 +166,14 @@ def latest_lines_lossless(usage: DataFrame) -> DataFrame:
     The key includes SKU and region, so distinct charges of one hour survive,
     while a correction exported in a later file replaces the older lines of
     its key.  ``rank`` keeps every line tied on the newest ``landed_at``.
+    Landing copies (same file and line number) may still be in ``usage``;
+    they are removed by a second window whose partition key extends the
+    first, so it reuses the same shuffle.
     """
     w = Window.partitionBy(*USAGE_KEY).orderBy(F.col("landed_at").desc())
-    return usage.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
+    newest = usage.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
+    w_copy = Window.partitionBy(*USAGE_KEY, "file_path", "line_no").orderBy("landed_at")
+    return newest.withColumn("_rn", F.row_number().over(w_copy)).where("_rn = 1").drop("_rn")
 
 
 def daily_rollup_reference(lines: DataFrame) -> DataFrame:

@@ -112,8 +112,14 @@ def upsert_touched(clean: DataFrame, updates: DataFrame,
     Rows of untouched partitions are passed through without entering the
     join's shuffle.  The partition list is the distinct (source, month)
     pairs of the updates and is joined with a semi join, which Spark
-    broadcasts only when its measured size is small.
+    broadcasts only when its measured size is small.  The updates are
+    read three times (partition list, split, merge), so they are first
+    materialised with ``checkpoint()`` in the session's checkpoint folder.
     """
+    from spendlake.sources.zones import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(updates.sparkSession)
+    updates = updates.checkpoint(eager=True)
     parts = touched_partitions(updates)
     keyed = clean.withColumn("month", E.month_start("start_date"))
     touched = keyed.join(parts, ["source_system", "month"], "left_semi").drop("month")

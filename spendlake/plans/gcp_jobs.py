@@ -21,7 +21,8 @@ from spendlake.sources.zones import ZoneStore, batch_key, persisted
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.classify_lines(gcp.unique_lines(landed.gcp_export_lines(spark, data_dir)))
+    """Every landed line parsed once and classified (landing copies still present)."""
+    return gcp.classify_lines(landed.gcp_export_lines(spark, data_dir))
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +31,33 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines projected to the usage fields, times as written."""
+    """Valid lines projected to the usage fields, times as written, one per line."""
+    return gcp.unique_lines(gcp.project_usage(classified(spark, data_dir))).drop("usage_end_text")
+
+
+def candidate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage fields of valid lines, landing copies not yet removed.
+
+    The deduplications remove copies themselves (a copy never changes which
+    line is newest), which saves a shuffle before them.
+    """
     return gcp.project_usage(classified(spark, data_dir)).drop("usage_end_text")
 
 
 def latest_lines_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.latest_lines_reference(usage_lines(spark, data_dir)).select(*gcp.LINE_COLUMNS)
+    return gcp.latest_lines_reference(candidate_lines(spark, data_dir)).select(*gcp.LINE_COLUMNS)
 
 
 def latest_lines_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.latest_lines_lossless(usage_lines(spark, data_dir)).select(*gcp.LINE_COLUMNS)
+    return gcp.latest_lines_lossless(candidate_lines(spark, data_dir)).select(*gcp.LINE_COLUMNS)
 
 
 def daily_rollup_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.daily_rollup_reference(gcp.latest_lines_reference(usage_lines(spark, data_dir)))
+    return gcp.daily_rollup_reference(gcp.latest_lines_reference(candidate_lines(spark, data_dir)))
 
 
 def daily_rollup_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.daily_rollup_lossless(gcp.latest_lines_lossless(usage_lines(spark, data_dir)))
+    return gcp.daily_rollup_lossless(gcp.latest_lines_lossless(candidate_lines(spark, data_dir)))
 
 
 # --- clean rows at each grain -------------------------------------------------
@@ -79,21 +89,21 @@ def lossless_clean(usage: DataFrame) -> DataFrame:
 def full_rebuild_reference(spark: SparkSession, data_dir: str,
                            batch_ts: str = D.BATCH_TS) -> DataFrame:
     """Current GCP spend from all lines at the reference grain (can drop cost)."""
-    conform = reference_conform(usage_lines(spark, data_dir))
+    conform = reference_conform(candidate_lines(spark, data_dir))
     return spend.to_clean_rows(reference_clean(conform), batch_ts)
 
 
 def full_rebuild_lossless(spark: SparkSession, data_dir: str,
                           batch_ts: str = D.BATCH_TS) -> DataFrame:
     """Current GCP spend from all lines, keeping every line's cost."""
-    return spend.to_clean_rows(lossless_clean(usage_lines(spark, data_dir)), batch_ts)
+    return spend.to_clean_rows(lossless_clean(candidate_lines(spark, data_dir)), batch_ts)
 
 
 # --- loads into the clean table ---------------------------------------------
 
 def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Non-blank export lines in the raw-zone shape."""
-    c = gcp.classify_lines(gcp.unique_lines(lines)) if classified is None else classified
+    c = gcp.classify_lines(lines) if classified is None else classified
     return c.where(F.col("line_state") != gcp.BLANK).select(
         E.key_hash("file_path", "line_no").alias("id"),
         F.col("landed_at").alias("created_at"),
@@ -103,7 +113,7 @@ def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame
         F.col("file_path").alias("origin"),
         "line_no",
         (F.col("line_state") == "valid").alias("valid_json"),
-    )
+    ).dropDuplicates(["origin", "line_no"])
 
 
 def as_conform(rows: DataFrame, batch_ts) -> DataFrame:
@@ -135,11 +145,11 @@ def day_usage(all_lines: DataFrame, new_lines: DataFrame,
     lines are all lines (a full rebuild) no day filter is needed.
     """
     if new_classified is None:
-        new_classified = gcp.classify_lines(gcp.unique_lines(new_lines))
+        new_classified = gcp.classify_lines(new_lines)
     if all_lines is new_lines:
         return gcp.project_usage(new_classified)
     days = touched_days(gcp.project_usage(new_classified))
-    usage = gcp.project_usage(gcp.classify_lines(gcp.unique_lines(all_lines)))
+    usage = gcp.project_usage(gcp.classify_lines(all_lines))
     return lines_of_days(usage, days)
 
 
@@ -162,12 +172,12 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
     b = batch_key(batch_ts)
-    with persisted(gcp.classify_lines(gcp.unique_lines(new_lines))) as classified:
+    with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
         with persisted(day_usage(all_lines, new_lines, classified)) as usage:
             zones.write_quarantine(
-                gcp.with_problems(usage).where(F.size("problems") > 0)
+                gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
                 .select("file_path", "line_no", "service", "project", "region",
                         F.explode("problems").alias("reason")), "gcp_widths", b)
             conform = lossless_clean(usage) if lossless else reference_conform(usage)
@@ -208,7 +218,7 @@ def late_day_recompute(spark: SparkSession, data_dir: str, cutoff: str = D.LATE_
 def month_to_date_costs(spark: SparkSession, data_dir: str,
                         run_date: str = D.RUN_DATE) -> DataFrame:
     """Daily cost by service and region for the month to date before ``run_date``."""
-    lines = gcp.month_to_date(gcp.latest_lines_lossless(usage_lines(spark, data_dir)), run_date)
+    lines = gcp.month_to_date(gcp.latest_lines_lossless(candidate_lines(spark, data_dir)), run_date)
     return lines.groupBy(
         F.to_date("usage_start").alias("start_date"),
         F.col("service").alias("resource_group"), "region",
@@ -233,7 +243,7 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     amount.
     """
     lines = landed.gcp_export_lines(spark, data_dir)
-    usage = gcp.project_usage(gcp.classify_lines(gcp.unique_lines(lines))) \
+    usage = gcp.project_usage(gcp.classify_lines(lines)) \
         .withColumn("export_date", E.export_date_of("file_path"))
     # Days touched by each load: usage days of the valid lines in that day's files.
     touched = usage.where("export_date is not null").select(

@@ -17,11 +17,11 @@ def export_files_for_run(spark: SparkSession, data_dir: str,
                          run_date: str = D.RUN_DATE) -> DataFrame:
     """Every shard named for the day before ``run_date``, with line counts."""
     lines = gcp.select_export_files(landed.gcp_export_lines(spark, data_dir), run_date)
-    uniq = gcp.unique_lines(lines)
-    return uniq.groupBy("file_path").agg(
+    flags = lines.select("file_path", "line_no", "landed_at", E.is_blank("line").alias("blank"))
+    return gcp.unique_lines(flags).groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(E.is_blank("line"), 1)).alias("blank"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank"),
     )
 
 
@@ -31,7 +31,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("landed_at")
     )
-    c = gcp.project_usage_all(gcp.classify_lines(gcp.unique_lines(lines)))
+    c = gcp.unique_lines(gcp.project_usage_all(gcp.classify_lines(lines)))
     export_date = E.export_date_of("file_path")
     day = F.to_date("usage_start")
     valid = F.col("line_state") == "valid"
@@ -52,8 +52,8 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank, invalid and over-wide lines per file and reason."""
-    c = gcp.project_usage_all(
-        gcp.classify_lines(gcp.unique_lines(landed.gcp_export_lines(spark, data_dir)))
+    c = gcp.unique_lines(
+        gcp.project_usage_all(gcp.classify_lines(landed.gcp_export_lines(spark, data_dir)))
     )
     width = F.filter(
         F.array(*[F.when(cond, F.lit(r)) for r, cond in gcp.width_problems()]),
@@ -109,8 +109,8 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between usage end (offset applied) and landing, in whole seconds."""
-    usage = gcp.project_usage(
-        gcp.classify_lines(gcp.unique_lines(landed.gcp_export_lines(spark, data_dir)))
+    usage = gcp.unique_lines(
+        gcp.project_usage(gcp.classify_lines(landed.gcp_export_lines(spark, data_dir)))
     )
     end = E.instant("usage_end_text")
     micros = F.unix_micros("landed_at") - F.unix_micros(end)

@@ -122,8 +122,8 @@ class GcpBatchLoader:
         spark = batch.sparkSession
         ts = batch_time(spark)
         b = f"gcp_{batch_id}"
-        with persisted(gcp.classify_lines(gcp.unique_lines(batch))) as classified:
-            usage = gcp.project_usage(classified).drop("usage_end_text")
+        with persisted(gcp.classify_lines(batch)) as classified:
+            usage = gcp.unique_lines(gcp.project_usage(classified).drop("usage_end_text"))
             if self.write_raw:
                 self.zones.append_raw(gcp_jobs.raw_rows(batch, classified))
             usage.write.mode("overwrite").parquet(self.zones.path("gcp_usage", f"batch={b}"))
