@@ -165,15 +165,21 @@ def latest_lines_lossless(usage: DataFrame) -> DataFrame:
 
     The key includes SKU and region, so distinct charges of one hour survive,
     while a correction exported in a later file replaces the older lines of
-    its key.  ``rank`` keeps every line tied on the newest ``landed_at``.
-    Landing copies (same file and line number) may still be in ``usage``;
-    they are removed by a second window whose partition key extends the
-    first, so it reuses the same shuffle.
+    its key; every line tied on the newest ``landed_at`` is kept.
+
+    Built from skew-safe steps: landing copies are collapsed with a grouped
+    aggregate (copies merge map-side), the newest landing per key is a
+    partial ``max`` aggregate, and lines are matched to it with an equi-join
+    (null-safe on the key), which adaptive execution splits when one key is
+    hot.  A window ranking would put all tied lines of a hot key in one task.
     """
-    w = Window.partitionBy(*USAGE_KEY).orderBy(F.col("landed_at").desc())
-    newest = usage.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
-    w_copy = Window.partitionBy(*USAGE_KEY, "file_path", "line_no").orderBy("landed_at")
-    return newest.withColumn("_rn", F.row_number().over(w_copy)).where("_rn = 1").drop("_rn")
+    lines = unique_lines(usage)
+    newest = lines.groupBy(*USAGE_KEY).agg(F.max("landed_at").alias("_newest")).select(
+        *[F.col(k).alias(f"_n_{k}") for k in USAGE_KEY], "_newest"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_n_{k}")) for k in USAGE_KEY]
+    cond.append(F.col("landed_at") == F.col("_newest"))
+    return lines.join(newest, cond, "left_semi")
 
 
 def daily_rollup_reference(lines: DataFrame) -> DataFrame:
