@@ -121,3 +121,15 @@ def exact_diff(a: Column | str, b: Column | str) -> Column:
     """
     narrow = "decimal(37,10)"
     return (col_or_name(a).cast(narrow) - col_or_name(b).cast(narrow)).cast(SUM_TYPE)
+
+
+def is_json(text: Column | str, known_object: Column) -> Column:
+    """True when the text parses as one JSON value (object, array or scalar).
+
+    Rows already known to be a valid object skip the second parse; null
+    text is not JSON.
+    """
+    t = col_or_name(text)
+    return (F.when(known_object, F.lit(True))
+            .when(t.isNull(), F.lit(False))
+            .otherwise(F.try_parse_json(t).isNotNull()))

@@ -99,7 +99,7 @@ def raw_rows(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame
         F.col("account").alias("source_system"),
         F.col("object_key").alias("origin"),
         F.lit(None).cast("bigint").alias("line_no"),
-        F.col("body_problem").isNull().alias("valid_json"),
+        E.is_json(F.col("body"), F.col("body_problem").isNull()).alias("valid_json"),
     )
 
 

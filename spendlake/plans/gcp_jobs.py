@@ -112,7 +112,7 @@ def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame
         F.lit(gcp.SOURCE_SYSTEM).alias("source_system"),
         F.col("file_path").alias("origin"),
         "line_no",
-        (F.col("line_state") == "valid").alias("valid_json"),
+        E.is_json(F.col("line"), F.col("line_state") == "valid").alias("valid_json"),
     ).dropDuplicates(["origin", "line_no"])
 
 
@@ -137,18 +137,24 @@ def lines_of_days(usage: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def day_usage(all_lines: DataFrame, new_lines: DataFrame,
-              new_classified: DataFrame | None = None) -> DataFrame:
+              new_classified: DataFrame | None = None, lossless: bool = False) -> DataFrame:
     """Usage lines of every day that the new lines touch, from all lines.
 
     The upsert replaces amounts, so a day is always recomputed whole: a late
-    line then adds to the day's total instead of replacing it.  When the new
+    line then adds to the day's total instead of replacing it.  At the
+    lossless grain only new lines that pass validation touch a day (others
+    are quarantined before the rollup); at the reference grain every valid
+    JSON line does, as widths are checked after the rollup.  When the new
     lines are all lines (a full rebuild) no day filter is needed.
     """
     if new_classified is None:
         new_classified = gcp.classify_lines(new_lines)
     if all_lines is new_lines:
         return gcp.project_usage(new_classified)
-    days = touched_days(gcp.project_usage(new_classified))
+    new_usage = gcp.project_usage(new_classified)
+    if lossless:
+        new_usage = new_usage.where(gcp.passes_widths())
+    days = touched_days(new_usage)
     usage = gcp.project_usage(gcp.classify_lines(all_lines))
     return lines_of_days(usage, days)
 
@@ -167,7 +173,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
     raw, quarantine, conform and clean are written from them.
     """
     if zones is None:
-        updates = clean_rows(day_usage(all_lines, new_lines), lossless)
+        updates = clean_rows(day_usage(all_lines, new_lines, lossless=lossless), lossless)
         if clean is not None:
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
@@ -175,7 +181,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
     with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        with persisted(day_usage(all_lines, new_lines, classified)) as usage:
+        with persisted(day_usage(all_lines, new_lines, classified, lossless)) as usage:
             zones.write_quarantine(
                 gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
                 .select("file_path", "line_no", "service", "project", "region",

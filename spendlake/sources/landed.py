@@ -37,14 +37,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(S.ddl(_TABLE_DDL[name])).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thinly partitioned input over the cluster before costly parsing.
+
+    A landed table with fewer scan partitions than task slots (a few large
+    files or row groups) would be parsed by a few tasks only; it is
+    redistributed round-robin first.  Inputs that already have enough
+    partitions - any large table - are left as they are, so this never adds
+    a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def aws_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed AWS cost responses: one row per landing (copies share response_id)."""
-    return read_table(spark, data_dir, AWS_RESPONSES)
+    return spread(read_table(spark, data_dir, AWS_RESPONSES))
 
 
 def gcp_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed GCP export lines: one row per line (copies share file_path, line_no)."""
-    return read_table(spark, data_dir, GCP_EXPORT_LINES)
+    return spread(read_table(spark, data_dir, GCP_EXPORT_LINES))
 
 
 def spend_versions(spark: SparkSession, data_dir: str) -> DataFrame:

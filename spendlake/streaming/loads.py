@@ -130,7 +130,10 @@ class GcpBatchLoader:
             self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
         stored = spark.read.schema(S.ddl(USAGE_DDL)) \
             .parquet(self.zones.path("gcp_usage", f"batch={b}"))
-        days = gcp_jobs.touched_days(stored)
+        # The clean merge quarantines over-wide lines, so they touch no day;
+        # the daily rollup keeps every valid line.
+        touching = stored if self.daily_rollup else stored.where(gcp.passes_widths())
+        days = gcp_jobs.touched_days(touching)
         # Copies of one line can arrive in different batches: keep one per
         # (file_path, line_no) across the whole history.
         history = gcp.unique_lines(self.history().drop("batch"))
