@@ -79,7 +79,7 @@ def read_aws_response_files(spark: SparkSession, path: str, account: str) -> Dat
     ``fetched_at`` the file's modification time and ``run_date`` the
     ``yyyy/MM/dd`` folder of the path, when present.
     """
-    df = spark.read.text(path, wholetext=True).select(
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
@@ -102,7 +102,7 @@ def read_gcp_export_files(spark: SparkSession, path: str) -> DataFrame:
     after reading each file whole, so numbering does not depend on how Spark
     splits files.  Export files are one day's shard and bounded in size.
     """
-    df = spark.read.text(path, wholetext=True).select(
+    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.split(F.col("value"), r"\r?\n").alias("lines"),

@@ -27,6 +27,8 @@ CASES = {
     "clean_as_of_time": (clean_jobs.as_of, ()),
     "clean_key_match": (clean_jobs.key_match, ()),
     "clean_upsert": (clean_jobs.upsert_latest, OPEN),
+    "clean_rebuild_from_conform": (clean_jobs.rebuild_from_conform, OPEN),
+    "aws_restatement_merge": (clean_jobs.restatement_merge, OPEN),
     "aws_response_days": (aws_jobs.response_days, ()),
     "aws_invalid_payload_report": (aws_jobs.invalid_payload_report, ()),
     "aws_restated_keys": (aws_jobs.restated_keys, ()),
