@@ -133,3 +133,15 @@ def is_json(text: Column | str, known_object: Column) -> Column:
     return (F.when(known_object, F.lit(True))
             .when(t.isNull(), F.lit(False))
             .otherwise(F.try_parse_json(t).isNotNull()))
+
+
+def with_parsed_json(df, text: str, ddl: str, options: dict, name: str = "doc"):
+    """Add column ``name``: ``text`` parsed with ``from_json`` exactly once per row.
+
+    The parse is produced by a one-element ``explode`` (a Generate node).
+    Filters on the parsed value cannot be pushed beneath a Generate, whereas
+    through a plain projection the optimizer would inline ``from_json`` into
+    every predicate and field that references it, parsing each payload
+    several times.  A null parse still yields its row.
+    """
+    return df.select("*", F.explode(F.array(F.from_json(F.col(text), ddl, options))).alias(name))

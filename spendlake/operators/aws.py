@@ -43,8 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``body_problem`` is ``null_body`` for a null body, ``invalid_json`` when
     the text is not one JSON object (truncated, an array, a scalar), else null.
     """
-    doc = F.from_json("body", S.AWS_RESPONSE_DDL, S.JSON_OPTIONS)
-    parsed = responses.withColumn("doc", doc)
+    parsed = E.with_parsed_json(responses, "body", S.AWS_RESPONSE_DDL, S.JSON_OPTIONS)
     problem = (
         F.when(F.col("body").isNull(), F.lit(NULL_BODY))
         .when(

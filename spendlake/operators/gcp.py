@@ -45,7 +45,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``line_state`` is ``blank`` (empty or white space only), ``invalid_json``
     (not exactly one JSON object) or ``valid``.
     """
-    doc = F.from_json("line", S.GCP_LINE_DDL, S.JSON_OPTIONS)
     state = (
         F.when(F.col("line").isNull() | E.is_blank("line"), F.lit(BLANK))
         .when(
@@ -54,7 +53,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit("valid"))
     )
-    return lines.withColumn("doc", doc).withColumn("line_state", state)
+    parsed = E.with_parsed_json(lines, "line", S.GCP_LINE_DDL, S.JSON_OPTIONS)
+    return parsed.withColumn("line_state", state)
 
 
 def valid_lines(classified: DataFrame) -> DataFrame:
