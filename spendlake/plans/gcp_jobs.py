@@ -17,7 +17,7 @@ from spendlake.functions import schemas as S
 from spendlake.operators import gcp, merge, spend
 from spendlake.plans import defaults as D
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, batch_key, persisted
+from spendlake.sources.zones import ZoneStore, batch_key, ensure_checkpoint_dir, persisted
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +178,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
     b = batch_key(batch_ts)
+    ensure_checkpoint_dir(new_lines.sparkSession)
     with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
@@ -186,9 +187,13 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
                 gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
                 .select("file_path", "line_no", "service", "project", "region",
                         F.explode("problems").alias("reason")), "gcp_widths", b)
+            # Conform rows are computed once and materialised; at the lossless
+            # grain they are the clean updates, at the reference grain the
+            # updates are picked from them.
             conform = lossless_clean(usage) if lossless else reference_conform(usage)
+            conform = conform.checkpoint(eager=True)
             zones.write_conform(as_conform(conform, batch_ts), b)
-            updates = clean_rows(usage, lossless)
+            updates = conform if lossless else reference_clean(conform)
             zones.merge_clean(updates, batch_ts)
     return updates
 

@@ -52,6 +52,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the columns so each table partition
+    is written by few tasks (few files), and adaptive execution splits a
+    skewed (hot) partition and merges small ones, so one busy day or source
+    is still written in parallel.
+    """
+    return df.hint("rebalance", *cols)
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """Keep ``df`` cached (memory, spilling to disk) while several outputs read it.
@@ -114,7 +125,7 @@ class ZoneStore:
                 [rows[k] == existing[k] for k in keys] + [rows.line_no.eqNullSafe(existing.line_no)],
                 "left_anti",
             )
-        (new.select(*[c for c in S.ddl(RAW_LAYOUT_DDL).fieldNames()])
+        (rebalanced(new.select(*S.ddl(RAW_LAYOUT_DDL).fieldNames()), "source_system", "load_date")
          .write.mode("append").partitionBy("source_system", "load_date")
          .parquet(self.path("raw")))
 
@@ -140,6 +151,7 @@ class ZoneStore:
     def write_clean(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write clean rows; only the (source, month) partitions present are replaced."""
         out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
+        out = rebalanced(out, "source_system", "month")
         writer = out.write.mode("overwrite").partitionBy("source_system", "month")
         if not replace_all:
             writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -152,6 +164,7 @@ class ZoneStore:
     def write_seed(self, rows: DataFrame) -> None:
         """Store the starting clean table and use it as the clean zone."""
         out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
+        out = rebalanced(out, "source_system", "month")
         out.write.mode("overwrite").partitionBy("source_system", "month").parquet(self.path("seed"))
         self.write_clean(self.seed().drop("month"), replace_all=True)
 

@@ -13,7 +13,13 @@ from spendlake.functions import schemas as S
 from spendlake.operators import aws, gcp
 from spendlake.plans import aws_jobs, gcp_jobs
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, ensure_checkpoint_dir, persisted, run_folder
+from spendlake.sources.zones import (
+    ZoneStore,
+    ensure_checkpoint_dir,
+    persisted,
+    rebalanced,
+    run_folder,
+)
 
 AWS_GROUPS_DDL = (
     "response_id bigint, source_system string, fetched_at timestamp, start_date date, "
@@ -148,7 +154,7 @@ class GcpBatchLoader:
 
     def write_rollup(self, rollup: DataFrame) -> None:
         ensure_checkpoint_dir(rollup.sparkSession)
-        (rollup.checkpoint(eager=True)
+        (rebalanced(rollup.checkpoint(eager=True), "start_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("start_date").parquet(self.zones.path("gcp_daily")))
 
@@ -187,7 +193,7 @@ class FileMonitor:
             F.count(F.when(F.col("line_state") == gcp.INVALID_JSON, 1)).alias("invalid"),
         ), "file_path")
         ensure_checkpoint_dir(spark)
-        (counts.checkpoint(eager=True)
+        (rebalanced(counts.checkpoint(eager=True), "export_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("export_date").parquet(self.zones.path("gcp_file_monitor")))
 
