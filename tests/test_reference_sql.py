@@ -6,7 +6,15 @@ import os
 
 import pytest
 
-from spendlake.plans import aws_jobs, clean_jobs, combined, dashboard, gcp_jobs, gcp_reports
+from spendlake.plans import (
+    aws_jobs,
+    clean_jobs,
+    combined,
+    dashboard,
+    gcp_jobs,
+    gcp_reports,
+    quality,
+)
 from spendlake.plans import sql as refsql
 from tests.compare import assert_same
 
@@ -58,6 +66,8 @@ CASES = {
     "clean_vs_conform_consistency": (clean_jobs.consistency, ()),
     "conform_redundant_versions": (clean_jobs.redundant_versions, ()),
     "dashboard_region_series": (dashboard.region_series, ()),
+    "aws_unit_report": (quality.aws_unit_report, ()),
+    "clean_freshness_report": (quality.clean_freshness, ()),
 }
 
 DASHBOARD = {
