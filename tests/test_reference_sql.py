@@ -67,6 +67,8 @@ CASES = {
     "conform_redundant_versions": (clean_jobs.redundant_versions, ()),
     "dashboard_region_series": (dashboard.region_series, ()),
     "aws_unit_report": (quality.aws_unit_report, ()),
+    "gcp_late_day_recompute": (gcp_jobs.late_day_recompute, OPEN),
+    "raw_zone_landing": (combined.raw_landing, OPEN),
     "clean_freshness_report": (quality.clean_freshness, ()),
 }
 
