@@ -8,13 +8,11 @@ lands late therefore wins even when it is an older snapshot (reported by
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions import expressions as E
-from spendlake.functions import schemas as S
 from spendlake.operators import aws, merge, spend
 from spendlake.plans import defaults as D
 from spendlake.sources import landed
