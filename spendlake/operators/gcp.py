@@ -39,6 +39,23 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_path", "line_no"])
 
 
+def lines_from_arrays(payloads: DataFrame, text: str = "raw_data") -> DataFrame:
+    """Export lines from payloads stored as one JSON array per file.
+
+    Each array element becomes one line (its JSON text, numbered from 1 in
+    array order); a payload holding a single object yields that object as
+    its only line.  The other columns of ``payloads`` are carried along.
+    """
+    as_array = F.when(F.ltrim(F.col(text)).startswith("["), F.col(text)) \
+        .otherwise(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    elements = F.from_json(as_array, "array<string>")
+    others = [c for c in payloads.columns if c != text]
+    exploded = payloads.select(*others, F.posexplode(elements).alias("_pos", "line"))
+    return exploded.select(
+        *others, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse every line once; adds ``doc`` and ``line_state``.
 
@@ -235,8 +252,13 @@ def select_export_files(lines: DataFrame, run_date: str | dt.date) -> DataFrame:
     return lines.where(E.export_date_of("file_path") == day)
 
 
-def month_to_date(lines: DataFrame, run_date: str | dt.date) -> DataFrame:
-    """Lines whose usage day lies in [first of run_date's month, run_date)."""
+def month_to_date(lines: DataFrame, run_date: str | dt.date,
+                  start: str | dt.date | None = None) -> DataFrame:
+    """Lines whose usage day lies in [start, run_date); start defaults to the 1st.
+
+    The range is half open, so it is empty when the run date is the 1st.
+    """
     run = E.lit_date(run_date)
+    first = F.trunc(run, "month") if start is None else E.lit_date(start)
     d = F.to_date("usage_start")
-    return lines.where((d >= F.trunc(run, "month")) & (d < run))
+    return lines.where((d >= first) & (d < run))

@@ -25,6 +25,20 @@ def filter_dates(rows: DataFrame, start: str | dt.date, end: str | dt.date) -> D
     return rows.where(F.col("start_date").between(E.lit_date(start), E.lit_date(end)))
 
 
+def limit_rows(rows: DataFrame, keys: list[str], n: int | None) -> DataFrame:
+    """The first ``n`` rows in the order of ``keys`` (all rows when ``n`` is None).
+
+    Ordering by the group keys first makes a limited report deterministic.
+    """
+    return rows if n is None else rows.orderBy(*keys).limit(n)
+
+
+def newest_first(series: DataFrame, labels: tuple[str, ...] = ("source_system", "region")
+                 ) -> DataFrame:
+    """Order a long time series by date descending, then by its labels."""
+    return series.orderBy(F.col("time").desc(), *labels)
+
+
 def spend_by_region(clean: DataFrame, limit: int | None = 50) -> DataFrame:
     """Daily total per source and region: (value, source_system, region, time)."""
     out = (
@@ -32,9 +46,7 @@ def spend_by_region(clean: DataFrame, limit: int | None = 50) -> DataFrame:
         .agg(E.exact_sum("amount").cast("double").alias("value"))
         .select("value", "source_system", "region", F.col("start_date").alias("time"))
     )
-    if limit is not None:
-        out = out.orderBy("source_system", "region", "time").limit(limit)
-    return out
+    return limit_rows(out, ["source_system", "region", "time"], limit)
 
 
 def spend_by_source(clean: DataFrame, limit: int | None = 50) -> DataFrame:
@@ -42,9 +54,7 @@ def spend_by_source(clean: DataFrame, limit: int | None = 50) -> DataFrame:
     out = clean.groupBy("source_system").agg(
         E.exact_sum("amount").cast("double").alias("sum")
     ).select("sum", "source_system")
-    if limit is not None:
-        out = out.orderBy("source_system").limit(limit)
-    return out
+    return limit_rows(out, ["source_system"], limit)
 
 
 def spend_total(clean: DataFrame) -> DataFrame:
@@ -105,9 +115,7 @@ def service_daily(rows: DataFrame) -> DataFrame:
 def top_service_trend(clean: DataFrame, start, end, k: int = 5) -> DataFrame:
     """Whole daily history of the top ``k`` services of a date range, newest first."""
     top = top_pairs_in_range(clean, start, end, k)
-    return service_daily(keep_top_services(clean, top)).orderBy(
-        F.col("time").desc(), "source_system", "region"
-    )
+    return newest_first(service_daily(keep_top_services(clean, top)))
 
 
 def split_series(rows: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -339,3 +339,18 @@ def test_width_violations_and_key_check(spark, landing):
     assert v == [(1, "region", 23), (1, "source_system", 13)]
     k = amounts(clean_jobs.key_check(spark, d), "id", "problem", "occurrences")
     assert k == [(1, "duplicate_key", 2), (2, "duplicate_key", 2)]
+
+
+def test_lines_from_stored_arrays(spark):
+    # Made-up export payloads: one stored as an array of two lines, one as a single object.
+    two = "[" + gcp_line("2024-01-05T10:00:00Z", "2024-01-05T11:00:00Z", cost=1) + ", " + \
+        gcp_line("2024-01-05T11:00:00Z", "2024-01-05T12:00:00Z", sku="s-2", cost=2) + "]"
+    one = gcp_line("2024-01-06T10:00:00Z", "2024-01-06T11:00:00Z", cost=4)
+    raw = spark.createDataFrame([("f1", ts("2024-01-07T00:00:00"), two),
+                                 ("f2", ts("2024-01-07T00:00:00"), one)],
+                                "file_path string, landed_at timestamp, raw_data string")
+    lines = gcp_jobs.gcp.lines_from_arrays(raw)
+    usage = gcp_jobs.gcp.usage_lines(lines)
+    assert amounts(usage, "file_path", "line_no", "cost") == [
+        ("f1", 1, Decimal("1.0000000000")), ("f1", 2, Decimal("2.0000000000")),
+        ("f2", 1, Decimal("4.0000000000"))]
