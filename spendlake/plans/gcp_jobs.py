@@ -240,7 +240,8 @@ def month_to_date_costs(spark: SparkSession, data_dir: str,
     )
 
 
-def sequential_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequential_daily_replay(spark: SparkSession, data_dir: str,
+                            zones: ZoneStore | None = None) -> DataFrame:
     """Daily reference-grain loads replayed in export-day order into an empty table.
 
     Each export day D is one load with run date D + 1 and batch time
@@ -254,6 +255,13 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     amount.
     """
     lines = landed.gcp_export_lines(spark, data_dir)
+    if zones is not None:
+        # Per step (export day): raw lines, and the invalid lines of that day's files.
+        zones.append_raw(raw_rows(lines))
+        (gcp.invalid_lines(gcp.classify_lines(lines))
+         .withColumn("step", E.export_date_of("file_path"))
+         .write.mode("overwrite").partitionBy("step")
+         .parquet(zones.path("quarantine", "gcp_lines_by_step")))
     usage = gcp.project_usage(gcp.classify_lines(lines)) \
         .withColumn("export_date", E.export_date_of("file_path"))
     # Days touched by each load: usage days of the valid lines in that day's files.
@@ -279,6 +287,16 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.to_date("usage_end").alias("end_date"),
         F.col("service").alias("resource_group"), F.col("project").alias("tags"), "region",
     ).agg(F.sum("cost").cast(S.AMOUNT_TYPE).alias("amount"))
+    if zones is not None:
+        # Conform rows each step appended, one partition per step.
+        batch = F.timestamp_seconds(F.unix_date(F.date_add("load", 1)) * 86400 + 7200)
+        (conform.select(
+            E.key_hash("load", "start_date", "end_date", "resource_group", "tags", "region")
+            .alias("id"), batch.alias("created_at"), batch.alias("updated_at"),
+            "start_date", "end_date", "resource_group", "amount",
+            F.lit(gcp.SOURCE_SYSTEM).alias("source_system"), "tags", "region",
+            batch.alias("snapshot_ts"), F.col("load").alias("step"))
+         .write.mode("overwrite").partitionBy("step").parquet(zones.path("conform_by_step")))
     conform = conform.where(gcp.passes_widths_spend()) \
         .withColumn("region", E.default_region("region")) \
         .withColumn("source_system", F.lit(gcp.SOURCE_SYSTEM))
