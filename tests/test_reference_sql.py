@@ -69,6 +69,8 @@ CASES = {
     "aws_unit_report": (quality.aws_unit_report, ()),
     "gcp_late_day_recompute": (gcp_jobs.late_day_recompute, OPEN),
     "raw_zone_landing": (combined.raw_landing, OPEN),
+    "aws_account_daily_load": (aws_jobs.account_daily_load, OPEN),
+    "gcp_daily_export_load": (gcp_jobs.daily_export_load, OPEN),
     "clean_freshness_report": (quality.clean_freshness, ()),
 }
 
@@ -104,3 +106,12 @@ def test_report_matches_reference_sql(spark, data_root, folder, name):
     fn, sql = DASHBOARD[name]
     d = os.path.join(data_root, folder)
     assert_same(fn(spark, d), d, sql)
+
+
+def test_aws_daily_load_with_landed_run_date(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    out = aws_jobs.account_daily_load(spark, d, run_date="2024-03-18")
+    touched = out.where("updated_at = timestamp'2024-04-02 02:00:00'").count()
+    assert touched > 0
+    sql = refsql.load("aws_account_daily_load").replace("DATE '2024-03-20'", "DATE '2024-03-18'")
+    assert_same(out, d, sql, OPEN)
