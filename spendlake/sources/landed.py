@@ -19,7 +19,7 @@ GCP_EXPORT_LINES = "gcp_export_lines"
 SPEND_VERSIONS = "spend_versions"
 SPEND_CURRENT = "spend_current"
 
-_TABLE_DDL = {
+TABLE_DDL = {
     AWS_RESPONSES: S.AWS_RESPONSES_DDL,
     GCP_EXPORT_LINES: S.GCP_EXPORT_LINES_DDL,
     SPEND_VERSIONS: S.CONFORM_DDL,
@@ -34,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the billing tables with its fixed schema."""
-    return spark.read.schema(S.ddl(_TABLE_DDL[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(S.ddl(TABLE_DDL[name])).parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -93,11 +93,11 @@ class ZoneStore:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read(self, path: str, ddl: str) -> DataFrame:
-        found = self._read_existing(path, ddl)
+    def read_or_empty(self, path: str, ddl: str) -> DataFrame:
+        found = self.read_existing(path, ddl)
         return found if found is not None else self.spark.createDataFrame([], S.ddl(ddl))
 
-    def _read_existing(self, path: str, ddl: str) -> DataFrame | None:
+    def read_existing(self, path: str, ddl: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(S.ddl(ddl)).parquet(path)
         except AnalysisException:
@@ -105,7 +105,7 @@ class ZoneStore:
 
     # raw -----------------------------------------------------------------
     def raw(self) -> DataFrame:
-        return self._read(self.path("raw"), RAW_LAYOUT_DDL)
+        return self.read_or_empty(self.path("raw"), RAW_LAYOUT_DDL)
 
     def append_raw(self, rows: DataFrame) -> None:
         """Append raw rows not yet stored, keyed by (origin, line_no).
@@ -114,7 +114,7 @@ class ZoneStore:
         anti join compares only the partitions being written.
         """
         rows = rows.withColumn("load_date", F.to_date("created_at"))
-        stored = self._read_existing(self.path("raw"), RAW_LAYOUT_DDL)
+        stored = self.read_existing(self.path("raw"), RAW_LAYOUT_DDL)
         if stored is None:
             new = rows
         else:
@@ -131,7 +131,7 @@ class ZoneStore:
 
     # conform and quarantine ------------------------------------------------
     def conform(self) -> DataFrame:
-        return self._read(self.path("conform"), S.CONFORM_DDL + ", batch string")
+        return self.read_or_empty(self.path("conform"), S.CONFORM_DDL + ", batch string")
 
     def write_conform(self, rows: DataFrame, batch: str) -> None:
         """Write one batch's conform rows, replacing that batch's earlier output."""
@@ -142,11 +142,11 @@ class ZoneStore:
         rows.write.mode("overwrite").parquet(self.path("quarantine", name, f"batch={batch}"))
 
     def quarantine(self, name: str, ddl: str) -> DataFrame:
-        return self._read(self.path("quarantine", name), ddl + ", batch string")
+        return self.read_or_empty(self.path("quarantine", name), ddl + ", batch string")
 
     # clean -----------------------------------------------------------------
     def clean(self) -> DataFrame:
-        return self._read(self.path("clean"), CLEAN_LAYOUT_DDL).drop("month")
+        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).drop("month")
 
     def write_clean(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write clean rows; only the (source, month) partitions present are replaced."""
@@ -159,7 +159,7 @@ class ZoneStore:
 
     def seed(self) -> DataFrame | None:
         """Keys of the clean table as it was before an incremental load started."""
-        return self._read_existing(self.path("seed"), CLEAN_LAYOUT_DDL)
+        return self.read_existing(self.path("seed"), CLEAN_LAYOUT_DDL)
 
     def write_seed(self, rows: DataFrame) -> None:
         """Store the starting clean table and use it as the clean zone."""
@@ -180,7 +180,7 @@ class ZoneStore:
 
         ensure_checkpoint_dir(self.spark)
         parts = merge.touched_partitions(updates)
-        current = self._read(self.path("clean"), CLEAN_LAYOUT_DDL)
+        current = self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL)
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")
         protected = None
         if protect_seed:

@@ -37,7 +37,7 @@ LINE_STATE_DDL = "file_path string, line_no bigint, landed_at timestamp, line_st
 def read_stream(spark: SparkSession, data_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a file stream (new files are picked up in modification order)."""
-    reader = spark.readStream.schema(S.ddl(landed._TABLE_DDL[table]))
+    reader = spark.readStream.schema(S.ddl(landed.TABLE_DDL[table]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = landed.table_path(data_dir, table)
@@ -78,7 +78,7 @@ class AwsBatchLoader:
         self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
-        return self.zones._read(self.zones.path("aws_groups"), AWS_GROUPS_DDL + ", batch string")
+        return self.zones.read_or_empty(self.zones.path("aws_groups"), AWS_GROUPS_DDL + ", batch string")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -122,7 +122,7 @@ class GcpBatchLoader:
         self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
-        return self.zones._read(self.zones.path("gcp_usage"), USAGE_DDL + ", batch string")
+        return self.zones.read_or_empty(self.zones.path("gcp_usage"), USAGE_DDL + ", batch string")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -161,7 +161,7 @@ class GcpBatchLoader:
     def rollup(self) -> DataFrame:
         ddl = ("end_date date, resource_group string, amount decimal(28,10), "
                "source_system string, tags string, region string, start_date date")
-        return self.zones._read(self.zones.path("gcp_daily"), ddl).select(*S.SPEND_COLUMNS)
+        return self.zones.read_or_empty(self.zones.path("gcp_daily"), ddl).select(*S.SPEND_COLUMNS)
 
 
 class FileMonitor:
@@ -180,7 +180,7 @@ class FileMonitor:
         states.write.mode("overwrite").parquet(self.zones.path("gcp_line_states", f"batch={b}"))
         touched = spark.read.parquet(self.zones.path("gcp_line_states", f"batch={b}")) \
             .select("export_date").distinct()
-        history = self.zones._read(
+        history = self.zones.read_or_empty(
             self.zones.path("gcp_line_states"), LINE_STATE_DDL + ", export_date date, batch string"
         ).join(touched, "export_date", "left_semi")
         uniq = history.dropDuplicates(["file_path", "line_no"])
@@ -200,7 +200,7 @@ class FileMonitor:
     def result(self) -> DataFrame:
         ddl = ("file_path string, rows bigint, landed_at timestamp, lines bigint, "
                "blank bigint, invalid bigint, export_date date")
-        return self.zones._read(self.zones.path("gcp_file_monitor"), ddl).select(
+        return self.zones.read_or_empty(self.zones.path("gcp_file_monitor"), ddl).select(
             "file_path", "landed_at", "rows", "lines", "blank", "invalid"
         )
 
