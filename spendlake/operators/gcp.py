@@ -199,6 +199,25 @@ def latest_lines_lossless(usage: DataFrame) -> DataFrame:
     return lines.join(newest, cond, "left_semi")
 
 
+def newest_key_totals(usage: DataFrame) -> DataFrame:
+    """Per usage key, the totals of its newest file's lines.
+
+    Same content as ``latest_lines_lossless`` rolled up to the key: ``cost``
+    (sum), ``usage_end`` (latest) and ``lines`` (count).  Lines are first
+    aggregated per (key, landed_at), which merges a hot key map-side; the
+    newest landing per key is then picked with ``row_number() == 1`` over
+    a handful of rows per key.  The payloads are parsed once, and rollups
+    over it never see individual lines.
+    """
+    per_landing = unique_lines(usage).groupBy(*USAGE_KEY, "landed_at").agg(
+        F.sum("cost").alias("cost"),
+        F.max("usage_end").alias("usage_end"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    w = Window.partitionBy(*USAGE_KEY).orderBy(F.col("landed_at").desc())
+    return per_landing.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def daily_rollup_reference(lines: DataFrame) -> DataFrame:
     """Conform rows at the original grain: day, end day, service, project, region.
 
@@ -223,6 +242,7 @@ def daily_rollup_reference(lines: DataFrame) -> DataFrame:
 def daily_rollup_lossless(lines: DataFrame, region: F.Column | None = None) -> DataFrame:
     """One spend row per (usage day, service, region), summing all projects.
 
+    ``lines`` are usage lines or per-key totals (``newest_key_totals``).
     ``end_date`` is the latest usage end day and ``tags`` the smallest project
     id.  ``region`` may be replaced (e.g. by the defaulted region) to group
     by the clean key.  The sum of ``amount`` equals the sum of input cost.

@@ -57,7 +57,7 @@ def daily_rollup_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rollup_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gcp.daily_rollup_lossless(gcp.latest_lines_lossless(candidate_lines(spark, data_dir)))
+    return gcp.daily_rollup_lossless(gcp.newest_key_totals(candidate_lines(spark, data_dir)))
 
 
 # --- clean rows at each grain -------------------------------------------------
@@ -82,8 +82,8 @@ def reference_clean(conform: DataFrame) -> DataFrame:
 
 def lossless_clean(usage: DataFrame) -> DataFrame:
     """One spend row per clean key summing every surviving line (no cost lost)."""
-    lines = gcp.latest_lines_lossless(usage).where(gcp.passes_widths())
-    return gcp.daily_rollup_lossless(lines, region=E.default_region("region"))
+    totals = gcp.newest_key_totals(usage).where(gcp.passes_widths())
+    return gcp.daily_rollup_lossless(totals, region=E.default_region("region"))
 
 
 def full_rebuild_reference(spark: SparkSession, data_dir: str,
@@ -229,7 +229,7 @@ def late_day_recompute(spark: SparkSession, data_dir: str, cutoff: str = D.LATE_
 def month_to_date_costs(spark: SparkSession, data_dir: str,
                         run_date: str = D.RUN_DATE) -> DataFrame:
     """Daily cost by service and region for the month to date before ``run_date``."""
-    lines = gcp.month_to_date(gcp.latest_lines_lossless(candidate_lines(spark, data_dir)), run_date)
+    lines = gcp.month_to_date(gcp.newest_key_totals(candidate_lines(spark, data_dir)), run_date)
     return lines.groupBy(
         F.to_date("usage_start").alias("start_date"),
         F.col("service").alias("resource_group"), "region",

@@ -127,9 +127,10 @@ def export_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and lines by service and hour of day of the written usage start."""
-    lines = gcp_jobs.latest_lines_lossless(spark, data_dir).where(F.col("usage_start").isNotNull())
-    return lines.groupBy("service", F.hour("usage_start").alias("hour")).agg(
-        F.count(F.lit(1)).alias("lines"),
+    totals = gcp.newest_key_totals(gcp_jobs.candidate_lines(spark, data_dir)) \
+        .where(F.col("usage_start").isNotNull())
+    return totals.groupBy("service", F.hour("usage_start").alias("hour")).agg(
+        F.sum("lines").alias("lines"),
         E.exact_sum("cost").alias("amount"),
     ).withColumn("avg_cost", F.col("amount").cast("double") / F.col("lines"))
 

@@ -145,7 +145,7 @@ class GcpBatchLoader:
         history = gcp.unique_lines(self.history().drop("batch"))
         lines = gcp_jobs.lines_of_days(history, days)
         if self.daily_rollup:
-            rollup = gcp.daily_rollup_lossless(gcp.latest_lines_lossless(lines))
+            rollup = gcp.daily_rollup_lossless(gcp.newest_key_totals(lines))
             self.write_rollup(rollup)
             return
         updates = gcp_jobs.lossless_clean(lines)
