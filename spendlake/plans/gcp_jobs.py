@@ -17,7 +17,13 @@ from spendlake.functions import schemas as S
 from spendlake.operators import gcp, merge, spend
 from spendlake.plans import defaults as D
 from spendlake.sources import landed
-from spendlake.sources.zones import ZoneStore, batch_key, ensure_checkpoint_dir, persisted
+from spendlake.sources.zones import (
+    ZoneStore,
+    batch_key,
+    ensure_checkpoint_dir,
+    persisted,
+    rebalanced,
+)
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,25 +258,47 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
     clean rows are computed at once (the days each load touches, from the
     lines visible to it) and folded per key with grouped aggregates: the
     first load that wrote a key fixes its insert values and the last one its
-    amount.
+    amount.  With a zone store, each step's raw lines, quarantined lines and
+    conform rows are written too, partitioned by step.
     """
     lines = landed.gcp_export_lines(spark, data_dir)
-    if zones is not None:
-        # Per step (export day): raw lines, and the invalid lines of that day's files.
-        zones.append_raw(raw_rows(lines))
-        (gcp.invalid_lines(gcp.classify_lines(lines))
-         .withColumn("step", E.export_date_of("file_path"))
+    if zones is None:
+        return _fold_loads(_per_load_conform(gcp.project_usage(gcp.classify_lines(lines))))
+    ensure_checkpoint_dir(spark)
+    with persisted(gcp.classify_lines(lines)) as classified:
+        zones.append_raw(raw_rows(lines, classified))
+        (rebalanced(gcp.invalid_lines(classified)
+                    .withColumn("step", E.export_date_of("file_path")), "step")
          .write.mode("overwrite").partitionBy("step")
          .parquet(zones.path("quarantine", "gcp_lines_by_step")))
-    usage = gcp.project_usage(gcp.classify_lines(lines)) \
-        .withColumn("export_date", E.export_date_of("file_path"))
-    # Days touched by each load: usage days of the valid lines in that day's files.
+        conform = _per_load_conform(gcp.project_usage(classified)).checkpoint(eager=True)
+    batch = _load_batch_ts()
+    (rebalanced(conform.select(
+        E.key_hash("load", "start_date", "end_date", "resource_group", "tags", "region")
+        .alias("id"), batch.alias("created_at"), batch.alias("updated_at"),
+        "start_date", "end_date", "resource_group", "amount",
+        F.lit(gcp.SOURCE_SYSTEM).alias("source_system"), "tags", "region",
+        batch.alias("snapshot_ts"), F.col("load").alias("step")), "step")
+     .write.mode("overwrite").partitionBy("step").parquet(zones.path("conform_by_step")))
+    return _fold_loads(conform)
+
+
+def _load_batch_ts() -> F.Column:
+    """Batch time of the load for export day ``load``: the next day at 02:00 UTC."""
+    return F.timestamp_seconds(F.unix_date(F.date_add("load", 1)) * 86400 + 7200)
+
+
+def _per_load_conform(usage: DataFrame) -> DataFrame:
+    """Conform rows (reference grain) of every daily load, tagged with ``load``.
+
+    Each load D sees the lines of files named on or before D, for the usage
+    days that D's own files touch.  A line is replicated to the loads that
+    see its usage day, which is bounded by how late lines arrive.
+    """
+    usage = usage.withColumn("export_date", E.export_date_of("file_path"))
     touched = usage.where("export_date is not null").select(
         "export_date", F.to_date("usage_start").alias("day")
     ).where("day is not null").distinct()
-    # All lines of a touched day visible to load D: files named on or before D.
-    # Replicating a line to the loads that see it is bounded by the number of
-    # loads that touch its usage day (late corrections), not by the data size.
     per_load = usage.withColumn("day", F.to_date("usage_start")).alias("u").join(
         touched.alias("t"),
         (F.col("u.day") == F.col("t.day")) & (F.col("u.export_date") <= F.col("t.export_date")),
@@ -282,31 +310,24 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
         F.col("line_no").asc_nulls_last(),
     )
     kept = per_load.withColumn("_rn", F.row_number().over(w1)).where("_rn = 1")
-    conform = kept.groupBy(
+    return kept.groupBy(
         "load", F.to_date("usage_start").alias("start_date"),
         F.to_date("usage_end").alias("end_date"),
         F.col("service").alias("resource_group"), F.col("project").alias("tags"), "region",
     ).agg(F.sum("cost").cast(S.AMOUNT_TYPE).alias("amount"))
-    if zones is not None:
-        # Conform rows each step appended, one partition per step.
-        batch = F.timestamp_seconds(F.unix_date(F.date_add("load", 1)) * 86400 + 7200)
-        (conform.select(
-            E.key_hash("load", "start_date", "end_date", "resource_group", "tags", "region")
-            .alias("id"), batch.alias("created_at"), batch.alias("updated_at"),
-            "start_date", "end_date", "resource_group", "amount",
-            F.lit(gcp.SOURCE_SYSTEM).alias("source_system"), "tags", "region",
-            batch.alias("snapshot_ts"), F.col("load").alias("step"))
-         .write.mode("overwrite").partitionBy("step").parquet(zones.path("conform_by_step")))
-    conform = conform.where(gcp.passes_widths_spend()) \
+
+
+def _fold_loads(conform: DataFrame) -> DataFrame:
+    """Final clean table after applying every load's clean rows in load order."""
+    valid = conform.where(gcp.passes_widths_spend()) \
         .withColumn("region", E.default_region("region")) \
         .withColumn("source_system", F.lit(gcp.SOURCE_SYSTEM))
     w2 = Window.partitionBy("load", *S.CLEAN_KEY).orderBy(
         F.col("end_date").asc_nulls_last(), F.col("tags").asc_nulls_last(),
         F.col("amount").desc_nulls_last(),
     )
-    per_load_clean = conform.withColumn("_rn", F.row_number().over(w2)).where("_rn = 1")
-    batch = F.timestamp_seconds(F.unix_date(F.date_add("load", 1)) * 86400 + 7200)
-    folded = per_load_clean.withColumn("batch_ts", batch).groupBy(*S.CLEAN_KEY).agg(
+    per_load_clean = valid.withColumn("_rn", F.row_number().over(w2)).where("_rn = 1")
+    folded = per_load_clean.withColumn("batch_ts", _load_batch_ts()).groupBy(*S.CLEAN_KEY).agg(
         F.min_by(F.struct("end_date", "tags", "batch_ts"), "load").alias("first"),
         F.max_by(F.struct("amount", "batch_ts"), "load").alias("last"),
     )
