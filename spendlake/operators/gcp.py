@@ -199,7 +199,7 @@ def latest_lines_lossless(usage: DataFrame) -> DataFrame:
     return lines.join(newest, cond, "left_semi")
 
 
-def newest_key_totals(usage: DataFrame) -> DataFrame:
+def newest_key_totals(usage: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per usage key, the totals of its newest file's lines.
 
     Same content as ``latest_lines_lossless`` rolled up to the key: ``cost``
@@ -207,15 +207,17 @@ def newest_key_totals(usage: DataFrame) -> DataFrame:
     aggregated per (key, landed_at), which merges a hot key map-side; the
     newest landing per key is then picked with ``row_number() == 1`` over
     a handful of rows per key.  The payloads are parsed once, and rollups
-    over it never see individual lines.
+    over it never see individual lines.  ``extra`` line columns (such as
+    the currency) split the totals further; all their groups of the newest
+    landing are kept.
     """
-    per_landing = unique_lines(usage).groupBy(*USAGE_KEY, "landed_at").agg(
+    per_landing = unique_lines(usage).groupBy(*USAGE_KEY, "landed_at", *extra).agg(
         F.sum("cost").alias("cost"),
         F.max("usage_end").alias("usage_end"),
         F.count(F.lit(1)).alias("lines"),
     )
     w = Window.partitionBy(*USAGE_KEY).orderBy(F.col("landed_at").desc())
-    return per_landing.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return per_landing.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
 
 
 def daily_rollup_reference(lines: DataFrame) -> DataFrame:

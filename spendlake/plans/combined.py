@@ -35,15 +35,16 @@ def spend_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     aws_win = aws_jobs.winners(aws_jobs.group_rows(spark, data_dir)).select(
         "source_system", "start_date", F.col("unit").alias("currency"), "amount"
     )
-    gcp_lines = gcp_jobs.usage_lines(spark, data_dir)
-    gcp_rows = gcp.latest_lines_lossless(gcp_lines).select(
+    aws_rows = aws_win.withColumn("rows", F.lit(1).cast("bigint"))
+    totals = gcp.newest_key_totals(gcp_jobs.candidate_lines(spark, data_dir), ("currency",))
+    gcp_rows = totals.select(
         F.lit(gcp.SOURCE_SYSTEM).alias("source_system"),
         F.to_date("usage_start").alias("start_date"), "currency",
-        F.col("cost").alias("amount"),
+        F.col("cost").alias("amount"), F.col("lines").alias("rows"),
     )
-    return aws_win.unionByName(gcp_rows).groupBy(
+    return aws_rows.unionByName(gcp_rows).groupBy(
         "source_system", E.month_start("start_date").alias("month"), "currency"
-    ).agg(E.exact_sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
+    ).agg(E.exact_sum("amount").alias("amount"), F.sum("rows").alias("rows"))
 
 
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,13 +137,12 @@ def hourly_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend per project and currency (never converted)."""
-    usage = gcp_jobs.usage_lines(spark, data_dir)
-    lines = gcp.latest_lines_lossless(usage)
-    return lines.groupBy(
+    totals = gcp.newest_key_totals(gcp_jobs.candidate_lines(spark, data_dir), ("currency",))
+    return totals.groupBy(
         "project", E.month_start(F.to_date("usage_start")).alias("month"), "currency"
     ).agg(
         E.exact_sum("cost").alias("amount"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.count_distinct("sku").alias("skus"),
     )
 
