@@ -110,21 +110,24 @@ class ZoneStore:
     def append_raw(self, rows: DataFrame) -> None:
         """Append raw rows not yet stored, keyed by (origin, line_no).
 
-        ``rows`` has the raw columns; ``load_date`` is the landing day.  The
-        anti join compares only the partitions being written.
+        ``rows`` has the raw columns; ``load_date`` is the landing day.  Keys
+        already stored are found with a semi join of the narrow key columns
+        only, so the raw text is not shuffled for it; the (usually empty)
+        set of repeated keys is then removed with an anti join that adaptive
+        execution broadcasts when it is small.
         """
         rows = rows.withColumn("load_date", F.to_date("created_at"))
         stored = self.read_existing(self.path("raw"), RAW_LAYOUT_DDL)
+        keys = ["source_system", "load_date", "origin", "line_no"]
         if stored is None:
             new = rows
         else:
-            existing = stored.select("source_system", "load_date", "origin", "line_no")
-            keys = ["source_system", "load_date", "origin"]
-            new = rows.join(
-                existing,
-                [rows[k] == existing[k] for k in keys] + [rows.line_no.eqNullSafe(existing.line_no)],
-                "left_anti",
-            )
+            existing = stored.select(*keys)
+            incoming = rows.select(*keys)
+            cond = [incoming[k].eqNullSafe(existing[k]) for k in keys]
+            repeated = incoming.join(existing, cond, "left_semi")
+            cond = [rows[k].eqNullSafe(repeated[k]) for k in keys]
+            new = rows.join(repeated, cond, "left_anti")
         (rebalanced(new.select(*S.ddl(RAW_LAYOUT_DDL).fieldNames()), "source_system", "load_date")
          .write.mode("append").partitionBy("source_system", "load_date")
          .parquet(self.path("raw")))
@@ -179,6 +182,8 @@ class ZoneStore:
         from spendlake.operators.spend import key_check
 
         ensure_checkpoint_dir(self.spark)
+        # The updates are read twice (partition list and merge): materialise once.
+        updates = updates.checkpoint(eager=True)
         parts = merge.touched_partitions(updates)
         current = self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL)
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")

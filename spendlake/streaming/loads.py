@@ -148,7 +148,8 @@ class GcpBatchLoader:
             rollup = gcp.daily_rollup_lossless(gcp.newest_key_totals(lines))
             self.write_rollup(rollup)
             return
-        updates = gcp_jobs.lossless_clean(lines)
+        ensure_checkpoint_dir(spark)
+        updates = gcp_jobs.lossless_clean(lines).checkpoint(eager=True)
         self.zones.write_conform(gcp_jobs.as_conform(updates, ts), b)
         self.zones.merge_clean(updates, ts, self.protect_seed)
 
