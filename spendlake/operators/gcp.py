@@ -163,7 +163,7 @@ def latest_lines_reference(usage: DataFrame) -> DataFrame:
 
     Ties are broken by smallest sku, region, largest cost, earliest end, file
     and line number (nulls last).  Other SKUs and regions of the same group
-    are dropped, as the original deduplication does, so cost can be lost.
+    are dropped, as the classic daily billing load does, so cost can be lost.
     """
     w = Window.partitionBy(*REFERENCE_KEY).orderBy(
         F.col("landed_at").desc_nulls_last(),
@@ -221,7 +221,7 @@ def newest_key_totals(usage: DataFrame, extra: tuple[str, ...] = ()) -> DataFram
 
 
 def daily_rollup_reference(lines: DataFrame) -> DataFrame:
-    """Conform rows at the original grain: day, end day, service, project, region.
+    """Conform rows at the reference grain: day, end day, service, project, region.
 
     A 23:00-00:00 usage hour ends on the next day and so forms its own row.
     """

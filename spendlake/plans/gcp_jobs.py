@@ -1,6 +1,6 @@
 """GCP jobs: export-line validation, deduplication, rollups, loads and reports.
 
-Two grains are offered.  The *reference* grain reproduces the original load:
+Two grains are offered.  The *reference* grain is that of the classic daily billing load:
 one line per (usage hour, service, project), rolled up by day, end day,
 service, project and region, then one conform row per clean key - which can
 drop cost.  The *lossless* grain keeps every line of each (hour, service,
