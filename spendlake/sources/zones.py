@@ -37,7 +37,10 @@ CLEAN_LAYOUT_DDL = S.CLEAN_DDL + ", month date"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the folder given to ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()

@@ -28,8 +28,9 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="spendlake-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        # Local test runs only: the cluster names a shared folder instead.
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendlake-ckpt-"))
     yield s
 
 
