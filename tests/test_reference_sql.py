@@ -115,3 +115,10 @@ def test_aws_daily_load_with_landed_run_date(spark, data_root):
     assert touched > 0
     sql = refsql.load("aws_account_daily_load").replace("DATE '2024-03-20'", "DATE '2024-03-18'")
     assert_same(out, d, sql, OPEN)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_full_load_matches_reference_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    out = combined.load_everything(spark, d, "2024-04-02T02:00:00Z")
+    assert_same(out, d, refsql.load("incremental_landing_load"), OPEN + ("created_at", "updated_at"))
