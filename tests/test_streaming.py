@@ -54,7 +54,8 @@ def sf(data_root):
 def test_aws_latest_spend_over_batches_and_restart(spark, sf, scratch):
     landing, root = scratch + "/landing", scratch + "/zones"
     land_in_parts(spark, sf, landing, parts=4, upto=2)
-    loads.aws_latest_spend(spark, landing, root, max_files_per_trigger=1)
+    partial = loads.aws_latest_spend(spark, landing, root, max_files_per_trigger=1)
+    assert_same(partial, landing, refsql.load("aws_full_rebuild"), ())
     land_in_parts(spark, sf, landing, parts=4, upto=None)  # the rest lands later
     # Rows already landed are copied again above; the first two parts now
     # exist twice, which a stream must treat as repeated landings.
@@ -66,7 +67,11 @@ def test_aws_latest_spend_over_batches_and_restart(spark, sf, scratch):
 
 def test_gcp_daily_spend_streams_to_the_batch_rollup(spark, sf, scratch):
     landing, root = scratch + "/landing", scratch + "/zones"
-    land_in_parts(spark, sf, landing, parts=5)
+    land_in_parts(spark, sf, landing, parts=5, upto=2)
+    partial = loads.gcp_daily_spend(spark, landing, root, max_files_per_trigger=1)
+    # After the batches read so far, the state equals the rollup of those lines.
+    assert_same(partial, landing, refsql.load("gcp_daily_rollup_lossless"), ())
+    land_in_parts(spark, sf, landing, parts=5, upto=5)
     out = loads.gcp_daily_spend(spark, landing, root, max_files_per_trigger=2)
     assert_same(out, sf, refsql.load("gcp_daily_rollup_lossless"), ())
 
