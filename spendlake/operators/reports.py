@@ -97,7 +97,8 @@ def keep_top_services(clean: DataFrame, top: DataFrame) -> DataFrame:
     ``top`` holds at most k rows (a limit), so it is broadcast for a
     semi join: its size is bounded by construction, not by the data.
     """
-    return clean.join(F.broadcast(top.select(*PAIR)), PAIR, "left_semi")
+    kept = clean.join(F.broadcast(top.select(*PAIR)), PAIR, "left_semi")
+    return kept.select(*clean.columns)
 
 
 def service_daily(rows: DataFrame) -> DataFrame:

@@ -108,7 +108,9 @@ class ZoneStore:
 
     # raw -----------------------------------------------------------------
     def raw(self) -> DataFrame:
-        return self.read_or_empty(self.path("raw"), RAW_LAYOUT_DDL)
+        """The raw zone in its column order (partition columns are read last)."""
+        cols = S.ddl(RAW_LAYOUT_DDL).fieldNames()
+        return self.read_or_empty(self.path("raw"), RAW_LAYOUT_DDL).select(*cols)
 
     def append_raw(self, rows: DataFrame) -> None:
         """Append raw rows not yet stored, keyed by (origin, line_no).
@@ -152,7 +154,8 @@ class ZoneStore:
 
     # clean -----------------------------------------------------------------
     def clean(self) -> DataFrame:
-        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).drop("month")
+        """The clean zone in its column order (partition columns are read last)."""
+        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).select(*S.CLEAN_COLUMNS)
 
     def write_clean(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write clean rows; only the (source, month) partitions present are replaced."""
