@@ -261,10 +261,18 @@ def stale_snapshot_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses landed more than once, under the same or a new landing id.
 
-    Bodies compare byte for byte and null bodies are equal (grouping keys).
+    Bodies compare byte for byte and null bodies are equal.  Candidate groups
+    are found on (account, run date, 64-bit hash of the body) first, so only
+    repeated bodies are shuffled whole; the final grouping is on the body
+    itself.
     """
-    r = landed.aws_responses(spark, data_dir)
-    return r.groupBy("account", "run_date", "body").agg(
+    r = landed.aws_responses(spark, data_dir).withColumn("_h", F.xxhash64("body"))
+    keys = ["account", "run_date", "_h"]
+    candidates = r.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) \
+        .where("_n > 1").select(*keys)
+    cond = [r[k].eqNullSafe(candidates[k]) for k in keys]
+    repeated = r.join(candidates, cond, "left_semi")
+    return repeated.groupBy("account", "run_date", "body").agg(
         F.min("response_id").alias("first_response_id"),
         F.sort_array(F.collect_set("response_id")).alias("ids"),
         F.count(F.lit(1)).alias("rows"),

@@ -69,9 +69,19 @@ def invalid_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-blank texts that occur more than once within one file."""
-    lines = landed.gcp_export_lines(spark, data_dir).where(~E.is_blank("line"))
-    return lines.groupBy("file_path", "line").agg(
+    """Non-blank texts that occur more than once within one file.
+
+    Candidates are found on narrow rows (file, 64-bit hash of the text), so
+    only lines whose hash repeats are shuffled with their text; the final
+    grouping is on the exact text, so a hash collision cannot merge
+    different lines.
+    """
+    lines = landed.gcp_export_lines(spark, data_dir).where(~E.is_blank("line")) \
+        .withColumn("_h", F.xxhash64("line"))
+    candidates = lines.groupBy("file_path", "_h").agg(F.count(F.lit(1)).alias("_n")) \
+        .where("_n > 1").select("file_path", "_h")
+    repeated = lines.join(candidates, ["file_path", "_h"], "left_semi")
+    return repeated.groupBy("file_path", "line").agg(
         F.sort_array(F.collect_set("line_no")).alias("line_nos"),
         F.count(F.lit(1)).alias("rows"),
     ).where("rows > 1")
