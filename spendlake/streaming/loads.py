@@ -78,7 +78,9 @@ class AwsBatchLoader:
         self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
-        return self.zones.read_or_empty(self.zones.path("aws_groups"), AWS_GROUPS_DDL + ", batch string")
+        """Stored group rows of all batches, partitioned by batch, source and month."""
+        return self.zones.read_or_empty(self.zones.path("aws_groups"),
+                                        AWS_GROUPS_DDL + ", batch string, month date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -88,16 +90,22 @@ class AwsBatchLoader:
             checked = aws.checked_groups(aws.response_days(parsed))
             if self.write_raw:
                 self.zones.append_raw(aws_jobs.raw_rows(batch, parsed))
-            aws.group_rows(checked).write.mode("overwrite") \
-                .parquet(self.zones.path("aws_groups", f"batch={b}"))
+            (aws.group_rows(checked).withColumn("month", E.month_start("start_date"))
+             .write.mode("overwrite").partitionBy("source_system", "month")
+             .parquet(self.zones.path("aws_groups", f"batch={b}")))
             self.zones.write_quarantine(aws.rejected_groups(checked), "aws_groups", b)
             self.zones.write_quarantine(aws.invalid_responses(parsed), "aws_responses", b)
-        rows = spark.read.schema(S.ddl(AWS_GROUPS_DDL)) \
+        rows = spark.read.schema(S.ddl(AWS_GROUPS_DDL + ", month date")) \
             .parquet(self.zones.path("aws_groups", f"batch={b}"))
-        self.zones.write_conform(aws_jobs.as_conform(rows, ts), b)
-        touched = aws_jobs.keyed(rows).select(*aws_jobs.AWS_KEY).distinct()
-        history = aws_jobs.keyed(self.history().drop("batch"))
-        rows_of_keys = history.join(touched, aws_jobs.AWS_KEY, "left_semi")
+        self.zones.write_conform(aws_jobs.as_conform(rows.drop("month"), ts), b)
+        touched = aws_jobs.keyed(rows).select(*aws_jobs.AWS_KEY, "month").distinct()
+        # History is partitioned by (source, month); the semi join on those
+        # columns lets dynamic partition pruning skip untouched months when
+        # Spark estimates a benefit.  Then the keys themselves are matched.
+        months = touched.select("source_system", "month").distinct()
+        history = self.history().join(months, ["source_system", "month"], "left_semi")
+        rows_of_keys = aws_jobs.keyed(history.drop("batch", "month")).join(
+            touched.drop("month"), aws_jobs.AWS_KEY, "left_semi")
         updates = aws_jobs.as_spend(aws_jobs.winners(rows_of_keys))
         self.zones.merge_clean(updates, ts, self.protect_seed)
 
@@ -122,7 +130,9 @@ class GcpBatchLoader:
         self.protect_seed = protect_seed
 
     def history(self) -> DataFrame:
-        return self.zones.read_or_empty(self.zones.path("gcp_usage"), USAGE_DDL + ", batch string")
+        """Stored usage lines of all batches, partitioned by batch and usage day."""
+        return self.zones.read_or_empty(self.zones.path("gcp_usage"),
+                                        USAGE_DDL + ", batch string, usage_day date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -132,18 +142,22 @@ class GcpBatchLoader:
             usage = gcp.unique_lines(gcp.project_usage(classified).drop("usage_end_text"))
             if self.write_raw:
                 self.zones.append_raw(gcp_jobs.raw_rows(batch, classified))
-            usage.write.mode("overwrite").parquet(self.zones.path("gcp_usage", f"batch={b}"))
+            (usage.withColumn("usage_day", F.to_date("usage_start"))
+             .write.mode("overwrite").partitionBy("usage_day")
+             .parquet(self.zones.path("gcp_usage", f"batch={b}")))
             self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        stored = spark.read.schema(S.ddl(USAGE_DDL)) \
-            .parquet(self.zones.path("gcp_usage", f"batch={b}"))
+        stored = spark.read.schema(S.ddl(USAGE_DDL + ", usage_day date")) \
+            .parquet(self.zones.path("gcp_usage", f"batch={b}")).drop("usage_day")
         # The clean merge quarantines over-wide lines, so they touch no day;
         # the daily rollup keeps every valid line.
         touching = stored if self.daily_rollup else stored.where(gcp.passes_widths())
         days = gcp_jobs.touched_days(touching)
-        # Copies of one line can arrive in different batches: keep one per
-        # (file_path, line_no) across the whole history.
-        history = gcp.unique_lines(self.history().drop("batch"))
-        lines = gcp_jobs.lines_of_days(history, days)
+        # History is partitioned by usage day; the semi join on it lets
+        # dynamic partition pruning skip untouched days when Spark estimates
+        # a benefit.  Copies of one line can arrive in different batches:
+        # keep one per (file_path, line_no) across the history.
+        history = self.history().join(days, F.col("usage_day") == days["day"], "left_semi")
+        lines = gcp.unique_lines(history.drop("batch", "usage_day"))
         if self.daily_rollup:
             rollup = gcp.daily_rollup_lossless(gcp.newest_key_totals(lines))
             self.write_rollup(rollup)
