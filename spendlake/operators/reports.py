@@ -190,17 +190,18 @@ def service_rank(clean: DataFrame) -> DataFrame:
 
 
 def monthly_service_share(clean: DataFrame) -> DataFrame:
-    """Monthly spend per source and service with its share of the source's month."""
+    """Monthly spend per source and service with its share of the source's month.
+
+    The month total is a window sum over the grouped rows of one (source,
+    month), which holds one row per service.
+    """
     monthly = clean.groupBy(
         "source_system", E.month_start("start_date").alias("month"), "resource_group"
     ).agg(E.exact_sum("amount").alias("amount"))
-    totals = monthly.groupBy("source_system", "month").agg(
-        F.sum("amount").alias("month_total")
-    )
-    share = F.when(
-        F.col("month_total").isNull() | (F.col("month_total") == 0), F.lit(None)
-    ).otherwise(F.col("amount").cast("double") / F.col("month_total").cast("double"))
-    return monthly.join(totals, ["source_system", "month"]).select(
+    month_total = F.sum("amount").over(Window.partitionBy("source_system", "month"))
+    share = F.when(month_total.isNull() | (month_total == 0), F.lit(None)) \
+        .otherwise(F.col("amount").cast("double") / month_total.cast("double"))
+    return monthly.select(
         "source_system", "month", "resource_group",
         F.col("amount").cast("double").alias("amount"), share.alias("share"),
     )
