@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 from contextlib import contextmanager
 
@@ -39,11 +40,16 @@ CLEAN_LAYOUT_DDL = S.CLEAN_DDL + ", month date"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the folder given to ``SparkContext.setCheckpointDir``.
+    Falls back to the folder given to ``SparkContext.setCheckpointDir``, and in
+    a local session, where nothing is shared, to a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and \
+            not spark.sparkContext.master.startswith("local-cluster"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; pass an explicit folder")
     return root
