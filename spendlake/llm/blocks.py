@@ -4,12 +4,11 @@ Some operators need to know about every distinct key of a corpus (a word, a
 window of words, a line) what only the whole corpus can tell: its token ids,
 its first document, the number of documents that have it.  Sending one row per
 occurrence would shuffle the corpus several times over and pile frequent keys
-up in one task.  Here rows are dealt into blocks of a few megabytes; a block
+up in one task.  Here rows are kept in blocks of a few megabytes; a block
 sends each distinct key once, to the bucket of that key, and gets one answer
 back.  A key thus has at most one entry per block however often it occurs.
 
-Functions that run in a block see it as an Arrow table, in no particular order.
-Payloads are Arrow tables serialised with zstd.
+Functions that run in a block see it as an Arrow table.  Payloads are Arrow tables serialised with zstd.
 """
 
 from __future__ import annotations
@@ -18,11 +17,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 8 << 20
-MESSAGE = "_bucket int, _block int, _payload binary"
+MESSAGE = "_bucket int, _block long, _payload binary"
 
 
 def free_name(frame: DataFrame, name: str) -> str:
@@ -46,19 +48,38 @@ def unpacked(payload) -> pa.Table:
 
 
 class Blocks:
-    """The rows of a frame dealt into blocks by the hash of `key`.
+    """The rows of a frame in blocks with about `block_bytes` of the column `text`.
 
-    The number of blocks follows from the bytes in `text`, so a block fits into
-    a task's memory at any size of input (a single longer text is a block).
+    A block is a run of rows of one input partition, compressed, so its size does
+    not depend on the size of the input (a single longer text is a block).  The
+    frame should be read from a table: rows that come in another order when a
+    lost task runs again would make other blocks.
     """
 
-    def __init__(self, frame: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, frame: DataFrame, text: str, block_bytes: int = BLOCK_BYTES):
         size = frame.agg(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
         least = frame.sparkSession.sparkContext.defaultParallelism
-        self.count = max(least, -(-size // block_bytes))
-        self.name = free_name(frame, "_block")
-        self.frame = frame.withColumn(
-            self.name, F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int"))
+        #: Buckets that keys are dealt into, each about as large as a block.
+        self.buckets = max(least, -(-size // block_bytes))
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            partition, held, room, done = TaskContext.get().partitionId(), [], block_bytes, 0
+            for batch in batches:
+                table = pa.Table.from_batches([batch])
+                ends = np.cumsum(pc.fill_null(pc.binary_length(table[text]), 0).to_numpy())
+                start = before = 0
+                while start < len(ends):
+                    stop = min(int(np.searchsorted(ends, before + room)) + 1, len(ends))
+                    held.append(table.slice(start, stop - start))
+                    room -= int(ends[stop - 1]) - before
+                    start, before = stop, int(ends[stop - 1])
+                    if room <= 0:
+                        yield _block(partition, done, pa.concat_tables(held))
+                        held, room, done = [], block_bytes, done + 1
+            if held:
+                yield _block(partition, done, pa.concat_tables(held))
+
+        self.frame = frame.mapInArrow(cut, "_block long, _payload binary")
 
     def ask(self, keys: Callable[[pa.Table, list[pa.Table]], Iterable[tuple[int, pa.Table]]],
             answer: Callable[[list[pa.Table]], list[pa.Table]],
@@ -69,20 +90,18 @@ class Blocks:
         pairs; `answer` gets the tables that all blocks sent to one bucket and
         returns one table for each.
         """
-        name = self.name
-
         def questions(table: pa.Table, replies: pa.Table | None = None) -> pa.Table:
-            block = table[name][0].as_py()
             found = [unpacked(x) for x in replies["_payload"]] if replies is not None else []
-            return _messages([(bucket, block, packed(t))
-                              for bucket, t in keys(table.drop_columns(name), found)])
+            return _messages([(bucket, block.as_py(), packed(t))
+                              for block, rows in zip(table["_block"], table["_payload"])
+                              for bucket, t in keys(unpacked(rows), found)])
 
         def answers(table: pa.Table) -> pa.Table:
             replies = answer([unpacked(x) for x in table["_payload"]])
             return _messages([(0, block.as_py(), packed(t)) for block, t
                               in zip(table["_block"], replies, strict=True) if t.num_rows])
 
-        grouped = self.frame.groupBy(name)
+        grouped = self.frame.groupBy("_block")
         if known is None:
             asked = grouped.applyInArrow(lambda table: questions(table), MESSAGE)
         else:
@@ -93,18 +112,24 @@ class Blocks:
     def apply(self, answers: DataFrame, function: Callable[[pa.Table, list[pa.Table]], pa.Table],
               schema) -> DataFrame:
         """`function(block, its answers)` for every block."""
-        name = self.name
-
         def both(table: pa.Table, replies: pa.Table) -> pa.Table:
-            return function(table.drop_columns(name), [unpacked(x) for x in replies["_payload"]])
+            found = [unpacked(x) for x in replies["_payload"]]
+            return pa.concat_tables([function(unpacked(rows), found) for rows in table["_payload"]])
 
-        return (self.frame.groupBy(name)
+        return (self.frame.groupBy("_block")
                 .cogroup(answers.groupBy("_block")).applyInArrow(both, schema))
 
 
+def _block(partition: int, number: int, rows: pa.Table) -> pa.RecordBatch:
+    payload = packed(rows)
+    name = xxhash.xxh64_intdigest(payload, (partition << 20) + number) >> 1
+    return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([payload], pa.binary())],
+                                      names=["_block", "_payload"])
+
+
 def _messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
     bucket, block, payload = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.table({"_bucket": pa.array(bucket, pa.int32()), "_block": pa.array(block, pa.int32()),
+    return pa.table({"_bucket": pa.array(bucket, pa.int32()), "_block": pa.array(block, pa.int64()),
                      "_payload": pa.array(payload, pa.binary())})
 
 

@@ -1,23 +1,24 @@
 """Byte-level BPE ids of texts, and texts from ids.
 
-Texts are cut into pieces that tokenise on their own: at single spaces between
-other characters, where no match of the split pattern can cross.  Each distinct
-piece of the corpus is encoded once and its ids are joined back to the blocks
-that have it, which put them in the order of the text.  Decoding joins ids with
-the bytes of their tokens.
+The split pattern cuts texts into words that tokenise on their own.  Each distinct
+word of the corpus is encoded once, and its ids are joined back to the blocks of
+texts that have it, where the words' places give the order of the ids.  Decoding
+joins ids with the bytes of their tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +28,7 @@ from spendlake.llm.blocks import Blocks
 #: The split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_UNEVEN = re.compile(r"\s |^ | \s| $")
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-
-
-def pieces(text: str) -> list[str]:
-    """Parts of a text that, joined by single spaces, give it back.
-
-    Every part but the first is to be encoded with the space before it.
-    """
-    return _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
+_WORDS = regex.compile(PATTERN)
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -68,21 +60,23 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     """
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    blocks = Blocks(docs, "doc_id", "text")
-    buckets = blocks.count
+    blocks = Blocks(docs, "text")
+    buckets = blocks.buckets
+
+    def dealt(words: Iterable[str]) -> dict[int, list[str]]:
+        """Words by bucket, in order."""
+        out: dict[int, list[str]] = {}
+        for word in sorted(words):
+            out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
+        return out
 
     def words(table: pa.Table, _) -> Iterator[tuple[int, pa.Table]]:
-        opening, others = set(), set()
+        distinct: set[str] = set()
         for value in table["text"]:
-            if value.is_valid:
-                first, *rest = pieces(value.as_py())
-                opening.add(first)
-                others.update(rest)
-        dealt: dict[int, list[str]] = {}
-        for word in sorted(opening | {f" {w}" for w in others}):
-            dealt.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-        for bucket, found in dealt.items():
-            yield bucket, pa.table({"word": pa.array(found, pa.string())})
+            distinct.update(_WORDS.findall(value.as_py() or ""))
+        for bucket, found in dealt(distinct).items():
+            yield bucket, pa.table({"bucket": np.full(len(found), bucket, np.int32),
+                                    "word": pa.array(found, pa.string())})
 
     def encoded(tables: list[pa.Table]) -> list[pa.Table]:
         encode_word, known, out = encoder(ranks.value).encode_ordinary, {}, []
@@ -90,21 +84,20 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
             for word in (found := table["word"].to_pylist()):
                 if word not in known:
                     known[word] = np.array(encode_word(word), "<u4").tobytes()
-            out.append(table.append_column(
-                "ids", pa.array([known[w] for w in found], pa.binary())))
+            out.append(pa.table({"bucket": table["bucket"],
+                                 "ids": pa.array([known[w] for w in found], pa.binary())}))
         return out
 
     def reassembled(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
-        opening, others = {}, {}
+        place: defaultdict[str, int] = defaultdict()
+        place.default_factory = place.__len__
+        texts = [array("I", map(place.__getitem__, _WORDS.findall(value.as_py() or "")))
+                 for value in table["text"]]
+        asked, known = dealt(place), [b""] * len(place)
         for reply in replies:
-            for word, ids in zip(reply["word"].to_pylist(), reply["ids"].to_pylist(), strict=True):
-                opening[word] = ids
-                if word[:1] == " ":
-                    others[word[1:]] = ids
-        ids = []
-        for value in table["text"]:
-            first, *rest = pieces(value.as_py() or "")
-            ids.append((opening[first] if first else b"") + b"".join(map(others.__getitem__, rest)))
+            for word, ids in zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True):
+                known[place[word]] = ids
+        ids = [b"".join(map(known.__getitem__, text)) for text in texts]
         return pa.table({"doc_id": table["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
                          "ids": pa.array(ids, pa.binary())})
 

@@ -60,7 +60,7 @@ def _template(tokens: list[str], constant: set[int], s: Settings) -> int:
     return _key("template", *kept)
 
 
-def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
+def without_recurring_lines(docs: DataFrame, text: str = "text",
                             settings: Settings = Settings()) -> DataFrame:
     """`docs` without the lines whose template at least `min_docs` rows have.
 
@@ -70,8 +70,8 @@ def without_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "t
     n_lines and n_dropped are replaced; all others are kept.
     """
     docs = docs.withColumn("n_lines", F.lit(0).cast("long")).withColumn("n_dropped", F.lit(0).cast("long"))
-    blocks, s = Blocks(docs, key, text), settings
-    buckets = blocks.count
+    blocks, s = Blocks(docs, text), settings
+    buckets = blocks.buckets
 
     def counted(found: Callable[[list[str], set[int]], Iterator[int]]):
         """Sends, for a block, how many documents have each key found in their lines."""

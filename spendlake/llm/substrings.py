@@ -35,8 +35,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     share a key don't repeat each other.  Other columns are ignored.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    blocks = Blocks(docs, "doc_id", "text")
-    buckets = blocks.count
+    blocks = Blocks(docs, "text")
+    buckets = blocks.buckets
 
     def anchors(table: pa.Table, _) -> list:
         words = Words.of(table["text"])

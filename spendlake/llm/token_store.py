@@ -10,7 +10,9 @@ are found from its place in a segment without a table of 64-bit offsets.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,44 +21,90 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlake.llm.bpe import pieces
 from spendlake.llm.eliasfano import EliasFano
 from spendlake.sources.zones import run_folder
 
 END = 2
 #: Ids from which on a segment is closed; a longer document is a segment of its own.
 SEGMENT_IDS = 1 << 20
-#: Encoded pieces that a task remembers.
-REMEMBERED = 400_000
+#: Encoded pieces that a Python worker remembers.
+REMEMBERED = 1_000_000
+
+#: How the vocabulary writes a space.
+_SPACE = "\u0120"
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
 SEGMENT = ("shard int, segment int, before long, n_ids long, id_bytes int, null_keys int, "
            "keys binary, bounds binary, ids binary")
 
 
 class PieceEncoder:
-    """Ids of whole texts; each piece between single spaces is encoded once while remembered."""
+    """Ids of whole texts, of which each piece is encoded once while remembered.
+
+    Pieces lie between single spaces that have other characters on both sides.
+    No token crosses such a space, so a piece tokenises on its own, with the
+    space before it.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.dtype = np.dtype("<u4" if self.wide else "<u2")
+        self.dtype = np.dtype("<u4" if self.tokenizer.get_vocab_size() > 1 << 16 else "<u2")
         self.known: dict[str, bytes] = {}
+        self.uneven: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
+        self.opens[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
-        first, *rest = pieces(text or "")
-        known = self.known
-        new = list({p for p in rest if p not in known})
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(rest))
-        known.update(zip(new, self._ids([f" {p}" for p in new]), strict=True))
-        return b"".join(self._ids([first]) + list(map(known.__getitem__, rest)))
+        first, *rest = (text or "").split(" ")
+        ids = list(map(self.known.get, rest))
+        if None in ids or first[-1:].isspace():
+            new = {p for p, i in zip(rest, ids) if i is None}
+            if first[-1:].isspace() or any(not p or p[0].isspace() or p[-1].isspace() for p in new):
+                return self._encode_uneven(text)
+            self._learn(new, self.known)
+            ids = list(map(self.known.__getitem__, rest))
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+        return b"".join([*self._ids([first]), *ids])
+
+    def _encode_uneven(self, text: str) -> bytes:
+        """For texts with other white space next to a space."""
+        first, *rest = _BETWEEN.split(text)
+        self._learn({p for p in rest if p not in self.uneven}, self.uneven)
+        ids = [*self._ids([first]), *map(self.uneven.__getitem__, rest)]
+        if len(self.uneven) > REMEMBERED // 2:
+            self.uneven.clear()
+        return b"".join(ids)
+
+    def _learn(self, new: set[str], known: dict[str, bytes]) -> None:
+        """A comma or full stop after a letter or digit is a token of its own."""
+        marks = self.marks
+        marked = {p for p in new if p[-1:] in marks and p[-2:-1].isalnum()}
+        plain = [p for p in (new - marked) | {p[:-1] for p in marked} if p not in known]
+        spaced = [p for p in plain if " " in p]
+        known.update(zip(spaced, self._ids([f" {p}" for p in spaced]), strict=True))
+        if single := [p for p in plain if " " not in p]:
+            # One call for all: each piece has one space, at its start.
+            ids = np.array(self.tokenizer.encode_batch_fast(
+                [f" {' '.join(single)}"], add_special_tokens=False)[0].ids, self.dtype)
+            data, size = ids.tobytes(), self.dtype.itemsize
+            at = [*(np.flatnonzero(self.opens[ids]) * size).tolist(), len(data)]
+            known.update(zip(single, [data[a:b] for a, b in zip(at, at[1:])], strict=True))
+        known.update((p, known[p[:-1]] + marks[p[-1]]) for p in marked)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> PieceEncoder:
+    """One for all tasks of a Python worker."""
+    return PieceEncoder(tokenizer)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, key: str = "doc_id",
@@ -70,7 +118,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, key: str = "do
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         last = np.array([end], encoder.dtype).tobytes()
         shard, segment, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
