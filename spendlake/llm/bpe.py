@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +28,27 @@ from spendlake.llm.blocks import Blocks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS = regex.compile(PATTERN)
+_UNEVEN = re.compile(r"\s |^ | \s| $")
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+
+
+def pieces(text: str) -> list[str]:
+    """Parts of a text between single spaces that have other characters on both sides.
+
+    No word of the split pattern crosses such a space, so parts can be cut into
+    words on their own, all but the first with the space before them.
+    """
+    return _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
+
+
+def _words_of_pieces(texts: Iterable[pa.StringScalar]) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+    """Words of each distinct piece that opens a text, and of each that follows a space."""
+    opening, others = set(), set()
+    for text in texts:
+        first, *rest = pieces(text.as_py() or "")
+        opening.add(first)
+        others.update(rest)
+    return {p: _WORDS.findall(p) for p in opening}, {p: _WORDS.findall(f" {p}") for p in others}
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -63,18 +83,15 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     blocks = Blocks(docs, "text")
     buckets = blocks.buckets
 
-    def dealt(words: Iterable[str]) -> dict[int, list[str]]:
-        """Words by bucket, in order."""
+    def dealt(*cut: dict[str, list[str]]) -> dict[int, list[str]]:
+        """The distinct words of pieces by bucket, in order."""
         out: dict[int, list[str]] = {}
-        for word in sorted(words):
+        for word in sorted({w for words in cut for piece in words.values() for w in piece}):
             out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
         return out
 
     def words(table: pa.Table, _) -> Iterator[tuple[int, pa.Table]]:
-        distinct: set[str] = set()
-        for value in table["text"]:
-            distinct.update(_WORDS.findall(value.as_py() or ""))
-        for bucket, found in dealt(distinct).items():
+        for bucket, found in dealt(*_words_of_pieces(table["text"])).items():
             yield bucket, pa.table({"bucket": np.full(len(found), bucket, np.int32),
                                     "word": pa.array(found, pa.string())})
 
@@ -89,15 +106,15 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
         return out
 
     def reassembled(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
-        place: defaultdict[str, int] = defaultdict()
-        place.default_factory = place.__len__
-        texts = [array("I", map(place.__getitem__, _WORDS.findall(value.as_py() or "")))
-                 for value in table["text"]]
-        asked, known = dealt(place), [b""] * len(place)
+        cut = _words_of_pieces(table["text"])
+        asked, known = dealt(*cut), {}
         for reply in replies:
-            for word, ids in zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True):
-                known[place[word]] = ids
-        ids = [b"".join(map(known.__getitem__, text)) for text in texts]
+            known.update(zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True))
+        opening, others = ({p: b"".join(map(known.__getitem__, w)) for p, w in words.items()} for words in cut)
+        ids = []
+        for value in table["text"]:
+            first, *rest = pieces(value.as_py() or "")
+            ids.append(b"".join([opening[first], *map(others.__getitem__, rest)]))
         return pa.table({"doc_id": table["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
                          "ids": pa.array(ids, pa.binary())})
 

@@ -10,7 +10,6 @@ are found from its place in a segment without a table of 64-bit offsets.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from spendlake.llm.bpe import pieces
 from spendlake.llm.eliasfano import EliasFano
 from spendlake.sources.zones import run_folder
 
@@ -28,12 +28,10 @@ END = 2
 #: Ids from which on a segment is closed; a longer document is a segment of its own.
 SEGMENT_IDS = 1 << 20
 #: Encoded pieces that a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 #: How the vocabulary writes a space.
 _SPACE = "\u0120"
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-
 SEGMENT = ("shard int, segment int, before long, n_ids long, id_bytes int, null_keys int, "
            "keys binary, bounds binary, ids binary")
 
@@ -41,9 +39,9 @@ SEGMENT = ("shard int, segment int, before long, n_ids long, id_bytes int, null_
 class PieceEncoder:
     """Ids of whole texts, of which each piece is encoded once while remembered.
 
-    Pieces lie between single spaces that have other characters on both sides.
-    No token crosses such a space, so a piece tokenises on its own, with the
-    space before it.
+    The pieces of `bpe.pieces` tokenise on their own, with the space before them.
+    Those of the last texts are remembered in two generations, so that frequent
+    ones stay.
     """
 
     def __init__(self, tokenizer: str):
@@ -52,7 +50,9 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u4" if self.tokenizer.get_vocab_size() > 1 << 16 else "<u2")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.uneven: dict[str, bytes] = {}
+        self.opening: dict[str, bytes] = {}
         self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
@@ -69,17 +69,26 @@ class PieceEncoder:
             new = {p for p, i in zip(rest, ids) if i is None}
             if first[-1:].isspace() or any(not p or p[0].isspace() or p[-1].isspace() for p in new):
                 return self._encode_uneven(text)
-            self._learn(new, self.known)
+            seen = {p: self.older[p] for p in new if p in self.older}
+            self.known.update(seen)
+            self._learn(new - seen.keys(), self.known)
             ids = list(map(self.known.__getitem__, rest))
             if len(self.known) > REMEMBERED:
-                self.known.clear()
-        return b"".join([*self._ids([first]), *ids])
+                self.known, self.older = {}, self.known
+        return b"".join([self._first(first), *ids])
+
+    def _first(self, piece: str) -> bytes:
+        if piece not in self.opening:
+            if len(self.opening) > REMEMBERED // 4:
+                self.opening.clear()
+            self.opening[piece] = self._ids([piece])[0]
+        return self.opening[piece]
 
     def _encode_uneven(self, text: str) -> bytes:
         """For texts with other white space next to a space."""
-        first, *rest = _BETWEEN.split(text)
+        first, *rest = pieces(text)
         self._learn({p for p in rest if p not in self.uneven}, self.uneven)
-        ids = [*self._ids([first]), *map(self.uneven.__getitem__, rest)]
+        ids = [self._first(first), *map(self.uneven.__getitem__, rest)]
         if len(self.uneven) > REMEMBERED // 2:
             self.uneven.clear()
         return b"".join(ids)
