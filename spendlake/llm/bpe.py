@@ -12,6 +12,8 @@ import base64
 import os
 import re
 import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,27 +30,6 @@ from spendlake.llm.blocks import Blocks
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS = regex.compile(PATTERN)
-_UNEVEN = re.compile(r"\s |^ | \s| $")
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-
-
-def pieces(text: str) -> list[str]:
-    """Parts of a text between single spaces that have other characters on both sides.
-
-    No word of the split pattern crosses such a space, so parts can be cut into
-    words on their own, all but the first with the space before them.
-    """
-    return _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
-
-
-def _words_of_pieces(texts: Iterable[pa.StringScalar]) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
-    """Words of each distinct piece that opens a text, and of each that follows a space."""
-    opening, others = set(), set()
-    for text in texts:
-        first, *rest = pieces(text.as_py() or "")
-        opening.add(first)
-        others.update(rest)
-    return {p: _WORDS.findall(p) for p in opening}, {p: _WORDS.findall(f" {p}") for p in others}
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -72,8 +53,32 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
-def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_tokens, ids): one row per row of `docs`.
+_UNEVEN = re.compile(r"\s |^ | \s| $")
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+
+
+def pieces(text: str) -> list[str]:
+    """Parts of a text between single spaces that have other characters on both sides.
+
+    No token crosses such a space, so parts can be encoded on their own, all but
+    the first with the space before them.
+    """
+    return _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {i: token for token, i in token_ids(ranks).items()}
+
+
+def _bytes_of(ids: bytes | None, token: dict[int, bytes]) -> bytes | None:
+    """The bytes of all ids, joined from the table of tokens."""
+    return None if ids is None else b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
+           decoded: bool = False) -> DataFrame:
+    """(key, n_tokens, ids): one row per row of `docs`; with `decoded` also the ids' bytes.
 
     `ids` holds little-endian unsigned 32-bit integers.  Null and empty texts
     have none.  Keys may be null or repeat.  Other columns are ignored.
@@ -83,15 +88,18 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     blocks = Blocks(docs, "text")
     buckets = blocks.buckets
 
-    def dealt(*cut: dict[str, list[str]]) -> dict[int, list[str]]:
-        """The distinct words of pieces by bucket, in order."""
+    def dealt(words: Iterable[str]) -> dict[int, list[str]]:
+        """Words by bucket, in order."""
         out: dict[int, list[str]] = {}
-        for word in sorted({w for words in cut for piece in words.values() for w in piece}):
+        for word in sorted(words):
             out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
         return out
 
     def words(table: pa.Table, _) -> Iterator[tuple[int, pa.Table]]:
-        for bucket, found in dealt(*_words_of_pieces(table["text"])).items():
+        distinct: set[str] = set()
+        for value in table["text"]:
+            distinct.update(_WORDS.findall(value.as_py() or ""))
+        for bucket, found in dealt(distinct).items():
             yield bucket, pa.table({"bucket": np.full(len(found), bucket, np.int32),
                                     "word": pa.array(found, pa.string())})
 
@@ -106,21 +114,25 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
         return out
 
     def reassembled(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
-        cut = _words_of_pieces(table["text"])
-        asked, known = dealt(*cut), {}
+        place: defaultdict[str, int] = defaultdict()
+        place.default_factory = place.__len__
+        texts = [array("I", map(place.__getitem__, _WORDS.findall(value.as_py() or "")))
+                 for value in table["text"]]
+        asked, known = dealt(place), [b""] * len(place)
         for reply in replies:
-            known.update(zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True))
-        opening, others = ({p: b"".join(map(known.__getitem__, w)) for p, w in words.items()} for words in cut)
-        ids = []
-        for value in table["text"]:
-            first, *rest = pieces(value.as_py() or "")
-            ids.append(b"".join([opening[first], *map(others.__getitem__, rest)]))
-        return pa.table({"doc_id": table["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
-                         "ids": pa.array(ids, pa.binary())})
+            for word, ids in zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True):
+                known[place[word]] = ids
+        ids = [b"".join(map(known.__getitem__, text)) for text in texts]
+        out = {"doc_id": table["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
+               "ids": pa.array(ids, pa.binary())}
+        if decoded:
+            token = _token_bytes(ranks.value)
+            out["decoded"] = pa.array([_bytes_of(x, token) for x in ids], pa.binary())
+        return pa.table(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (blocks.apply(blocks.ask(words, encoded), reassembled,
-                         f"doc_id {kind}, n_tokens long, ids binary")
+                         f"doc_id {kind}, n_tokens long, ids binary{', decoded binary' if decoded else ''}")
             .withColumnRenamed("doc_id", key))
 
 
@@ -133,11 +145,9 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", to: str = "dec
     schema = encoded.select("*", F.lit(b"").alias(to)).schema
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {i: t for t, i in token_ids(ranks.value).items()}
+        token = _token_bytes(ranks.value)
         for batch in batches:
-            texts = [None if x is None else
-                     b"".join(map(token.__getitem__, np.frombuffer(x, "<u4").tolist()))
-                     for x in batch.column(ids).to_pylist()]
+            texts = [_bytes_of(x.as_py(), token) for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, to])
 
@@ -150,7 +160,6 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    ranks = rank_file()
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, rank_file(), decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

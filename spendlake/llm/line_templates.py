@@ -51,9 +51,13 @@ def _leaf(tokens: list[str], s: Settings) -> int:
     return _key("leaf", len(tokens), *tokens[:s.leading])
 
 
-def _template(tokens: list[str], constant: set[int], s: Settings) -> int:
-    """Key of the line's template: its constants if they suffice, else all its tokens."""
-    leaf = _leaf(tokens, s)
+def _template(tokens: list[str], constant: set[int], s: Settings) -> int | None:
+    """Key of the line's template: its constants if they suffice, else all its tokens.
+
+    None if the line's leaf has too few documents for any template to recur.
+    """
+    if (leaf := _leaf(tokens, s)) not in constant:
+        return None
     kept = [t if t != _FIELD and _key(leaf, i, t) in constant else _FIELD for i, t in enumerate(tokens)]
     if sum(t != _FIELD for t in kept) < s.constant * len(tokens):
         kept = tokens
@@ -94,10 +98,12 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
 
     def places(tokens: list[str], known: set[int]) -> Iterator[int]:
         if (leaf := _leaf(tokens, s)) in known:
+            yield leaf
             yield from (_key(leaf, i, t) for i, t in enumerate(tokens) if t != _FIELD)
 
     def templates(tokens: list[str], known: set[int]) -> Iterator[int]:
-        yield _template(tokens, known, s)
+        if (template := _template(tokens, known, s)) is not None:
+            yield template
 
     def remaining(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         known, out = _known(replies), {text: [], "n_lines": [], "n_dropped": []}

@@ -27,6 +27,13 @@ _AT_ONCE = 1 << 20
 _PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(0x110000)], np.uint32)
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of which Python can hold all texts."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(text's index, hashed n-gram) of every n-gram, in parts of about a megabyte.
 
@@ -83,53 +90,48 @@ def present(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.
     return pairs // BUCKETS, pairs % BUCKETS
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          sample: int = SAMPLE, features: int = FEATURES) -> ToxicityModel:
-    """A model of `label` (0 or 1) from rows of texts; rows with another label are ignored.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+          label: str = "toxic", sample: int = SAMPLE, features: int = FEATURES) -> ToxicityModel:
+    """A model of `label` (0 or 1) in `labels` from the texts in `docs`.
 
-    At most `sample` rows of each class are used, weighted by the class's share
-    of all.  Without rows of both classes every text gets the share of label 1
-    (0.5 if there are no rows at all).
+    At most `sample` labelled keys of each class are used, weighted by the class's
+    share of all.  Rows with another label or without a text row are ignored.
+    Without rows of both classes every text gets the share of label 1 (0.5 if
+    there are no rows at all).
     """
-    rows = labelled.select(F.col(key).alias("doc_id"), F.col(text).alias("text"),
-                           F.col(label).cast("int").alias("label"))
-    total = {r["label"]: r["count"] for r in rows.where("label in (0, 1)").groupBy("label").count().collect()}
-    if len(total) < 2:
-        odds = (total.get(1, 0) + 1) / (total.get(0, 0) + 1)
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(odds)))
-    limits = {c: _sample_limit(rows.where(F.col("label") == c), total[c], sample) for c in (0, 1)}
-    rows = rows.where(F.when(F.col("label") == 1, limits[1]).when(F.col("label") == 0, limits[0]))
+    labels = labels.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"))
+    labels = labels.where("label in (0, 1) and doc_id is not null")
+    total = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
+    order = F.xxhash64("doc_id")
+    chosen = [labels.where(F.col("label") == c).orderBy(order, "doc_id").limit(sample) for c in (0, 1)]
+    # The sample bounds what is broadcast, so the texts stay where they are.
+    rows = (docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"))
+    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(n) < 2:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0),
+                             float(np.log((n.get(1, 0) + 1) / (n.get(0, 0) + 1))))
 
     grams = _gram_counts(rows)
-    n = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     share = [F.col("n0") / n[0], F.col("n1") / n[1]]
     spread = F.abs(share[1] - share[0]) / F.sqrt(
         (share[0] + F.lit(1 / n[0])) / n[0] + (share[1] + F.lit(1 / n[1])) / n[1])
     best = grams.orderBy(spread.desc(), "gram").limit(features).collect()
-    chosen = np.array([r["gram"] for r in best], np.int64)
+    grams = np.array([r["gram"] for r in best], np.int64)
     ratio = np.log((np.array([r["n1"] for r in best]) + 1) / (n[1] + 2)) - np.log(
         (np.array([r["n0"] for r in best]) + 1) / (n[0] + 2))
 
-    label_of, owner, slot = _sparse_rows(rows, slots(chosen))
+    label_of, owner, slot = _sparse_rows(rows, slots(grams))
     weight = np.where(label_of == 1, total[1] / n[1], total[0] / n[0])
     weights, intercept = _logistic(label_of, weight / weight.sum(), owner, slot, ratio)
-    return ToxicityModel(chosen, weights * ratio, intercept)
-
-
-def _sample_limit(rows: DataFrame, total: int, sample: int) -> Column:
-    """True for the `sample` rows whose keys have the smallest hashes."""
-    order = F.xxhash64("doc_id")
-    if total <= sample:
-        return F.lit(True)
-    last = rows.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    return order <= F.lit(last)
+    return ToxicityModel(grams, weights * ratio, intercept)
 
 
 def _gram_counts(rows: DataFrame) -> DataFrame:
     """(gram, n0, n1): texts of each label that have the n-gram."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
-        for batch in batches:
+        for batch in small(batches):
             labels = batch.column("label").to_numpy(zero_copy_only=False)
             for owner, gram in ngrams(batch.column("text").to_pylist()):
                 pairs = np.unique(owner * BUCKETS + gram)
@@ -147,7 +149,7 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
 def _sparse_rows(rows: DataFrame, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Labels of the sampled rows, and (row, slot) of the features they have."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             owner, slot = present(batch.column("text").to_pylist(), table)
             first = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
@@ -186,7 +188,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str =
     schema = out.schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             scores = pa.array(shared.value.scores(batch.column(text).to_pylist()), pa.float64())
             yield pa.RecordBatch.from_arrays(
                 [scores if name == to else column
@@ -205,7 +207,7 @@ def model_of_labels(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Trained on the labelled documents that are not held out."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).select("doc_id", "toxic")
-    return train(docs.where(~held_out()).join(labels, "doc_id"))
+    return train(docs, labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
