@@ -54,12 +54,14 @@ def _leaf(tokens: list[str], s: Settings) -> int:
 def _template(tokens: list[str], constant: set[int], s: Settings) -> int | None:
     """Key of the line's template: its constants if they suffice, else all its tokens.
 
-    None if the line's leaf has too few documents for any template to recur.
+    None if the line has too few constants of its own, or its leaf too few
+    documents for any template to recur.
     """
-    if (leaf := _leaf(tokens, s)) not in constant:
+    enough = s.constant * len(tokens)
+    if sum(t != _FIELD for t in tokens) < enough or (leaf := _leaf(tokens, s)) not in constant:
         return None
     kept = [t if t != _FIELD and _key(leaf, i, t) in constant else _FIELD for i, t in enumerate(tokens)]
-    if sum(t != _FIELD for t in kept) < s.constant * len(tokens):
+    if sum(t != _FIELD for t in kept) < enough:
         kept = tokens
     return _key("template", *kept)
 
