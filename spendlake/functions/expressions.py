@@ -132,7 +132,24 @@ def is_json(text: Column | str, known_object: Column) -> Column:
     t = col_or_name(text)
     return (F.when(known_object, F.lit(True))
             .when(t.isNull(), F.lit(False))
-            .otherwise(F.try_parse_json(t).isNotNull()))
+            .otherwise(F.try_parse_json(t).isNotNull() & _one_value(t)))
+
+
+def _one_value(text: Column) -> Column:
+    """False when something follows the first JSON value of a text."""
+    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).eqNullSafe(True)
+
+
+def is_json_object(text: Column | str, doc: Column, corrupt: Column) -> Column:
+    """True when the text is exactly one JSON object.
+
+    ``doc`` is its parse and ``corrupt`` that parse's corrupt record.  An object
+    with a field of another type than expected is marked corrupt too, so the text
+    is then parsed without a schema.
+    """
+    t = col_or_name(text)
+    sound = (doc.isNotNull() & corrupt.isNull()) | F.try_parse_json(t).isNotNull()
+    return F.ltrim(t).startswith("{") & _one_value(t) & sound
 
 
 def with_parsed_json(df, text: str, ddl: str, options: dict, name: str = "doc"):

@@ -28,11 +28,12 @@ GCP_LINE_DDL = (
     "usage_start_time string, usage_end_time string, "
     "project struct<id: string>, "
     "location struct<region: string>, "
-    "export_time string, cost string, currency string, "
+    "export_time string, cost decimal(28,10), currency string, "
     f"{CORRUPT_COLUMN} string"
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 AWS_RESPONSES_DDL = (
     "response_id bigint, account string, run_date date, fetched_at timestamp, "

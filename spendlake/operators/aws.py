@@ -47,7 +47,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     problem = (
         F.when(F.col("body").isNull(), F.lit(NULL_BODY))
         .when(
-            F.col("doc").isNull() | F.col(f"doc.{S.CORRUPT_COLUMN}").isNotNull(),
+            ~E.is_json_object("body", F.col("doc"), F.col(f"doc.{S.CORRUPT_COLUMN}")),
             F.lit(INVALID_JSON),
         )
     )

@@ -65,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     state = (
         F.when(F.col("line").isNull() | E.is_blank("line"), F.lit(BLANK))
         .when(
-            F.col("doc").isNull() | F.col(f"doc.{S.CORRUPT_COLUMN}").isNotNull(),
+            ~E.is_json_object("line", F.col("doc"), F.col(f"doc.{S.CORRUPT_COLUMN}")),
             F.lit(INVALID_JSON),
         )
         .otherwise(F.lit("valid"))

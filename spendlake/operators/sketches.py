@@ -7,9 +7,7 @@ sketch size rather than by the data or the number of distinct values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,59 +41,24 @@ def approx_percentiles(df: DataFrame, group: str, value: str,
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for b in batches:
-            vc = b["item"].value_counts(dropna=False)
-            total += int(vc.sum())
-            for item, c in vc.items():
-                key = None if pd.isna(item) else item
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        counts = _reduce(counts, counters)
-        rows = [(k, v, False) for k, v in counts.items()]
-        rows.append((None, total, True))
-        yield pd.DataFrame(rows, columns=["item", "count", "is_total"])
-
-    return summarise
-
-
-def _reduce(counts: dict, counters: int) -> dict:
-    """Misra-Gries reduction to ``counters`` entries.
-
-    Subtracting the (counters+1)-th largest count from every entry undercounts
-    each item by at most n / (counters + 1) over the whole stream.
-    """
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v - cut > 0}
-
-
-def heavy_hitters(df: DataFrame, item: str, min_share: float, slack: float = 0.001,
-                  counters: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, item: str, min_share: float, slack: float = 0.001) -> DataFrame:
     """Items holding at least ``min_share`` of rows, with approximate counts.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` entries and
-    its row count; summaries are summed across partitions.  An item's
-    estimate is below its true count by at most n / (counters + 1), which
-    ``slack`` bounds as a share of n.  Items whose estimate reaches
-    ``min_share - slack`` of n are reported, so every item with at least
-    ``min_share`` is found, and none below ``min_share - 2 * slack``.
+    ``approx_top_k`` tracks enough items to count each within ``slack`` of all
+    rows.  Items whose estimate reaches ``min_share - slack`` are reported, so
+    every item with at least ``min_share`` is found, and none below
+    ``min_share - 2 * slack``.  Null is an item like any other.
     """
-    counters = counters or int(1 / slack)
-    src = df.select(F.col(item).cast("string").alias("item"))
-    schema = "item string, count long, is_total boolean"
-    summaries = src.mapInPandas(_misra_gries(counters), schema)
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
-    # Total row count as a scalar subquery: evaluated once, then a constant.
-    n = merged.where("is_total").agg(F.sum("count")).scalar()
-    items = merged.where("not is_total")
-    return items.where(F.col("count") >= F.lit(min_share - slack) * n).select(
-        F.col("item").alias(item),
+    tracked = int(4 / slack)
+    most = int(1 / (min_share - 2 * slack)) + 1
+    # As JSON text, null differs from every string.
+    found = df.select(F.to_json(F.array(F.col(item).cast("string"))).alias("item"))
+    found = found.agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"),
+                      F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).where(
+        F.col("count") >= F.lit(min_share - slack) * F.col("n")
+    ).select(
+        F.from_json("item", "array<string>")[0].alias(item),
         F.col("count").alias("lines_est"),
-        (F.col("count") / n).alias("share"),
+        (F.col("count") / F.col("n")).alias("share"),
     )

@@ -75,7 +75,7 @@ def reference_conform(usage: DataFrame) -> DataFrame:
 
 def reference_clean(conform: DataFrame) -> DataFrame:
     """One conform row per clean key: earliest end day, smallest project, largest amount."""
-    ok = conform.where(gcp.passes_widths_spend())
+    ok = conform.where(gcp.passes_widths_spend() & F.col("start_date").isNotNull())
     keyed = ok.withColumn("region", E.default_region("region"))
     w = Window.partitionBy(*S.CLEAN_KEY).orderBy(
         F.col("end_date").asc_nulls_last(),
@@ -88,7 +88,8 @@ def reference_clean(conform: DataFrame) -> DataFrame:
 
 def lossless_clean(usage: DataFrame) -> DataFrame:
     """One spend row per clean key summing every surviving line (no cost lost)."""
-    totals = gcp.newest_key_totals(usage).where(gcp.passes_widths())
+    totals = gcp.newest_key_totals(usage).where(
+        gcp.passes_widths() & F.col("usage_start").isNotNull())
     return gcp.daily_rollup_lossless(totals, region=E.default_region("region"))
 
 
@@ -133,34 +134,29 @@ def as_conform(rows: DataFrame, batch_ts) -> DataFrame:
 
 
 def touched_days(usage: DataFrame) -> DataFrame:
-    """Distinct usage start days of a set of lines."""
-    return usage.select(F.to_date("usage_start").alias("day")).where("day is not null").distinct()
+    """Distinct usage start days of a set of lines; lines without one share the day null."""
+    return usage.select(F.to_date("usage_start").alias("day")).distinct()
 
 
 def lines_of_days(usage: DataFrame, days: DataFrame) -> DataFrame:
     """Lines whose usage day is one of ``days`` (a semi join on the day)."""
-    return usage.join(days, F.to_date(usage["usage_start"]) == days["day"], "left_semi")
+    return usage.join(days, F.to_date(usage["usage_start"]).eqNullSafe(days["day"]), "left_semi")
 
 
 def day_usage(all_lines: DataFrame, new_lines: DataFrame,
-              new_classified: DataFrame | None = None, lossless: bool = False) -> DataFrame:
+              new_classified: DataFrame | None = None) -> DataFrame:
     """Usage lines of every day that the new lines touch, from all lines.
 
     The upsert replaces amounts, so a day is always recomputed whole: a late
-    line then adds to the day's total instead of replacing it.  At the
-    lossless grain only new lines that pass validation touch a day (others
-    are quarantined before the rollup); at the reference grain every valid
-    JSON line does, as widths are checked after the rollup.  When the new
-    lines are all lines (a full rebuild) no day filter is needed.
+    line then adds to the day's total instead of replacing it.  Every valid
+    JSON line touches its day, also one that is quarantined for its widths.
+    When the new lines are all lines (a full rebuild) no day filter is needed.
     """
     if new_classified is None:
         new_classified = gcp.classify_lines(new_lines)
     if all_lines is new_lines:
         return gcp.project_usage(new_classified)
-    new_usage = gcp.project_usage(new_classified)
-    if lossless:
-        new_usage = new_usage.where(gcp.passes_widths())
-    days = touched_days(new_usage)
+    days = touched_days(gcp.project_usage(new_classified))
     usage = gcp.project_usage(gcp.classify_lines(all_lines))
     return lines_of_days(usage, days)
 
@@ -179,7 +175,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
     raw, quarantine, conform and clean are written from them.
     """
     if zones is None:
-        updates = clean_rows(day_usage(all_lines, new_lines, lossless=lossless), lossless)
+        updates = clean_rows(day_usage(all_lines, new_lines), lossless)
         if clean is not None:
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
@@ -188,17 +184,23 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
     with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        with persisted(day_usage(all_lines, new_lines, classified, lossless)) as usage:
+        with persisted(day_usage(all_lines, new_lines, classified)) as usage:
             zones.write_quarantine(
                 gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
                 .select("file_path", "line_no", "service", "project", "region",
                         F.explode("problems").alias("reason")), "gcp_widths", b)
+            zones.write_quarantine(
+                gcp.unique_lines(usage).where("usage_start is null")
+                .select("file_path", "line_no", F.lit("no_usage_start").alias("reason")),
+                "gcp_undated", b)
             # Conform rows are computed once and materialised; at the lossless
             # grain they are the clean updates, at the reference grain the
             # updates are picked from them.
             conform = lossless_clean(usage) if lossless else reference_conform(usage)
             conform = conform.checkpoint(eager=True)
-            zones.write_conform(as_conform(conform, batch_ts), b)
+            fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
+            zones.write_conform(as_conform(conform.where(fits), batch_ts), b)
+            zones.write_quarantine(as_conform(conform.where(~fits), batch_ts), "gcp_spend", b)
             updates = conform if lossless else reference_clean(conform)
             zones.merge_clean(updates, batch_ts)
     return updates
@@ -272,6 +274,14 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
          .write.mode("overwrite").partitionBy("step")
          .parquet(zones.path("quarantine", "gcp_lines_by_step")))
         conform = _per_load_conform(gcp.project_usage(classified)).checkpoint(eager=True)
+    fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
+    _write_by_step(conform.where(fits), zones.path("conform_by_step"))
+    _write_by_step(conform.where(~fits), zones.path("quarantine", "gcp_spend_by_step"))
+    return _fold_loads(conform)
+
+
+def _write_by_step(conform: DataFrame, path: str) -> None:
+    """Write the spend rows of all loads as conform rows, partitioned by load."""
     batch = _load_batch_ts()
     (rebalanced(conform.select(
         E.key_hash("load", "start_date", "end_date", "resource_group", "tags", "region")
@@ -279,8 +289,7 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
         "start_date", "end_date", "resource_group", "amount",
         F.lit(gcp.SOURCE_SYSTEM).alias("source_system"), "tags", "region",
         batch.alias("snapshot_ts"), F.col("load").alias("step")), "step")
-     .write.mode("overwrite").partitionBy("step").parquet(zones.path("conform_by_step")))
-    return _fold_loads(conform)
+     .write.mode("overwrite").partitionBy("step").parquet(path))
 
 
 def _load_batch_ts() -> F.Column:

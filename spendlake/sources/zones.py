@@ -109,7 +109,9 @@ class ZoneStore:
     def read_existing(self, path: str, ddl: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(S.ddl(ddl)).parquet(path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     # raw -----------------------------------------------------------------
@@ -182,12 +184,18 @@ class ZoneStore:
         out = rebalanced(out, "source_system", "month")
         out.write.mode("overwrite").partitionBy("source_system", "month").parquet(self.path("seed"))
         self.write_clean(self.seed().drop("month"), replace_all=True)
+        self.spark.range(1).write.mode("overwrite").parquet(self.path("seeded"))
+
+    def seeded(self) -> bool:
+        """Whether `write_seed` has finished; after a stop in between it must run again."""
+        return self.read_existing(self.path("seeded"), "id bigint") is not None
 
     def merge_clean(self, updates: DataFrame, batch_ts: str | dt.datetime,
                     protect_seed: bool = False) -> None:
         """Upsert unique spend rows into the clean zone, touching only their partitions.
 
-        The merged partitions are materialised with ``checkpoint()`` and the
+        Updates with a null in their key are quarantined instead.  The merged
+        partitions are materialised with ``checkpoint()`` and the
         clean key is validated on that materialised result (unique and
         non-null); a violation aborts before anything is written.
         """
@@ -196,6 +204,13 @@ class ZoneStore:
         ensure_checkpoint_dir(self.spark)
         # The updates are read twice (partition list and merge): materialise once.
         updates = updates.checkpoint(eager=True)
+        keyed = F.lit(True)
+        for c in ("start_date", "resource_group", "source_system"):
+            keyed = keyed & F.col(c).isNotNull()
+        if updates.where(~keyed).limit(1).count():
+            self.write_quarantine(updates.where(~keyed).withColumn("reason", F.lit("null_key")),
+                                  "null_keys", batch_key(batch_ts))
+            updates = updates.where(keyed)
         parts = merge.touched_partitions(updates)
         current = self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL)
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")

@@ -148,15 +148,12 @@ class GcpBatchLoader:
             self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
         stored = spark.read.schema(S.ddl(USAGE_DDL + ", usage_day date")) \
             .parquet(self.zones.path("gcp_usage", f"batch={b}")).drop("usage_day")
-        # The clean merge quarantines over-wide lines, so they touch no day;
-        # the daily rollup keeps every valid line.
-        touching = stored if self.daily_rollup else stored.where(gcp.passes_widths())
-        days = gcp_jobs.touched_days(touching)
+        days = gcp_jobs.touched_days(stored)
         # History is partitioned by usage day; the semi join on it lets
         # dynamic partition pruning skip untouched days when Spark estimates
         # a benefit.  Copies of one line can arrive in different batches:
         # keep one per (file_path, line_no) across the history.
-        history = self.history().join(days, F.col("usage_day") == days["day"], "left_semi")
+        history = self.history().join(days, F.col("usage_day").eqNullSafe(days["day"]), "left_semi")
         lines = gcp.unique_lines(history.drop("batch", "usage_day"))
         if self.daily_rollup:
             rollup = gcp.daily_rollup_lossless(gcp.newest_key_totals(lines))
@@ -194,10 +191,10 @@ class FileMonitor:
         )
         states.write.mode("overwrite").parquet(self.zones.path("gcp_line_states", f"batch={b}"))
         touched = spark.read.parquet(self.zones.path("gcp_line_states", f"batch={b}")) \
-            .select("export_date").distinct()
+            .select(F.col("export_date").alias("touched_date")).distinct()
         history = self.zones.read_or_empty(
             self.zones.path("gcp_line_states"), LINE_STATE_DDL + ", export_date date, batch string"
-        ).join(touched, "export_date", "left_semi")
+        ).join(touched, F.col("export_date").eqNullSafe(F.col("touched_date")), "left_semi")
         uniq = history.dropDuplicates(["file_path", "line_no"])
         counts = history.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("rows"), F.min("landed_at").alias("landed_at"),
@@ -288,7 +285,7 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str | None = None
     """
     root = _root(spark, root, "stream")
     zones = _zones(spark, root)
-    if zones.seed() is None:
+    if not zones.seeded():
         zones.write_seed(landed.spend_current(spark, data_dir))
     run_available(read_stream(spark, data_dir, landed.AWS_RESPONSES, max_files_per_trigger),
                   AwsBatchLoader(zones, protect_seed=True),
