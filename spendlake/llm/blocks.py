@@ -128,6 +128,7 @@ def _block(partition: int, number: int, rows: pa.Table) -> pa.RecordBatch:
 
 
 def _messages(rows: list[tuple[int, int, bytes]]) -> pa.Table:
+    pa.default_memory_pool().release_unused()  # workers live on, and so would the memory of each block
     bucket, block, payload = zip(*rows, strict=True) if rows else ((), (), ())
     return pa.table({"_bucket": pa.array(bucket, pa.int32()), "_block": pa.array(block, pa.int64()),
                      "_payload": pa.array(payload, pa.binary())})

@@ -23,7 +23,7 @@ SAMPLE = 8000
 #: N-grams that the classifier weighs: those whose counts differ most between the classes.
 FEATURES = 4096
 
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 18
 _PLAIN = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(0x110000)], np.uint32)
 
 
@@ -35,7 +35,7 @@ def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Rec
 
 
 def ngrams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text's index, hashed n-gram) of every n-gram, in parts of about a megabyte.
+    """(text's index, hashed n-gram) of every n-gram, in parts of limited size.
 
     Letter case is ignored, and ASCII characters other than letters and digits
     count as spaces.  A space is added at both ends.
