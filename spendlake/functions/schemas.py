@@ -32,6 +32,11 @@ GCP_LINE_DDL = (
     f"{CORRUPT_COLUMN} string"
 )
 
+# The same line with what it was reduced by: credits stand beside the cost, not in it.
+GCP_CREDIT_LINE_DDL = (
+    "cost_type string, credits array<struct<amount: decimal(28,10)>>, " + GCP_LINE_DDL
+)
+
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

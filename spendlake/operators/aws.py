@@ -33,8 +33,8 @@ GROUP_ROW_COLUMNS = [
 
 
 def unique_responses(responses: DataFrame) -> DataFrame:
-    """One row per response: rows sharing ``response_id`` are copies."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response: rows of an account sharing ``response_id`` are copies."""
+    return responses.dropDuplicates(["response_id", "account"])
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def response_days(parsed: DataFrame) -> DataFrame:
     array; a response with no days gives no row.
     """
     days = parsed.where(F.col("body_problem").isNull()).select(
-        "*", F.explode("doc.ResultsByTime").alias("day")
+        "*", F.posexplode("doc.ResultsByTime").alias("day_no", "day")
     )
     return days.select(
         *[c for c in parsed.columns if c not in ("doc", "body", "body_problem")],
@@ -76,29 +76,29 @@ def response_days(parsed: DataFrame) -> DataFrame:
         F.col("day.TimePeriod.End").try_cast("date").alias("end_date"),
         F.col("day.Estimated").try_cast("boolean").alias("estimated"),
         F.col("day.Groups").alias("groups"),
+        "day_no",
     )
 
 
-def group_problems(account: str = "account") -> list[tuple[str, F.Column]]:
+def group_problems(limits: dict[str, int] = S.WIDTH_LIMITS) -> list[tuple[str, F.Column]]:
     """Per-group validation rules as (reason, condition) pairs."""
-    limits = S.WIDTH_LIMITS
     return [
         (BAD_AMOUNT, F.col("amount_text").isNotNull() & F.col("amount").isNull()),
         (NULL_SERVICE, F.col("resource_group").isNull()),
         (SERVICE_TOO_LONG, E.too_long("resource_group", limits["resource_group"])),
         (REGION_TOO_LONG, E.too_long("region", limits["region"])),
-        (SOURCE_TOO_LONG, E.too_long(account, limits["source_system"])),
+        (SOURCE_TOO_LONG, E.too_long("account", limits["source_system"])),
     ]
 
 
-def checked_groups(days: DataFrame) -> DataFrame:
+def checked_groups(days: DataFrame, limits: dict[str, int] = S.WIDTH_LIMITS) -> DataFrame:
     """One row per group of each day, with casts and an array of problems.
 
     Keys are positional: ``Keys[0]`` is the service and ``Keys[1]`` the
     region (null when the group has a single key).  Days and groups are
     paired by nesting, not crossed; days without groups vanish.
     """
-    groups = days.select("*", F.explode("groups").alias("g")).drop("groups")
+    groups = days.select("*", F.posexplode("groups").alias("group_no", "g")).drop("groups")
     cost = F.col("g.Metrics").getItem("BlendedCost")
     flat = groups.select(
         *[c for c in groups.columns if c != "g"],
@@ -108,14 +108,14 @@ def checked_groups(days: DataFrame) -> DataFrame:
         cost.getField("Unit").alias("unit"),
     ).withColumn("amount", E.exact_amount("amount_text"))
     problems = F.filter(
-        F.array(*[F.when(cond, F.lit(reason)) for reason, cond in group_problems()]),
+        F.array(*[F.when(cond, F.lit(reason)) for reason, cond in group_problems(limits)]),
         lambda x: x.isNotNull(),
     )
     return flat.withColumn("problems", problems)
 
 
-def group_rows(checked: DataFrame) -> DataFrame:
-    """Valid groups in the spend-row shape of the AWS loads."""
+def group_rows(checked: DataFrame, *more: str) -> DataFrame:
+    """Valid groups in the spend-row shape of the AWS loads, with the columns `more`."""
     return checked.where(F.size("problems") == 0).select(
         "response_id",
         F.col("account").alias("source_system"),
@@ -127,6 +127,7 @@ def group_rows(checked: DataFrame) -> DataFrame:
         "amount",
         "unit",
         "estimated",
+        *more,
     )
 
 

@@ -56,7 +56,7 @@ def lines_from_arrays(payloads: DataFrame, text: str = "raw_data") -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, ddl: str = S.GCP_LINE_DDL) -> DataFrame:
     """Parse every line once; adds ``doc`` and ``line_state``.
 
     ``line_state`` is ``blank`` (empty or white space only), ``invalid_json``
@@ -70,7 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         )
         .otherwise(F.lit("valid"))
     )
-    parsed = E.with_parsed_json(lines, "line", S.GCP_LINE_DDL, S.JSON_OPTIONS)
+    parsed = E.with_parsed_json(lines, "line", ddl, S.JSON_OPTIONS)
     return parsed.withColumn("line_state", state)
 
 
@@ -88,8 +88,8 @@ def invalid_lines(classified: DataFrame) -> DataFrame:
     ))
 
 
-def project_usage_all(classified: DataFrame) -> DataFrame:
-    """Usage fields of every classified line (null for blank and invalid ones)."""
+def project_usage_all(classified: DataFrame, *more: F.Column) -> DataFrame:
+    """Usage fields of every classified line (null for blank and invalid ones), and `more`."""
     d = F.col("doc")
     return classified.select(
         "file_path",
@@ -106,6 +106,7 @@ def project_usage_all(classified: DataFrame) -> DataFrame:
         d["export_time"].alias("export_time"),
         d["usage_end_time"].alias("usage_end_text"),
         "line_state",
+        *more,
     )
 
 
@@ -124,8 +125,7 @@ def usage_lines(lines: DataFrame) -> DataFrame:
     return unique_lines(project_usage(classify_lines(lines)))
 
 
-def width_problems() -> list[tuple[str, F.Column]]:
-    limits = S.WIDTH_LIMITS
+def width_problems(limits: dict[str, int] = S.WIDTH_LIMITS) -> list[tuple[str, F.Column]]:
     return [
         (NULL_SERVICE, F.col("service").isNull()),
         (SERVICE_TOO_LONG, E.too_long("service", limits["resource_group"])),
@@ -134,15 +134,15 @@ def width_problems() -> list[tuple[str, F.Column]]:
     ]
 
 
-def with_problems(df: DataFrame) -> DataFrame:
+def with_problems(df: DataFrame, limits: dict[str, int] = S.WIDTH_LIMITS) -> DataFrame:
     """Adds ``problems``: the array of width and null-key rules a row breaks."""
-    arr = F.array(*[F.when(cond, F.lit(r)) for r, cond in width_problems()])
+    arr = F.array(*[F.when(cond, F.lit(r)) for r, cond in width_problems(limits)])
     return df.withColumn("problems", F.filter(arr, lambda x: x.isNotNull()))
 
 
-def passes_widths() -> F.Column:
+def passes_widths(limits: dict[str, int] = S.WIDTH_LIMITS) -> F.Column:
     cond = F.lit(True)
-    for _, c in width_problems():
+    for _, c in width_problems(limits):
         cond = cond & ~c
     return cond
 

@@ -59,6 +59,25 @@ def latest_spend(conform: DataFrame, sources: list[str] | None = None,
     return ranked.select(*S.SPEND_COLUMNS)
 
 
+def validity_periods(conform: DataFrame) -> DataFrame:
+    """Periods in which a key's end_date, amount and tags stayed the same.
+
+    At each load time a key has the state that `latest_spend` picks from the
+    versions up to then; ``valid_to`` is null for the last period.  Versions
+    without a load time belong to no period.  The versions of one load are
+    reduced to one row before a key's history is put in order.
+    """
+    rows = with_default_region(conform).where(key_present() & F.col("updated_at").isNotNull())
+    load = Window.partitionBy(*S.CLEAN_KEY, "updated_at").orderBy(*newest_first())
+    states = rows.withColumn("_rn", F.row_number().over(load)).where("_rn = 1")
+    history = Window.partitionBy(*S.CLEAN_KEY).orderBy("updated_at")
+    state = F.struct("end_date", "amount", "tags")
+    begun = states.withColumn("_begins", ~F.lag(state).over(history).eqNullSafe(state)).where("_begins")
+    return begun.select(
+        *S.CLEAN_KEY, "end_date", "amount", "tags", F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(history).alias("valid_to"))
+
+
 def null_key_rows(conform: DataFrame) -> DataFrame:
     """Rows that cannot enter the clean zone because a key column is null."""
     return conform.where(~key_present())

@@ -73,11 +73,13 @@ def as_spend(rows: DataFrame) -> DataFrame:
 
 
 def as_conform(rows: DataFrame, batch_ts) -> DataFrame:
-    """Group rows as conform rows: stamped with the batch, ``snapshot_ts`` = fetched_at."""
+    """Group rows as conform rows: stamped with the batch, ``snapshot_ts`` = fetched_at.
+
+    Ids come from a group's place in its response, so identical groups differ.
+    """
     ts = E.lit_timestamp(batch_ts)
     return rows.select(
-        E.key_hash("response_id", "source_system", "start_date", "resource_group",
-                   "region", "amount").alias("id"),
+        E.key_hash("source_system", "response_id", "day_no", "group_no").alias("id"),
         ts.alias("created_at"), ts.alias("updated_at"),
         "start_date", "end_date", "resource_group", "amount", "source_system",
         F.lit(None).cast("string").alias("tags"), "region",
@@ -102,14 +104,15 @@ def raw_rows(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame
 
 
 def load_responses(responses: DataFrame, batch_ts, zones: ZoneStore | None = None,
-                   clean: DataFrame | None = None) -> DataFrame:
+                   clean: DataFrame | None = None, batch: str | None = None) -> DataFrame:
     """Load a set of landed responses through raw, conform and clean.
 
     Returns the clean updates (one row per key).  With a zone store, raw,
     conform and quarantine rows are written and the updates are merged into
     the clean zone's touched partitions; the parsed responses are cached for
     the duration, so each body is parsed once.  With ``clean`` instead, the
-    returned frame is that table after the upsert.
+    returned frame is that table after the upsert.  ``batch`` names the batch's
+    folders (by default after its time).
     """
     if zones is None:
         rows = aws.aws_group_rows(responses)
@@ -117,10 +120,10 @@ def load_responses(responses: DataFrame, batch_ts, zones: ZoneStore | None = Non
         if clean is not None:
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
-    b = batch_key(batch_ts)
+    b = batch or batch_key(batch_ts)
     with persisted(aws.parse_responses(aws.unique_responses(responses))) as parsed:
         checked = aws.checked_groups(aws.response_days(parsed))
-        rows = aws.group_rows(checked)
+        rows = aws.group_rows(checked, "day_no", "group_no")
         zones.append_raw(raw_rows(responses, parsed))
         zones.write_conform(as_conform(rows, batch_ts), b)
         zones.write_quarantine(aws.rejected_groups(checked), "aws_groups", b)
@@ -258,6 +261,27 @@ def stale_snapshot_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vanished_spend(days: DataFrame, current: DataFrame) -> DataFrame:
+    """Current spend whose group the newest response for its day no longer has.
+
+    ``days`` are the days of all valid responses and ``current`` the `winners` of
+    their groups.  A group that the newest response has, but that was quarantined,
+    has not vanished.
+    """
+    response = F.struct("fetched_at", "response_id")
+    days = days.withColumnRenamed("account", "source_system")
+    newest = days.groupBy("source_system", "start_date").agg(F.max(response).alias("newest"))
+    reported = days.select("source_system", "start_date", "fetched_at", "response_id", F.explode("groups.Keys").alias("k")) \
+        .groupBy("source_system", "start_date", F.get("k", F.lit(0)).alias("resource_group"),
+                 E.default_region(F.get("k", F.lit(1))).alias("region")) \
+        .agg(F.max(response).alias("reported"))
+    return current.join(reported, AWS_KEY).join(newest, ["source_system", "start_date"]) \
+        .where(F.col("reported") < F.col("newest")).select(
+            "start_date", "resource_group", "source_system", "region", "amount",
+            F.col("fetched_at").alias("last_reported_at"),
+            F.col("newest.response_id").alias("newest_response_id"))
+
+
 def duplicate_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses landed more than once, under the same or a new landing id.
 

@@ -71,6 +71,11 @@ def as_of(spark: SparkSession, data_dir: str, instant: str = D.AS_OF) -> DataFra
     return spend.latest_spend(versions)
 
 
+def validity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conform history as validity periods, to look up spend at any past moment."""
+    return spend.validity_periods(landed.spend_versions(spark, data_dir))
+
+
 def region_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where a null region and the literal placeholder both occur."""
     versions = landed.spend_versions(spark, data_dir).where(spend.key_present())

@@ -86,10 +86,10 @@ def reference_clean(conform: DataFrame) -> DataFrame:
         .select(*S.SPEND_COLUMNS)
 
 
-def lossless_clean(usage: DataFrame) -> DataFrame:
+def lossless_clean(usage: DataFrame, limits: dict[str, int] = S.WIDTH_LIMITS) -> DataFrame:
     """One spend row per clean key summing every surviving line (no cost lost)."""
     totals = gcp.newest_key_totals(usage).where(
-        gcp.passes_widths() & F.col("usage_start").isNotNull())
+        gcp.passes_widths(limits) & F.col("usage_start").isNotNull())
     return gcp.daily_rollup_lossless(totals, region=E.default_region("region"))
 
 
@@ -168,7 +168,8 @@ def clean_rows(usage: DataFrame, lossless: bool) -> DataFrame:
 
 
 def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bool,
-              zones: ZoneStore | None = None, clean: DataFrame | None = None) -> DataFrame:
+              zones: ZoneStore | None = None, clean: DataFrame | None = None,
+              batch: str | None = None) -> DataFrame:
     """Recompute the touched days and upsert them; returns updates or merged clean.
 
     With a zone store the new lines are classified once and cached while
@@ -179,7 +180,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
         if clean is not None:
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
-    b = batch_key(batch_ts)
+    b = batch or batch_key(batch_ts)
     ensure_checkpoint_dir(new_lines.sparkSession)
     with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))

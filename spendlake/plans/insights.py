@@ -114,3 +114,28 @@ def month_end_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         (mtd + F.coalesce(F.col("recent_rate"), F.lit(0.0)) * (days_in_month - elapsed))
         .alias("forecast_recent"),
     )
+
+
+def service_movers(spark: SparkSession, data_dir: str, last_day: str | None = None,
+                   days: int = 31) -> DataFrame:
+    """Services by how much their spend changed between two periods of ``days`` days.
+
+    The current period ends on ``last_day``, by default the latest day of the clean
+    table, and the previous one ends just before it.  Services are ranked within
+    their source by the size of the change; equal changes share a rank.
+    """
+    rows = landed.spend_current(spark, data_dir)
+    if last_day is None:
+        last_day = rows.agg(F.max("start_date")).first()[0]
+    last = E.lit_date(last_day)
+    current = F.col("start_date") > F.date_sub(last, days)
+
+    def total(within: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(within, F.col("amount"))), F.lit(0)).cast(S.SUM_TYPE)
+
+    totals = rows.where((F.col("start_date") > F.date_sub(last, 2 * days)) & (F.col("start_date") <= last)) \
+        .groupBy("source_system", "resource_group") \
+        .agg(total(current).alias("current_amount"), total(~current).alias("previous_amount")) \
+        .withColumn("change", E.exact_diff("current_amount", "previous_amount"))
+    by_size = Window.partitionBy("source_system").orderBy(F.abs("change").desc())
+    return totals.withColumn("rank", F.rank().over(by_size))

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions import schemas as S
 
 AWS_RESPONSES = "aws_cost_responses"
 GCP_EXPORT_LINES = "gcp_export_lines"
+GCP_CREDIT_LINES = "gcp_credit_lines"
 SPEND_VERSIONS = "spend_versions"
 SPEND_CURRENT = "spend_current"
 
 TABLE_DDL = {
     AWS_RESPONSES: S.AWS_RESPONSES_DDL,
     GCP_EXPORT_LINES: S.GCP_EXPORT_LINES_DDL,
+    GCP_CREDIT_LINES: S.GCP_EXPORT_LINES_DDL,
     SPEND_VERSIONS: S.CONFORM_DDL,
     SPEND_CURRENT: S.CLEAN_DDL,
 }
@@ -47,6 +49,11 @@ def gcp_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, GCP_EXPORT_LINES)
 
 
+def gcp_credit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed export lines of the billing account that receives credits."""
+    return read_table(spark, data_dir, GCP_CREDIT_LINES)
+
+
 def spend_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conform zone: every flattened spend row ever appended."""
     return read_table(spark, data_dir, SPEND_VERSIONS)
@@ -57,48 +64,63 @@ def spend_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SPEND_CURRENT)
 
 
-def read_aws_response_files(spark: SparkSession, path: str, account: str) -> DataFrame:
+def read_aws_response_files(spark: SparkSession, path: str,
+                            account: str | None = None) -> DataFrame:
     """Landed Cost Explorer response files, one whole JSON document per file.
 
-    Returns the landed-table shape: ``response_id`` is a hash of the file path,
-    ``fetched_at`` the file's modification time and ``run_date`` the
-    ``yyyy/MM/dd`` folder of the path, when present.
+    Returns the landed-table shape.  Paths end in ``ACCOUNT/yyyy/MM/dd/NAME``:
+    ``account`` is taken from there unless given, ``response_id`` is the number
+    that ends the name (a hash of the path if there is none), and the day is both
+    ``run_date`` and ``fetched_at``.  Copying files or changing their times thus
+    changes no row; only a path without a day falls back to the modification time.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("modified"),
     )
-    run = F.regexp_extract("object_key", r"/(\d{4}/\d{2}/\d{2})/", 1)
+
+    def part(pattern: str) -> F.Column:
+        return F.nullif(F.regexp_extract("object_key", pattern, 1), F.lit(""))
+
+    run_date = F.try_to_date(part(r"/(\d{4}/\d{2}/\d{2})/[^/]*$"), "yyyy/MM/dd")
     return df.select(
-        F.xxhash64("object_key").alias("response_id"),
-        F.lit(account).alias("account"),
-        F.try_to_date(F.nullif(run, F.lit("")), "yyyy/MM/dd").alias("run_date"),
-        "fetched_at",
+        F.coalesce(part(r"(\d+)(?:\.[^/.]*)?$").try_cast("bigint"),
+                   F.xxhash64("object_key")).alias("response_id"),
+        (part(r"/([^/]+)/\d{4}/\d{2}/\d{2}/[^/]*$") if account is None else F.lit(account))
+        .alias("account"),
+        run_date.alias("run_date"),
+        F.coalesce(run_date.cast("timestamp"), "modified").alias("fetched_at"),
         "object_key",
         "body",
     )
 
 
 def read_gcp_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed NDJSON billing-export files, one row per line with its number.
+    """Landed NDJSON billing-export files, one row per line with its number in the file.
 
-    The line number is counted per file: ``posexplode`` of the file's lines
-    after reading each file whole, so numbering does not depend on how Spark
-    splits files.  Export files are one day's shard and bounded in size.
+    ``landed_at`` is the day that starts the file's name, or the modification time
+    if there is none.  Large files are read in splits: lines are numbered within
+    their split, and the lines of the file's earlier splits are added, so no file
+    has to fit in a task.
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
+        F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.split(F.col("value"), r"\r?\n").alias("lines"),
-    )
-    lines = df.select(
-        "file_path", "landed_at", F.posexplode("lines").alias("pos", "line")
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    # A trailing newline yields one empty last element, which the loads skip as blank.
-    return lines.select(
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_path", "split").agg(
+        F.min("place").alias("first"), F.count(F.lit(1)).alias("lines")
+    ).select("file_path", "split", "first",
+             F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    day = F.nullif(F.regexp_extract("file_path", r"/(\d{8})[^/]*$", 1), F.lit(""))
+    return lines.join(splits, ["file_path", "split"]).select(
         "file_path",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "landed_at",
+        (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"),
+        F.coalesce(F.try_to_date(day, "yyyyMMdd").cast("timestamp"), "modified").alias("landed_at"),
         "line",
     )

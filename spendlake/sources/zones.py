@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 from contextlib import contextmanager
 
@@ -72,6 +73,22 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def in_partitions(rows: DataFrame, *cols: str) -> F.Column:
+    """True where each of `cols` has a value that occurs in `rows`, as a literal filter.
+
+    `cols` partition a stored table, so their values are as few as its folders
+    and scans of that table skip all others.
+    """
+    found = rows.select(*[F.collect_set(F.struct(c)).alias(c) for c in cols]).first()
+    kinds = {c: rows.schema[c].dataType for c in cols}
+    keep = F.lit(True)
+    for c in cols:
+        values = [r[0] for r in found[c]]
+        given = F.col(c).isin([F.lit(v).cast(kinds[c]) for v in values if v is not None])
+        keep = keep & (given | F.col(c).isNull() if None in values else given)
+    return keep
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """Keep ``df`` cached (memory, spilling to disk) while several outputs read it.
@@ -160,10 +177,25 @@ class ZoneStore:
     def quarantine(self, name: str, ddl: str) -> DataFrame:
         return self.read_or_empty(self.path("quarantine", name), ddl + ", batch string")
 
+    def staged(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` written once to a new folder, for jobs that derive several outputs."""
+        path = self.path("staged", f"{name}-{uuid.uuid4().hex}")
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     # clean -----------------------------------------------------------------
     def clean(self) -> DataFrame:
         """The clean zone in its column order (partition columns are read last)."""
-        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).select(*S.CLEAN_COLUMNS)
+        return self.clean_by_month().select(*S.CLEAN_COLUMNS)
+
+    def clean_by_month(self) -> DataFrame:
+        """The clean zone with its partition column month.
+
+        Folders cannot tell an empty source label from a missing one, which a
+        clean key never has.
+        """
+        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).withColumn(
+            "source_system", F.coalesce("source_system", F.lit("")))
 
     def write_clean(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write clean rows; only the (source, month) partitions present are replaced."""
@@ -212,7 +244,7 @@ class ZoneStore:
                                   "null_keys", batch_key(batch_ts))
             updates = updates.where(keyed)
         parts = merge.touched_partitions(updates)
-        current = self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL)
+        current = self.clean_by_month().where(in_partitions(parts, "source_system", "month"))
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")
         protected = None
         if protect_seed:
@@ -228,6 +260,4 @@ class ZoneStore:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
-    import uuid
-
     return os.path.join(checkpoint_root(spark), "spendlake", f"{name}-{uuid.uuid4().hex}")

@@ -16,6 +16,7 @@ from spendlake.sources import landed
 from spendlake.sources.zones import (
     ZoneStore,
     ensure_checkpoint_dir,
+    in_partitions,
     persisted,
     rebalanced,
     run_folder,
@@ -24,7 +25,7 @@ from spendlake.sources.zones import (
 AWS_GROUPS_DDL = (
     "response_id bigint, source_system string, fetched_at timestamp, start_date date, "
     "end_date date, resource_group string, region string, amount decimal(28,10), "
-    "unit string, estimated boolean"
+    "unit string, estimated boolean, day_no int, group_no int"
 )
 USAGE_DDL = (
     "file_path string, line_no bigint, landed_at timestamp, usage_start timestamp_ntz, "
@@ -90,7 +91,7 @@ class AwsBatchLoader:
             checked = aws.checked_groups(aws.response_days(parsed))
             if self.write_raw:
                 self.zones.append_raw(aws_jobs.raw_rows(batch, parsed))
-            (aws.group_rows(checked).withColumn("month", E.month_start("start_date"))
+            (aws.group_rows(checked, "day_no", "group_no").withColumn("month", E.month_start("start_date"))
              .write.mode("overwrite").partitionBy("source_system", "month")
              .parquet(self.zones.path("aws_groups", f"batch={b}")))
             self.zones.write_quarantine(aws.rejected_groups(checked), "aws_groups", b)
@@ -99,11 +100,8 @@ class AwsBatchLoader:
             .parquet(self.zones.path("aws_groups", f"batch={b}"))
         self.zones.write_conform(aws_jobs.as_conform(rows.drop("month"), ts), b)
         touched = aws_jobs.keyed(rows).select(*aws_jobs.AWS_KEY, "month").distinct()
-        # History is partitioned by (source, month); the semi join on those
-        # columns lets dynamic partition pruning skip untouched months when
-        # Spark estimates a benefit.  Then the keys themselves are matched.
-        months = touched.select("source_system", "month").distinct()
-        history = self.history().join(months, ["source_system", "month"], "left_semi")
+        # History is partitioned by (source, month), so other months are not read.
+        history = self.history().where(in_partitions(touched, "source_system", "month"))
         rows_of_keys = aws_jobs.keyed(history.drop("batch", "month")).join(
             touched.drop("month"), aws_jobs.AWS_KEY, "left_semi")
         updates = aws_jobs.as_spend(aws_jobs.winners(rows_of_keys))
@@ -149,11 +147,10 @@ class GcpBatchLoader:
         stored = spark.read.schema(S.ddl(USAGE_DDL + ", usage_day date")) \
             .parquet(self.zones.path("gcp_usage", f"batch={b}")).drop("usage_day")
         days = gcp_jobs.touched_days(stored)
-        # History is partitioned by usage day; the semi join on it lets
-        # dynamic partition pruning skip untouched days when Spark estimates
-        # a benefit.  Copies of one line can arrive in different batches:
-        # keep one per (file_path, line_no) across the history.
-        history = self.history().join(days, F.col("usage_day").eqNullSafe(days["day"]), "left_semi")
+        # History is partitioned by usage day, so other days are not read.  Copies
+        # of one line can arrive in different batches: keep one per
+        # (file_path, line_no) across the history.
+        history = self.history().where(in_partitions(days.select(F.col("day").alias("usage_day")), "usage_day"))
         lines = gcp.unique_lines(history.drop("batch", "usage_day"))
         if self.daily_rollup:
             rollup = gcp.daily_rollup_lossless(gcp.newest_key_totals(lines))

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["aws_cost_responses", "gcp_export_lines", "spend_versions", "spend_current"]
+TABLES = ["aws_cost_responses", "gcp_export_lines", "gcp_credit_lines", "spend_versions",
+          "spend_current"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -13,7 +13,9 @@ from spendlake.plans import (
     dashboard,
     gcp_jobs,
     gcp_reports,
+    insights,
     quality,
+    repairs,
 )
 from spendlake.plans import sql as refsql
 from tests.compare import assert_same
@@ -72,6 +74,10 @@ CASES = {
     "aws_account_daily_load": (aws_jobs.account_daily_load, OPEN),
     "gcp_daily_export_load": (gcp_jobs.daily_export_load, OPEN),
     "clean_freshness_report": (quality.clean_freshness, ()),
+    "service_spend_movers": (insights.service_movers, ()),
+    "gcp_credit_summary": (repairs.credit_summary, ()),
+    "spend_validity_history": (clean_jobs.validity_history, ()),
+    "aws_vanished_spend_cleanup": (repairs.remove_vanished_spend, ()),
 }
 
 DASHBOARD = {
