@@ -48,11 +48,13 @@ def lines_from_arrays(payloads: DataFrame, text: str = "raw_data") -> DataFrame:
     """
     as_array = F.when(F.ltrim(F.col(text)).startswith("["), F.col(text)) \
         .otherwise(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    elements = F.from_json(as_array, "array<string>")
+    # Variants keep all digits of a cost; from_json would round them to a double.
+    elements = F.try_parse_json(as_array).cast("array<variant>")
     others = [c for c in payloads.columns if c != text]
-    exploded = payloads.select(*others, F.posexplode(elements).alias("_pos", "line"))
+    exploded = payloads.select(*others, F.posexplode(elements).alias("_pos", "_element"))
     return exploded.select(
-        *others, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+        *others, (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+        F.to_json("_element").alias("line"),
     )
 
 
