@@ -8,6 +8,7 @@ before the next one reads it, so a lost executor never costs more than a stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from spendlake.llm.blocks import free_name
 from spendlake.sources.zones import run_folder
 
 
+def _beside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `operator` makes of `docs`, whose columns it can't take for its own.
+
+    All but the text get names that no operator gives, and their old ones after it.
+    """
+    names = [c if c == "text" else f"_{c}" for c in docs.columns]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labels in `sf_dir` scores below 0.5."""
     score = free_name(docs, "score")
@@ -26,24 +36,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines whose template recurs; n_chars follows the text."""
-    return (line_templates.without_recurring_lines(docs)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    return (_beside(docs, line_templates.without_recurring_lines)
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-duplicates.
 
-    Rows without a doc_id stay.
+    Rows without a doc_id come after all others.  Among rows that share one, a hash
+    of the text decides, and one of those with the same text stays.
     """
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text")))
+    others = simhash.near_duplicates(keyed, row).where(F.col(row) != F.col("component_id")).select(row)
+    return keyed.join(others, row, "left_anti").dropDuplicates([row]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of whose words less than a twentieth lie in passages of `benchmark`."""
     items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    return decontaminate.contamination(docs, items).where("not contaminated").select(*docs.columns)
+    return _beside(docs, lambda d: decontaminate.contamination(d, items).where("not contaminated"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
