@@ -37,6 +37,7 @@ def compact_clean(zones: ZoneStore, file_bytes: int = FILE_BYTES) -> DataFrame:
     replaced.  Partitions with no more files than they need are left alone.
     """
     ensure_checkpoint_dir(zones.spark)
+    zones.finish_merge()
     needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / file_bytes)).cast("int")
     before = partition_files(zones).withColumn("needed", needed).checkpoint()
     split = before.where("files > needed")

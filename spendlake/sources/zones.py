@@ -11,9 +11,11 @@ Layout under one root folder (a shared file system or object store):
                   rewrites only the partitions its updates touch (dynamic
                   partition overwrite).
 
-A merge reads the partitions it rewrites, so the merged rows are first
-materialised with ``DataFrame.checkpoint()`` into the session's checkpoint
-folder, which cuts the lineage to the files being replaced.
+A merge reads the partitions it rewrites, so the merged rows are first written
+to a new folder under ``staged/`` and noted in ``pending/``.  If the job stops
+while the clean partitions are being replaced, the next merge writes them again
+from there.  One job at a time may write to a store; when none runs, ``staged/``
+can be cleared unless a merge is pending.
 """
 
 from __future__ import annotations
@@ -202,10 +204,28 @@ class ZoneStore:
         out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
         out = rebalanced(out, "source_system", "month")
         writer = out.write.mode("overwrite").partitionBy("source_system", "month")
-        if not replace_all:
+        if replace_all:
+            if self._pending():
+                self._set_pending("")
+        else:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path("clean"))
 
+    def _pending(self) -> str:
+        noted = self.read_existing(self.path("pending"), "name string")
+        row = noted.first() if noted is not None else None
+        return row["name"] if row else ""
+
+    def _set_pending(self, name: str) -> None:
+        (self.spark.range(1).select(F.lit(name).alias("name")).coalesce(1)
+         .write.mode("overwrite").parquet(self.path("pending")))
+
+    def finish_merge(self) -> None:
+        """Write the clean partitions of a merge that has its result but was stopped since."""
+        if name := self._pending():
+            self.write_clean(self.read_or_empty(self.path("staged", name), S.CLEAN_DDL))
+            self._set_pending("")
+
     def seed(self) -> DataFrame | None:
         """Keys of the clean table as it was before an incremental load started."""
         return self.read_existing(self.path("seed"), CLEAN_LAYOUT_DDL)
@@ -226,14 +246,14 @@ class ZoneStore:
                     protect_seed: bool = False) -> None:
         """Upsert unique spend rows into the clean zone, touching only their partitions.
 
-        Updates with a null in their key are quarantined instead.  The merged
-        partitions are materialised with ``checkpoint()`` and the
-        clean key is validated on that materialised result (unique and
-        non-null); a violation aborts before anything is written.
+        Updates with a null in their key are quarantined instead.  The clean
+        key is validated on the staged result (unique and non-null); a violation
+        aborts before any clean partition is replaced.
         """
         from spendlake.operators.spend import key_check
 
         ensure_checkpoint_dir(self.spark)
+        self.finish_merge()
         # The updates are read twice (partition list and merge): materialise once.
         updates = updates.checkpoint(eager=True)
         keyed = F.lit(True)
@@ -252,10 +272,13 @@ class ZoneStore:
             if seed is None:
                 seed = self.spark.createDataFrame([], S.ddl(CLEAN_LAYOUT_DDL))
             protected = seed.join(parts, ["source_system", "month"], "left_semi")
-        merged = merge.upsert(touched, updates, batch_ts, protected).checkpoint(eager=True)
-        if key_check(merged).limit(1).count() > 0:
+        name = f"merged-{uuid.uuid4().hex}"
+        merge.upsert(touched, updates, batch_ts, protected).select(*S.CLEAN_COLUMNS).write.parquet(
+            self.path("staged", name))
+        if key_check(self.read_or_empty(self.path("staged", name), S.CLEAN_DDL)).limit(1).count() > 0:
             raise ValueError("clean key violated by the merge; nothing written")
-        self.write_clean(merged)
+        self._set_pending(name)
+        self.finish_merge()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from spendlake.functions import schemas as S
 from spendlake.operators import gcp
 from spendlake.plans import gcp_jobs
@@ -74,3 +76,25 @@ def test_an_unfinished_seed_is_written_again(spark, scratch):
     assert not zones.seeded()
     zones.write_seed(spark.createDataFrame([], S.CLEAN_DDL))
     assert zones.seeded()
+
+
+def test_a_merge_stopped_while_replacing_partitions_loses_nothing(spark, scratch, monkeypatch):
+    def spend(*amounts: int):
+        day = dt.date(2024, 3, 1)
+        return spark.createDataFrame([(day, day, f"s{n}", Decimal(n), "aws", None, "r") for n in amounts], S.SPEND_DDL)
+
+    zones = ZoneStore(spark, scratch)
+    zones.merge_clean(spend(*range(5)), "2024-03-06T00:00:00Z")
+    write = zones.write_clean
+
+    def half(rows, replace_all=False):
+        write(rows.limit(1), replace_all)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(zones, "write_clean", half)
+    with pytest.raises(RuntimeError, match="stopped"):
+        zones.merge_clean(spend(5), "2024-03-07T00:00:00Z")
+    restarted = ZoneStore(spark, scratch)
+    assert restarted.clean().count() == 1
+    restarted.merge_clean(spend(5), "2024-03-07T00:00:00Z")
+    assert {r["resource_group"]: r["amount"] for r in restarted.clean().collect()} == {f"s{i}": i for i in range(6)}
