@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from spendlake.sources.zones import ensure_checkpoint_dir
 
 GROUP = ("lang", "source")
-#: How far above its group's median each share may lie besides SPREAD times the
-#: distance between the lower quartile and the median.
-TOLERANCE = {"symbol_share": 0.1, "dup_line_share": 0.35, "repeat_share": 0.35}
+#: The quantile of each share up to which a group's texts are taken as usual.  Few
+#: clean texts repeat anything, so only the upper end tells how much is usual; symbols
+#: are rare in prose but fill whole texts of junk, which must not raise the limit.
+USUAL = {"symbol_share": 0.75, "dup_line_share": 0.95, "repeat_share": 0.95}
+#: A share may lie above its group's median by SPREAD times the distance from there to
+#: the usual quantile, and by a floor for groups where both are the same.
 SPREAD = 4
+FLOOR = {"symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.1}
 MIN_WORDS = 50
 MAX_REPEAT = 0.5
 
@@ -70,26 +74,27 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def _shares() -> dict[str, Column]:
     def share(part: str, whole: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
+        return F.coalesce(F.try_divide(F.expr(part).cast("double"), F.col(whole)), F.lit(0.0))
 
     return {"symbol_share": share("n_symbols", "word_chars"),
-            "dup_line_share": share("n_dup_lines", "n_lines"),
+            # one repeated line says nothing, though it is a large share of a short text
+            "dup_line_share": share("greatest(n_dup_lines - 1, 0)", "n_lines"),
             "repeat_share": share("n_repeat_words", "n_words")}
 
 
 def share_sketches(counts: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
     """One row per group with a KLL quantile sketch of each share."""
     return counts.select(*group, *[c.alias(n) for n, c in _shares().items()]).groupBy(*group).agg(
-        *[F.kll_sketch_agg_double(n).alias(n) for n in TOLERANCE])
+        *[F.kll_sketch_agg_double(n).alias(n) for n in USUAL])
 
 
 def limits(sketches: DataFrame, group: tuple[str, ...] = GROUP) -> DataFrame:
     """The largest share that passes, for each group of `share_sketches`."""
     def limit(name: str) -> Column:
-        median, lower = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.25))
-        return median + SPREAD * (median - lower) + TOLERANCE[name]
+        median, usual = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, USUAL[name]))
+        return median + SPREAD * (usual - median) + FLOOR[name]
 
-    return sketches.select(*group, *[limit(n).alias(f"max_{n}") for n in TOLERANCE])
+    return sketches.select(*group, *[limit(n).alias(f"max_{n}") for n in USUAL])
 
 
 def judged(docs: DataFrame, text: str = "text", group: tuple[str, ...] = GROUP) -> DataFrame:
@@ -104,7 +109,7 @@ def judged(docs: DataFrame, text: str = "text", group: tuple[str, ...] = GROUP)
         "base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEAT * F.col("n_words")))
     counts = counts.checkpoint()  # numbers only; both the limits and the verdicts need them
     found = limits(share_sketches(counts.where("not base_failed"), group), group)
-    found = found.select(*[F.col(c).alias(f"limit_{c}") for c in group], *[f"max_{n}" for n in TOLERANCE])
+    found = found.select(*[F.col(c).alias(f"limit_{c}") for c in group], *[f"max_{n}" for n in USUAL])
     same = [counts[c].eqNullSafe(found[f"limit_{c}"]) for c in group]
     passes = F.lit(True)
     for name, value in _shares().items():

@@ -183,6 +183,21 @@ def test_quality_limits_follow_the_group(spark):
     assert {r["doc_id"] for r in found.where("not kept").collect()} == {9}
 
 
+def test_quality_limits_differ_between_groups_of_clean_text(spark):
+    """Songs repeat a few words, reports none; neither has symbols, so few are too many."""
+    def text(i: int, again: int, mark: str = "") -> str:
+        return " ".join([f"w{i}x{k}{mark if k < 30 else ''}" for k in range(100)] + [f"w{i}x{k}" for k in range(40, 40 + again)])
+
+    rows = [(i, text(i, i % 10), "en", "songs") for i in range(40)]
+    rows += [(100 + i, text(i, 0), "en", "reports") for i in range(40)]
+    rows += [(200, text(200, 20), "en", "songs"), (201, text(201, 20), "en", "reports"),
+             (202, text(202, 0, "#"), "en", "reports")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r["source"]: r for r in quality.limits(quality.share_sketches(quality.text_counts(frame))).collect()}
+    assert found["songs"]["max_repeat_share"] > found["reports"]["max_repeat_share"] + 0.1
+    assert {r["doc_id"] for r in quality.judged(frame).where("not kept").collect()} == {201, 202}
+
+
 def test_personal_data(spark):
     cases = [
         ("mail a.b@x.org, c@y.de_z@q.com", {"email": [(5, 14), (16, 22), (22, 30)]}),
