@@ -5,6 +5,9 @@ leading tokens, to a leaf.  In a leaf, tokens that many documents have at the
 same place are constant, all others are variable fields, and what is left is
 the line's template.  Each level only counts documents per hashed key, so no
 leaf is ever gathered in one place.
+
+Short lines recur by chance, so many documents must have them.  Long ones are
+copied passages as soon as two documents have them; one document keeps those.
 """
 
 from __future__ import annotations
@@ -26,15 +29,18 @@ from spendlake.llm.blocks import Blocks, by_bucket
 
 _DIGIT = re.compile("[0-9]")
 _FIELD = "<*>"
+_MOST_WORDS = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
 class Settings:
     min_docs: int = 8         # documents in which a template recurs
+    long: int = 20            # tokens from which on two documents are enough
     min_tokens: int = 3       # shorter lines are never templates
     leading: int = 2          # leading tokens on the way to a leaf
     constant: float = 0.6     # least share of a template's tokens that is constant
-    most: float = 0.5         # documents with a larger share of recurring words are left alone
+    others: int = 8           # documents named for each template, to find copies among them
+    most: float = 0.5         # documents that share more of their lines and words with another are copies
 
 
 def _key(*parts: object) -> int:
@@ -54,12 +60,13 @@ def _leaf(tokens: list[str], s: Settings) -> int:
 def _template(tokens: list[str], constant: set[int], s: Settings) -> int | None:
     """Key of the line's template: its constants if they suffice, else all its tokens.
 
-    None if the line has too few constants of its own, or its leaf too few
-    documents for any template to recur.
+    None if the line has too few constants of its own.
     """
     enough = s.constant * len(tokens)
-    if sum(t != _FIELD for t in tokens) < enough or (leaf := _leaf(tokens, s)) not in constant:
+    if len(tokens) - tokens.count(_FIELD) < enough:
         return None
+    if (leaf := _leaf(tokens, s)) not in constant:
+        return xxhash.xxh64_intdigest("\0".join(tokens))
     kept = [t if t != _FIELD and _key(leaf, i, t) in constant else _FIELD for i, t in enumerate(tokens)]
     if sum(t != _FIELD for t in kept) < enough:
         kept = tokens
@@ -70,9 +77,11 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
                             settings: Settings = Settings()) -> DataFrame:
     """`docs` without the lines whose template at least `min_docs` rows have.
 
-    Adds n_lines and n_dropped.  A document most of whose words lie in such lines
-    is a copy of others rather than a carrier of boilerplate, so it stays as it
-    is for the removal of near-duplicates.  Null texts stay null.  Columns named
+    Of long lines that fewer rows have, the one whose text has the smallest hash
+    keeps its own.  Adds n_lines and n_dropped.  A document is a copy if it
+    lies in another as a whole, or most lines and words of it and most words of
+    the other are common to both; it stays as it is for the removal of
+    near-duplicates.  Null texts stay null.  Columns named
     n_lines and n_dropped are replaced; all others are kept.
     """
     docs = docs.withColumn("n_lines", F.lit(0).cast("long")).withColumn("n_dropped", F.lit(0).cast("long"))
@@ -103,18 +112,66 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
             yield leaf
             yield from (_key(leaf, i, t) for i, t in enumerate(tokens) if t != _FIELD)
 
-    def templates(tokens: list[str], known: set[int]) -> Iterator[int]:
-        if (template := _template(tokens, known, s)) is not None:
-            yield template
+    def templates(table: pa.Table, replies: list[pa.Table]) -> list:
+        """Sends the templates of a block with the number of their documents and the smallest hashes of these."""
+        known, found, counts, longs = _known(replies), {}, Counter(), set()
+        for value in table[text].to_pylist():
+            whole, doc = _document(value)
+            own = {whole}  # a whole text counts as well, which tells exact copies
+            for line in set((value or "").split("\n")):
+                if len(tokens := _tokens(line)) >= s.min_tokens and (key := _template(tokens, known, s)) is not None:
+                    own.add(key)
+                    if len(tokens) >= s.long:
+                        longs.add(key)
+            counts.update(own)
+            for key in own:
+                found.setdefault(key, set()).add(doc)
+        rows = [(key, doc, 0 if i else counts[key], key in longs)
+                for key, docs in found.items() for i, doc in enumerate(sorted(docs)[:s.others + 1])]
+        key, doc, n, long = zip(*rows) if rows else ((), (), (), ())
+        sent = pa.table({"key": pa.array(key, pa.uint64()), "doc": pa.array(doc, pa.uint64()),
+                         "n": pa.array(n, pa.int64()), "long": pa.array(long, pa.bool_())})
+        return [(b, sent.take(pa.array(i))) for b, i in by_bucket(np.array(key, np.uint64), buckets)]
+
+    def shared(tables: list[pa.Table]) -> list[pa.Table]:
+        """For templates of several documents: some of these, smallest hash first, and who drops the line."""
+        every = pa.concat_tables(tables)
+        keys, at = np.unique(every["key"].to_numpy(), return_inverse=True)
+        n, doc = np.bincount(at, every["n"].to_numpy()), every["doc"].to_numpy()
+        at, doc, long = (x[n[at] > 1] for x in (at, doc, every["long"].to_numpy()))
+        order = np.lexsort((doc, at))
+        at, doc, long = at[order], doc[order], long[order]
+        new = np.append(True, (at[1:] != at[:-1]) | (doc[1:] != doc[:-1]))[:len(at)]
+        at, doc, long = at[new], doc[new], long[new]
+        few = np.arange(len(at)) - np.searchsorted(at, at) <= s.others
+        told = pa.table({"key": keys[at], "doc": doc, "all": n[at] >= s.min_docs, "others": long}).filter(pa.array(few))
+        return [told.filter(pc.is_in(told["key"], t["key"])) for t in tables]
 
     def remaining(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
-        known, out = _known(replies), {text: [], "n_lines": [], "n_dropped": []}
+        known = _known([t for t in replies if "doc" not in t.column_names])
+        out = {text: [], "n_lines": [], "n_dropped": []}
+        common: dict[int, tuple[list[int], bool, bool]] = {}
+        for reply in (t for t in replies if "doc" in t.column_names):
+            for key, doc, by_all, by_others in zip(*(c.to_pylist() for c in reply.columns)):
+                common.setdefault(key, ([], by_all, by_others))[0].append(doc)
         for value in table[text].to_pylist():
-            lines = (value or "").split("\n")
+            lines, (whole, doc) = (value or "").split("\n"), _document(value)
             tokens = [_tokens(line) for line in lines]
-            drop = [len(t) >= s.min_tokens and _template(t, known, s) in known for t in tokens]
-            lost = sum(len(t) for t, d in zip(tokens, drop) if d)
-            if lost > s.most * sum(map(len, tokens)):
+            drop, n_with, words_with = [], Counter(), Counter()
+            for t in tokens:
+                found = common.get(_template(t, known, s)) if len(t) >= s.min_tokens else None
+                if found:
+                    docs_with, by_all, by_others = found
+                    for other in docs_with:
+                        if other != doc:
+                            n_with[other] += 1
+                            words_with[other] += len(t)
+                drop.append(bool(found) and (by_all or (by_others and docs_with[0] != doc)))
+            n_lines, n_words = sum(map(bool, tokens)), sum(map(len, tokens))
+            if whole in common or any(
+                    n > s.most * n_lines and (words_with[other] == n_words or words_with[other]
+                                              > s.most * max(n_words, other & _MOST_WORDS))
+                    for other, n in n_with.items()):
                 drop = [False] * len(lines)
             out[text].append("\n".join(x for x, d in zip(lines, drop) if not d) if any(drop) else value)
             out["n_lines"].append(len(lines) if value else 0)
@@ -126,10 +183,16 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
 
     leaves = blocks.ask(counted(lambda tokens, _: iter((_leaf(tokens, s),))), frequent)
     constants = blocks.ask(counted(places), frequent, leaves)
-    recurring = blocks.ask(counted(templates), frequent, constants)
+    recurring = blocks.ask(templates, shared, constants)
     return blocks.apply(constants.unionByName(recurring), remaining, docs.schema)
 
 
+def _document(text: str | None) -> tuple[int, int]:
+    """Hash of a text, and the same with the number of words in its last bits."""
+    whole = xxhash.xxh64_intdigest(text or "")
+    return whole, whole & ~_MOST_WORDS | min(len((text or "").split()), _MOST_WORDS)
+
+
 def _known(replies: list[pa.Table]) -> set[int]:
     return {k for reply in replies for k in reply["key"].to_pylist()}
 

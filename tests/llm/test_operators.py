@@ -231,6 +231,28 @@ def test_recurring_lines_go_with_their_details(spark, no_docs):
     assert line_templates.without_recurring_lines(no_docs).count() == 0
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    def line(name: str, n: int) -> str:
+        return " ".join(f"{name}{'abcdefghijklmnopqrstuvwxyz'[i % 26]}{'xyz'[i // 26]}" for i in range(n))
+
+    passage, short = line("p", 51), line("s", 6)
+    rows = [(i, f"{line(f'{c}q', 60)}\n{passage}\n{short}\n{line(f'{c}r', 60)}") for i, c in enumerate("abc")]
+    found = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(passage in r["text"] for r in found) == 1
+    assert all(short in r["text"] for r in found)
+    assert sorted(r["n_dropped"] for r in found) == [0, 1, 1]
+
+
+def test_only_copies_keep_recurring_lines(spark):
+    notice = "please read all of the terms before you use this"
+    rows = [(i, f"own{c} text{c}\n{notice}") for i, c in enumerate("abcdefghij")]
+    copy = "\n".join(f"{a} line {a}{b} of the copied text" for a in "klmn" for b in "op")
+    rows += [(20, f"{copy}\n{notice}"), (21, f"{copy}\n{notice}\nlast"), (22, f"{copy}\n{notice}")]
+    found = {r["doc_id"]: r["text"] for r in line_templates.without_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t if i >= 20 else t.split("\n")[0] for i, t in rows}
+
+
 def test_main_text(spark):
     menu = "<div>home news sport weather travel money shop contact us now</div>"
     pages = [(0, "http://a.example/1", "<nav>x</nav><article><h1>T &amp; U</h1><p>one<br>two</article><footer>f</footer>"),
