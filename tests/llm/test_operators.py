@@ -264,6 +264,15 @@ def test_main_text(spark):
     assert found == {0: "T & U\n\none two", 1: "", 2: ""} | {i: f"story{i} a{i} b{i}" for i in range(3, 8)}
 
 
+def test_wrappers_of_the_article_stay():
+    def blocks(html: str) -> tuple[list[str], bool]:
+        return html_text.page_blocks(html)
+
+    story = "<article><p>story</p></article>"
+    assert blocks(f'<div class="layout has-sidebar">{story}<div class="sidebar">no</div></div>') == (["story"], True)
+    assert blocks(f'{story}<div class="comments"><article>no</article></div>') == (["story"], True)
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(1)
 
