@@ -273,6 +273,18 @@ def test_wrappers_of_the_article_stay():
     assert blocks(f'{story}<div class="comments"><article>no</article></div>') == (["story"], True)
 
 
+def test_role_main_marks_the_article():
+    page = "<div>menu</div><div role=main><div>a</div><p>b</p></div><div>end</div>"
+    assert html_text.page_blocks(page) == (["a", "b"], True)
+
+
+def test_article_tags_in_comments_do_not_mark_a_page(spark):
+    menu = "<div>home news sport weather travel money shop contact us now</div>"
+    pages = [(i, "http://c.example/", f"<!-- <article> -->{menu}<p>story{i} a{i}</p>") for i in range(5)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"story{i} a{i}" for i in range(5)}
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     rng = random.Random(1)
 
