@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from spendlake.functions.schemas import AMOUNT_TYPE, DEFAULT_REGION, SUM_TYPE
 
@@ -130,35 +131,27 @@ def is_json(text: Column | str, known_object: Column) -> Column:
     text is not JSON.
     """
     t = col_or_name(text)
+    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     return (F.when(known_object, F.lit(True))
             .when(t.isNull(), F.lit(False))
-            .otherwise(F.try_parse_json(t).isNotNull() & _one_value(t)))
+            .otherwise(F.try_parse_json(t).isNotNull() & one.eqNullSafe(True)))
 
 
-def _one_value(text: Column) -> Column:
-    """False when something follows the first JSON value of a text."""
-    return (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1).eqNullSafe(True)
+def with_json_object(df, text: str, ddl: str, options: dict, name: str = "doc"):
+    """Add column ``name``: the one JSON object that ``text`` is, or null if it isn't.
 
-
-def is_json_object(text: Column | str, doc: Column, corrupt: Column) -> Column:
-    """True when the text is exactly one JSON object.
-
-    ``doc`` is its parse and ``corrupt`` that parse's corrupt record.  An object
-    with a field of another type than expected is marked corrupt too, so the text
-    is then parsed without a schema.
-    """
-    t = col_or_name(text)
-    sound = (doc.isNotNull() & corrupt.isNull()) | F.try_parse_json(t).isNotNull()
-    return F.ltrim(t).startswith("{") & _one_value(t) & sound
-
-
-def with_parsed_json(df, text: str, ddl: str, options: dict, name: str = "doc"):
-    """Add column ``name``: ``text`` parsed with ``from_json`` exactly once per row.
+    ``from_json`` ignores what follows the first value of a text.  It is therefore
+    given an array of the text and a null, which has two elements only if the text
+    is exactly one value.  A field of another type than expected is null.
 
     The parse is produced by a one-element ``explode`` (a Generate node).
     Filters on the parsed value cannot be pushed beneath a Generate, whereas
     through a plain projection the optimizer would inline ``from_json`` into
     every predicate and field that references it, parsing each payload
-    several times.  A null parse still yields its row.
+    several times.
     """
-    return df.select("*", F.explode(F.array(F.from_json(F.col(text), ddl, options))).alias(name))
+    closed = F.concat(F.lit("["), F.col(text), F.lit(",null]"))
+    values = F.from_json(closed, ArrayType(StructType.fromDDL(ddl)), options)
+    one = F.ltrim(F.col(text)).startswith("{") & (F.size("_values") == 2)
+    return (df.select("*", F.explode(F.array(values)).alias("_values"))
+            .withColumn(name, F.when(one, F.get("_values", F.lit(0)))).drop("_values"))

@@ -9,16 +9,13 @@ it.
 
 from pyspark.sql.types import StructType
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # One AWS Cost Explorer response (GetCostAndUsage, grouped by SERVICE, REGION).
 AWS_RESPONSE_DDL = (
     "ResultsByTime array<struct<"
     "TimePeriod: struct<Start: string, End: string>, "
     "Groups: array<struct<Keys: array<string>, "
     "Metrics: map<string, struct<Amount: string, Unit: string>>>>, "
-    "Estimated: string>>, "
-    f"{CORRUPT_COLUMN} string"
+    "Estimated: string>>"
 )
 
 # One line of a GCP billing export (NDJSON), reduced to the fields the loads use.
@@ -28,8 +25,7 @@ GCP_LINE_DDL = (
     "usage_start_time string, usage_end_time string, "
     "project struct<id: string>, "
     "location struct<region: string>, "
-    "export_time string, cost decimal(28,10), currency string, "
-    f"{CORRUPT_COLUMN} string"
+    "export_time string, cost decimal(28,10), currency string"
 )
 
 # The same line with what it was reduced by: credits stand beside the cost, not in it.
@@ -37,8 +33,7 @@ GCP_CREDIT_LINE_DDL = (
     "cost_type string, credits array<struct<amount: decimal(28,10)>>, " + GCP_LINE_DDL
 )
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-                "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 AWS_RESPONSES_DDL = (
     "response_id bigint, account string, run_date date, fetched_at timestamp, "

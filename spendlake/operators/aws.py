@@ -43,13 +43,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``body_problem`` is ``null_body`` for a null body, ``invalid_json`` when
     the text is not one JSON object (truncated, an array, a scalar), else null.
     """
-    parsed = E.with_parsed_json(responses, "body", S.AWS_RESPONSE_DDL, S.JSON_OPTIONS)
+    parsed = E.with_json_object(responses, "body", S.AWS_RESPONSE_DDL, S.JSON_OPTIONS)
     problem = (
         F.when(F.col("body").isNull(), F.lit(NULL_BODY))
-        .when(
-            ~E.is_json_object("body", F.col("doc"), F.col(f"doc.{S.CORRUPT_COLUMN}")),
-            F.lit(INVALID_JSON),
-        )
+        .when(F.col("doc").isNull(), F.lit(INVALID_JSON))
     )
     return parsed.withColumn("body_problem", problem)
 

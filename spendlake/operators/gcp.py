@@ -66,13 +66,10 @@ def classify_lines(lines: DataFrame, ddl: str = S.GCP_LINE_DDL) -> DataFrame:
     """
     state = (
         F.when(F.col("line").isNull() | E.is_blank("line"), F.lit(BLANK))
-        .when(
-            ~E.is_json_object("line", F.col("doc"), F.col(f"doc.{S.CORRUPT_COLUMN}")),
-            F.lit(INVALID_JSON),
-        )
+        .when(F.col("doc").isNull(), F.lit(INVALID_JSON))
         .otherwise(F.lit("valid"))
     )
-    parsed = E.with_parsed_json(lines, "line", ddl, S.JSON_OPTIONS)
+    parsed = E.with_json_object(lines, "line", ddl, S.JSON_OPTIONS)
     return parsed.withColumn("line_state", state)
 
 

@@ -33,7 +33,8 @@ def lines(spark, texts: list[str]):
 def test_only_one_json_object_is_a_valid_line(spark):
     good = [line(), line(location="text"), " " + line() + " "]
     bad = [line() + " x", line() + line(), f"{line()},{line()}", line().replace('"', "'"),
-           line(cost="NaN"), f"[{line()}]", line()[:-5], "5"]
+           line(cost="NaN"), f"[{line()}]", line()[:-5], "5",
+           "null", line() + "] x}", line() + "],[" + line()]
     states = {r["line_no"]: r["line_state"] for r in gcp.classify_lines(lines(spark, good + bad)).collect()}
     assert [states[i] for i in range(len(good))] == ["valid"] * len(good)
     assert [states[i + len(good)] for i in range(len(bad))] == [gcp.INVALID_JSON] * len(bad)
