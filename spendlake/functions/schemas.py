@@ -41,6 +41,13 @@ AWS_RESPONSES_DDL = (
 )
 GCP_EXPORT_LINES_DDL = "file_path string, line_no bigint, landed_at timestamp, line string"
 
+# Export lines after parsing, times as written.
+USAGE_DDL = (
+    "file_path string, line_no bigint, landed_at timestamp, usage_start timestamp_ntz, "
+    "usage_end timestamp_ntz, service string, project string, region string, sku string, "
+    "cost decimal(28,10), currency string, export_time string"
+)
+
 RAW_DDL = (
     "id bigint, created_at timestamp, updated_at timestamp, raw_data string, "
     "source_system string, origin string, line_no bigint, valid_json boolean"

@@ -163,8 +163,7 @@ def account_daily_load(spark: SparkSession, data_dir: str, account: str = D.ACCO
     current = landed.spend_current(spark, data_dir)
     if zones is None:
         return load_responses(responses, batch_ts, clean=current)
-    if zones.clean().limit(1).count() == 0:
-        zones.write_clean(current, replace_all=True)
+    zones.start_clean(current)
     load_responses(responses, batch_ts, zones=zones)
     return zones.clean()
 

@@ -21,10 +21,13 @@ from spendlake.sources.zones import (
     ZoneStore,
     batch_key,
     ensure_checkpoint_dir,
+    in_partitions,
     persisted,
     rebalanced,
 )
 
+NO_USAGE_START = "no_usage_start"
+
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line parsed once and classified (landing copies still present)."""
@@ -169,11 +172,13 @@ def clean_rows(usage: DataFrame, lossless: bool) -> DataFrame:
 
 def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bool,
               zones: ZoneStore | None = None, clean: DataFrame | None = None,
-              batch: str | None = None) -> DataFrame:
+              batch: str | None = None, visible: F.Column | None = None) -> DataFrame:
     """Recompute the touched days and upsert them; returns updates or merged clean.
 
-    With a zone store the new lines are classified once and cached while
-    raw, quarantine, conform and clean are written from them.
+    With a zone store the new lines are classified once and cached while raw,
+    quarantine, conform and clean are written from them.  Other lines are only
+    parsed if the store has not kept them from an earlier load; ``visible`` leaves out
+    kept lines that do not belong to ``all_lines``.
     """
     if zones is None:
         updates = clean_rows(day_usage(all_lines, new_lines), lossless)
@@ -181,29 +186,71 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
             return merge.upsert_touched(clean, updates, batch_ts)
         return updates
     b = batch or batch_key(batch_ts)
-    ensure_checkpoint_dir(new_lines.sparkSession)
     with persisted(gcp.classify_lines(new_lines)) as classified:
         zones.append_raw(raw_rows(new_lines, classified))
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        with persisted(day_usage(all_lines, new_lines, classified)) as usage:
-            zones.write_quarantine(
-                gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
-                .select("file_path", "line_no", "service", "project", "region",
-                        F.explode("problems").alias("reason")), "gcp_widths", b)
-            zones.write_quarantine(
-                gcp.unique_lines(usage).where("usage_start is null")
-                .select("file_path", "line_no", F.lit("no_usage_start").alias("reason")),
-                "gcp_undated", b)
-            # Conform rows are computed once and materialised; at the lossless
-            # grain they are the clean updates, at the reference grain the
-            # updates are picked from them.
-            conform = lossless_clean(usage) if lossless else reference_conform(usage)
-            conform = conform.checkpoint(eager=True)
-            fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
-            zones.write_conform(as_conform(conform.where(fits), batch_ts), b)
-            zones.write_quarantine(as_conform(conform.where(~fits), batch_ts), "gcp_spend", b)
-            updates = conform if lossless else reference_clean(conform)
-            zones.merge_clean(updates, batch_ts)
+        usage = gcp.project_usage(classified).drop("usage_end_text")
+        set_lines_aside(usage, zones, b)
+        if all_lines is not new_lines:
+            keep_lines(classified, zones, parsed=True)
+            keep_lines(all_lines, zones)
+            usage = kept_lines(zones, touched_days(usage))
+            usage = usage if visible is None else usage.where(visible)
+        return write_days(usage, batch_ts, lossless, zones, b)
+
+
+def set_lines_aside(usage: DataFrame, zones: ZoneStore, batch: str) -> None:
+    """Quarantine valid lines that no load can use: too wide, without a service or undated."""
+    zones.write_quarantine(
+        gcp.with_problems(gcp.unique_lines(usage)).where(F.size("problems") > 0)
+        .select("file_path", "line_no", "service", "project", "region",
+                F.explode("problems").alias("reason")), "gcp_widths", batch)
+    zones.write_quarantine(undated_lines(usage), "gcp_undated", batch)
+
+
+def undated_lines(usage: DataFrame) -> DataFrame:
+    return gcp.unique_lines(usage.where("usage_start is null")).select(
+        "file_path", "line_no", F.lit(NO_USAGE_START).alias("reason"))
+
+
+def keep_lines(lines: DataFrame, zones: ZoneStore, parsed: bool = False) -> None:
+    """Keep the usage fields of landed lines by usage day, so later loads need not parse them.
+
+    Only export days are parsed of which the store has not seen the same lines
+    before.  That shows in their number and last landing, for which two narrow
+    columns are read.  A day that has grown is kept anew; readers drop the copies.
+    """
+    day = F.coalesce(E.export_date_of("file_path").cast("string"), F.lit(""))
+    days = lines.groupBy(day.alias("day")).agg(F.concat_ws(
+        " ", F.first(day), F.count(F.lit(1)), F.unix_micros(F.max("landed_at"))).alias("note")).collect()
+    known = set(zones.gcp_lines.current().notes)
+    new = [row for row in days if row["note"] not in known]
+    if new:
+        lines = lines.where(day.isin([row["day"] for row in new]))
+        usage = gcp.project_usage(lines if parsed else gcp.classify_lines(lines))
+        files = zones.gcp_lines.write(rebalanced(
+            usage.withColumn("usage_day", F.to_date("usage_start")), "usage_day"))
+        zones.gcp_lines.publish(files, "all", [row["note"] for row in new])
+
+
+def kept_lines(zones: ZoneStore, days: DataFrame) -> DataFrame:
+    """Usage fields of all kept lines of some usage days; files of other days are not read."""
+    days = days.select(F.col("day").alias("usage_day"))
+    return zones.gcp_lines.read().where(in_partitions(days, "usage_day")).drop("usage_day")
+
+
+def write_days(usage: DataFrame, batch_ts, lossless: bool, zones: ZoneStore, batch: str) -> DataFrame:
+    """Write the spend of whole usage days to conform and clean; returns the clean updates."""
+    ensure_checkpoint_dir(usage.sparkSession)
+    # At the lossless grain conform rows are the clean updates, at the reference
+    # grain the updates are picked from them.
+    conform = lossless_clean(usage) if lossless else reference_conform(usage)
+    conform = conform.checkpoint(eager=True)
+    fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
+    zones.write_conform(as_conform(conform.where(fits), batch_ts), batch)
+    zones.write_quarantine(as_conform(conform.where(~fits), batch_ts), "gcp_spend", batch)
+    updates = conform if lossless else reference_clean(conform)
+    zones.merge_clean(updates, batch_ts)
     return updates
 
 
@@ -214,25 +261,33 @@ def daily_export_load(spark: SparkSession, data_dir: str, run_date: str = D.RUN_
     Only lines of files named on or before that day are visible to the run.
     """
     lines = landed.gcp_export_lines(spark, data_dir)
-    day = F.date_sub(E.lit_date(run_date), 1)
-    visible = lines.where(E.export_date_of("file_path") <= day)
+    visible = E.export_date_of("file_path") <= F.date_sub(E.lit_date(run_date), 1)
     new = gcp.select_export_files(lines, run_date)
     current = landed.spend_current(spark, data_dir)
     if zones is None:
-        return load_days(visible, new, batch_ts, lossless=False, clean=current)
-    if zones.clean().limit(1).count() == 0:
-        zones.write_clean(current, replace_all=True)
-    load_days(visible, new, batch_ts, lossless=False, zones=zones)
+        return load_days(lines.where(visible), new, batch_ts, lossless=False, clean=current)
+    zones.start_clean(current)
+    load_days(lines.where(visible), new, batch_ts, lossless=False, zones=zones, visible=visible)
     return zones.clean()
 
 
 def late_day_recompute(spark: SparkSession, data_dir: str, cutoff: str = D.LATE_CUTOFF,
-                       batch_ts: str = D.BATCH_TS) -> DataFrame:
-    """Upsert whole usage days touched by lines landed after ``cutoff`` (lossless)."""
+                       batch_ts: str = D.BATCH_TS, zones: ZoneStore | None = None) -> DataFrame:
+    """Upsert whole usage days touched by lines landed after ``cutoff`` (lossless).
+
+    With a zone store, late lines are found among its kept lines as well, so each
+    landed line is parsed once, by whichever load sees it first.
+    """
     lines = landed.gcp_export_lines(spark, data_dir)
-    new = lines.where(F.col("landed_at") > E.lit_timestamp(cutoff))
+    late = F.col("landed_at") > E.lit_timestamp(cutoff)
     current = landed.spend_current(spark, data_dir)
-    return load_days(lines, new, batch_ts, lossless=True, clean=current)
+    if zones is None:
+        return load_days(lines, lines.where(late), batch_ts, lossless=True, clean=current)
+    zones.start_clean(current)
+    keep_lines(lines, zones)
+    days = touched_days(zones.gcp_lines.read().where(late))
+    write_days(kept_lines(zones, days), batch_ts, True, zones, f"late_{batch_key(batch_ts)}")
+    return zones.clean()
 
 
 def month_to_date_costs(spark: SparkSession, data_dir: str,
@@ -274,7 +329,11 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
                     .withColumn("step", E.export_date_of("file_path")), "step")
          .write.mode("overwrite").partitionBy("step")
          .parquet(zones.path("quarantine", "gcp_lines_by_step")))
-        conform = _per_load_conform(gcp.project_usage(classified)).checkpoint(eager=True)
+        usage = gcp.project_usage(classified)
+        (undated_lines(usage).withColumn("step", E.export_date_of("file_path"))
+         .write.mode("overwrite").partitionBy("step")
+         .parquet(zones.path("quarantine", "gcp_undated_by_step")))
+        conform = _per_load_conform(usage).checkpoint(eager=True)
     fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
     _write_by_step(conform.where(fits), zones.path("conform_by_step"))
     _write_by_step(conform.where(~fits), zones.path("quarantine", "gcp_spend_by_step"))

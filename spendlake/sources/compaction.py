@@ -19,9 +19,9 @@ def _sums() -> list[F.Column]:
             F.sum(E.key_hash(*S.CLEAN_COLUMNS).cast("decimal(20,0)")).alias("check")]
 
 
-def partition_files(zones: ZoneStore) -> DataFrame:
+def partition_files(zones: ZoneStore, rows: DataFrame | None = None) -> DataFrame:
     """Per clean partition its data files, their bytes and what its rows add up to."""
-    rows = zones.clean_by_month().select(
+    rows = (zones.clean_by_month() if rows is None else rows).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
     per_file = rows.groupBy(*PARTITION, "_file").agg(F.first("_size").alias("size"), *_sums())
     return per_file.groupBy(*PARTITION).agg(
@@ -33,11 +33,10 @@ def partition_files(zones: ZoneStore) -> DataFrame:
 def compact_clean(zones: ZoneStore, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Rewrite split clean partitions into one file per ``file_bytes``; returns a report.
 
-    The new files' rows are checked against the stored ones before anything is
-    replaced.  Partitions with no more files than they need are left alone.
+    The new files' rows are checked against the stored ones before they become part
+    of the table.  Partitions with no more files than they need are left alone.
     """
     ensure_checkpoint_dir(zones.spark)
-    zones.finish_merge()
     needed = F.greatest(F.lit(1), F.ceil(F.col("bytes") / file_bytes)).cast("int")
     before = partition_files(zones).withColumn("needed", needed).checkpoint()
     split = before.where("files > needed")
@@ -48,14 +47,12 @@ def compact_clean(zones: ZoneStore, file_bytes: int = FILE_BYTES) -> DataFrame:
     files = split.agg(F.sum("needed")).first()[0]
     if files:
         place = F.col("first") + F.pmod(F.xxhash64(*S.CLEAN_KEY), F.col("needed"))
-        rows = (zones.clean_by_month().join(numbered, PARTITION)
-                .repartitionById(files, place.cast("int"))
-                .select(*S.CLEAN_COLUMNS, "month").checkpoint())
-        changed = _differences(split, rows.groupBy(*PARTITION).agg(*_sums()))
-        if changed.limit(1).count():
-            raise ValueError("rows differ after compaction; nothing written")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION).parquet(zones.path("clean")))
+        rows = zones.clean_by_month().join(numbered, PARTITION).repartitionById(files, place.cast("int"))
+        new = zones.clean_table.write(rows)
+        written = partition_files(zones, zones.clean_by_month(zones.clean_table.files(new.write)))
+        if _differences(split, written).limit(1).count():
+            raise ValueError("rows differ after compaction; the table stays as it was")
+        zones.clean_table.publish(new)
     after = partition_files(zones).checkpoint()
     if _differences(before, after).limit(1).count():
         raise ValueError("stored rows differ from those before compaction")

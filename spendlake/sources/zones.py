@@ -7,15 +7,13 @@ Layout under one root folder (a shared file system or object store):
 * ``conform/``    partitioned by ``batch``; each batch overwrites only its own
                   folder, so a replayed batch replaces its earlier output.
 * ``quarantine/<name>/`` partitioned by ``batch``, like conform.
-* ``clean/``      partitioned by ``source_system`` and ``month``; a merge
-                  rewrites only the partitions its updates touch (dynamic
-                  partition overwrite).
-
-A merge reads the partitions it rewrites, so the merged rows are first written
-to a new folder under ``staged/`` and noted in ``pending/``.  If the job stops
-while the clean partitions are being replaced, the next merge writes them again
-from there.  One job at a time may write to a store; when none runs, ``staged/``
-can be cleared unless a merge is pending.
+* ``clean/``      a versioned table (see ``versions``) partitioned by
+                  ``source_system`` and ``month``; a merge writes only the
+                  partitions its updates touch.
+* ``gcp_lines/``  a versioned table of parsed export lines, partitioned by
+                  usage day, from which days are computed anew.
+
+One job at a time may write to a store.  ``staged/`` can be cleared when none runs.
 """
 
 from __future__ import annotations
@@ -35,9 +33,12 @@ from pyspark.sql import functions as F
 from spendlake.functions import expressions as E
 from spendlake.functions import schemas as S
 from spendlake.operators import merge
+from spendlake.sources.versions import Files, VersionedTable
 
 RAW_LAYOUT_DDL = S.RAW_DDL + ", load_date date"
 CLEAN_LAYOUT_DDL = S.CLEAN_DDL + ", month date"
+#: Starts the note that names the files an incremental load began with.
+SEED = "seed:"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -117,6 +118,8 @@ class ZoneStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clean_table = VersionedTable(spark, self.path("clean"), CLEAN_LAYOUT_DDL, ["source_system", "month"])
+        self.gcp_lines = VersionedTable(spark, self.path("gcp_lines"), S.USAGE_DDL + ", usage_day date", ["usage_day"])
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -142,28 +145,34 @@ class ZoneStore:
     def append_raw(self, rows: DataFrame) -> None:
         """Append raw rows not yet stored, keyed by (origin, line_no).
 
-        ``rows`` has the raw columns; ``load_date`` is the landing day.  Keys
-        already stored are found with a semi join of the narrow key columns
-        only, so the raw text is not shuffled for it; the (usually empty)
-        set of repeated keys is then removed with an anti join that adaptive
-        execution broadcasts when it is small.
+        ``rows`` has the raw columns; ``load_date`` is the landing day.  They are read
+        several times, so they should come from parsed rows that are kept.
         """
-        rows = rows.withColumn("load_date", F.to_date("created_at"))
-        stored = self.read_existing(self.path("raw"), RAW_LAYOUT_DDL)
-        keys = ["source_system", "load_date", "origin", "line_no"]
-        if stored is None:
-            new = rows
-        else:
-            existing = stored.select(*keys)
-            incoming = rows.select(*keys)
-            cond = [incoming[k].eqNullSafe(existing[k]) for k in keys]
-            repeated = incoming.join(existing, cond, "left_semi")
-            cond = [rows[k].eqNullSafe(repeated[k]) for k in keys]
-            new = rows.join(repeated, cond, "left_anti")
+        new = self.not_stored(rows.withColumn("load_date", F.to_date("created_at")))
         (rebalanced(new.select(*S.ddl(RAW_LAYOUT_DDL).fieldNames()), "source_system", "load_date")
          .write.mode("append").partitionBy("source_system", "load_date")
          .parquet(self.path("raw")))
 
+    def not_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows whose key the raw zone lacks.
+
+        Only keys of the sources and landing days of ``rows`` are read.  Those
+        already stored are found with a semi join of the narrow key columns, so the
+        raw text is not shuffled for it; the (usually empty) set of repeated keys is
+        then removed with an anti join that adaptive execution broadcasts when it is
+        small.
+        """
+        stored = self.read_existing(self.path("raw"), RAW_LAYOUT_DDL)
+        if stored is None:
+            return rows
+        keys = ["source_system", "load_date", "origin", "line_no"]
+        existing = stored.where(in_partitions(rows, "source_system", "load_date")).select(*keys)
+        incoming = rows.select(*keys)
+        cond = [incoming[k].eqNullSafe(existing[k]) for k in keys]
+        repeated = incoming.join(existing, cond, "left_semi")
+        cond = [rows[k].eqNullSafe(repeated[k]) for k in keys]
+        return rows.join(repeated, cond, "left_anti")
+
     # conform and quarantine ------------------------------------------------
     def conform(self) -> DataFrame:
         return self.read_or_empty(self.path("conform"), S.CONFORM_DDL + ", batch string")
@@ -190,79 +199,65 @@ class ZoneStore:
         """The clean zone in its column order (partition columns are read last)."""
         return self.clean_by_month().select(*S.CLEAN_COLUMNS)
 
-    def clean_by_month(self) -> DataFrame:
-        """The clean zone with its partition column month.
+    def clean_by_month(self, rows: DataFrame | None = None) -> DataFrame:
+        """The clean zone, or some of its files' rows, with the partition column month.
 
         Folders cannot tell an empty source label from a missing one, which a
         clean key never has.
         """
-        return self.read_or_empty(self.path("clean"), CLEAN_LAYOUT_DDL).withColumn(
-            "source_system", F.coalesce("source_system", F.lit("")))
+        rows = self.clean_table.read() if rows is None else rows
+        return rows.withColumn("source_system", F.coalesce("source_system", F.lit("")))
+
+    def _new_clean_files(self, rows: DataFrame) -> Files:
+        out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
+        return self.clean_table.write(rebalanced(out, "source_system", "month"))
 
     def write_clean(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write clean rows; only the (source, month) partitions present are replaced."""
-        out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
-        out = rebalanced(out, "source_system", "month")
-        writer = out.write.mode("overwrite").partitionBy("source_system", "month")
-        if replace_all:
-            if self._pending():
-                self._set_pending("")
-        else:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path("clean"))
-
-    def _pending(self) -> str:
-        noted = self.read_existing(self.path("pending"), "name string")
-        row = noted.first() if noted is not None else None
-        return row["name"] if row else ""
-
-    def _set_pending(self, name: str) -> None:
-        (self.spark.range(1).select(F.lit(name).alias("name")).coalesce(1)
-         .write.mode("overwrite").parquet(self.path("pending")))
-
-    def finish_merge(self) -> None:
-        """Write the clean partitions of a merge that has its result but was stopped since."""
-        if name := self._pending():
-            self.write_clean(self.read_or_empty(self.path("staged", name), S.CLEAN_DDL))
-            self._set_pending("")
+        self.clean_table.publish(self._new_clean_files(rows), "none" if replace_all else "others")
+
+    def start_clean(self, rows: DataFrame) -> None:
+        """Use ``rows`` as the clean table if the store has none yet."""
+        if not self.clean_table.current().number:
+            self.write_clean(rows, replace_all=True)
 
     def seed(self) -> DataFrame | None:
-        """Keys of the clean table as it was before an incremental load started."""
-        return self.read_existing(self.path("seed"), CLEAN_LAYOUT_DDL)
+        """The clean table as it was before an incremental load started."""
+        notes = self.clean_table.current().notes
+        seeds = [n.removeprefix(SEED) for n in notes if n.startswith(SEED)]
+        return self.clean_by_month(self.clean_table.files(*seeds)) if seeds else None
 
     def write_seed(self, rows: DataFrame) -> None:
-        """Store the starting clean table and use it as the clean zone."""
-        out = rows.select(*S.CLEAN_COLUMNS).withColumn("month", E.month_start("start_date"))
-        out = rebalanced(out, "source_system", "month")
-        out.write.mode("overwrite").partitionBy("source_system", "month").parquet(self.path("seed"))
-        self.write_clean(self.seed().drop("month"), replace_all=True)
-        self.spark.range(1).write.mode("overwrite").parquet(self.path("seeded"))
+        """Store the starting clean table, all of it or nothing."""
+        files = self._new_clean_files(rows)
+        self.clean_table.publish(files, "none", [SEED + files.write])
 
     def seeded(self) -> bool:
-        """Whether `write_seed` has finished; after a stop in between it must run again."""
-        return self.read_existing(self.path("seeded"), "id bigint") is not None
+        return any(n.startswith(SEED) for n in self.clean_table.current().notes)
 
     def merge_clean(self, updates: DataFrame, batch_ts: str | dt.datetime,
                     protect_seed: bool = False) -> None:
         """Upsert unique spend rows into the clean zone, touching only their partitions.
 
         Updates with a null in their key are quarantined instead.  The clean
-        key is validated on the staged result (unique and non-null); a violation
-        aborts before any clean partition is replaced.
+        key is validated on the new files (unique and non-null); a violation
+        aborts before they become part of the table.
         """
         from spendlake.operators.spend import key_check
 
         ensure_checkpoint_dir(self.spark)
-        self.finish_merge()
         # The updates are read twice (partition list and merge): materialise once.
         updates = updates.checkpoint(eager=True)
         keyed = F.lit(True)
         for c in ("start_date", "resource_group", "source_system"):
             keyed = keyed & F.col(c).isNotNull()
-        if updates.where(~keyed).limit(1).count():
+        found = updates.agg(F.count(F.lit(1)).alias("n"), F.count_if(~keyed).alias("unkeyed")).first()
+        if found["unkeyed"]:
             self.write_quarantine(updates.where(~keyed).withColumn("reason", F.lit("null_key")),
                                   "null_keys", batch_key(batch_ts))
             updates = updates.where(keyed)
+        if found["n"] == found["unkeyed"]:
+            return
         parts = merge.touched_partitions(updates)
         current = self.clean_by_month().where(in_partitions(parts, "source_system", "month"))
         touched = current.join(parts, ["source_system", "month"], "left_semi").drop("month")
@@ -272,13 +267,10 @@ class ZoneStore:
             if seed is None:
                 seed = self.spark.createDataFrame([], S.ddl(CLEAN_LAYOUT_DDL))
             protected = seed.join(parts, ["source_system", "month"], "left_semi")
-        name = f"merged-{uuid.uuid4().hex}"
-        merge.upsert(touched, updates, batch_ts, protected).select(*S.CLEAN_COLUMNS).write.parquet(
-            self.path("staged", name))
-        if key_check(self.read_or_empty(self.path("staged", name), S.CLEAN_DDL)).limit(1).count() > 0:
+        files = self._new_clean_files(merge.upsert(touched, updates, batch_ts, protected))
+        if key_check(self.clean_by_month(self.clean_table.files(files.write))).limit(1).count() > 0:
             raise ValueError("clean key violated by the merge; nothing written")
-        self._set_pending(name)
-        self.finish_merge()
+        self.clean_table.publish(files)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -27,11 +27,6 @@ AWS_GROUPS_DDL = (
     "end_date date, resource_group string, region string, amount decimal(28,10), "
     "unit string, estimated boolean, day_no int, group_no int"
 )
-USAGE_DDL = (
-    "file_path string, line_no bigint, landed_at timestamp, usage_start timestamp_ntz, "
-    "usage_end timestamp_ntz, service string, project string, region string, sku string, "
-    "cost decimal(28,10), currency string, export_time string"
-)
 LINE_STATE_DDL = "file_path string, line_no bigint, landed_at timestamp, line_state string"
 
 
@@ -130,7 +125,7 @@ class GcpBatchLoader:
     def history(self) -> DataFrame:
         """Stored usage lines of all batches, partitioned by batch and usage day."""
         return self.zones.read_or_empty(self.zones.path("gcp_usage"),
-                                        USAGE_DDL + ", batch string, usage_day date")
+                                        S.USAGE_DDL + ", batch string, usage_day date")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -144,8 +139,9 @@ class GcpBatchLoader:
              .write.mode("overwrite").partitionBy("usage_day")
              .parquet(self.zones.path("gcp_usage", f"batch={b}")))
             self.zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
-        stored = spark.read.schema(S.ddl(USAGE_DDL + ", usage_day date")) \
+        stored = spark.read.schema(S.ddl(S.USAGE_DDL + ", usage_day date")) \
             .parquet(self.zones.path("gcp_usage", f"batch={b}")).drop("usage_day")
+        gcp_jobs.set_lines_aside(stored, self.zones, b)
         days = gcp_jobs.touched_days(stored)
         # History is partitioned by usage day, so other days are not read.  Copies
         # of one line can arrive in different batches: keep one per
@@ -230,9 +226,14 @@ def raw_ingest(spark: SparkSession, data_dir: str, root: str | None = None,
     zones = _zones(spark, root)
     aws_stream = read_stream(spark, data_dir, landed.AWS_RESPONSES, max_files_per_trigger)
     gcp_stream = read_stream(spark, data_dir, landed.GCP_EXPORT_LINES, max_files_per_trigger)
-    run_available(aws_stream, lambda df, _: zones.append_raw(aws_jobs.raw_rows(df)),
+
+    def append(rows: DataFrame) -> None:
+        with persisted(rows) as rows:
+            zones.append_raw(rows)
+
+    run_available(aws_stream, lambda df, _: append(aws_jobs.raw_rows(df)),
                   os.path.join(root, "_checkpoints", "raw_aws"))
-    run_available(gcp_stream, lambda df, _: zones.append_raw(gcp_jobs.raw_rows(df)),
+    run_available(gcp_stream, lambda df, _: append(gcp_jobs.raw_rows(df)),
                   os.path.join(root, "_checkpoints", "raw_gcp"))
     return zones.raw().drop("load_date")
 

@@ -14,6 +14,7 @@ import pytest
 from spendlake.functions import schemas as S
 from spendlake.operators import gcp
 from spendlake.plans import gcp_jobs
+from spendlake.sources.compaction import compact_clean
 from spendlake.sources.zones import ZoneStore
 
 LANDED = dt.datetime(2024, 3, 5)
@@ -79,23 +80,44 @@ def test_an_unfinished_seed_is_written_again(spark, scratch):
     assert zones.seeded()
 
 
-def test_a_merge_stopped_while_replacing_partitions_loses_nothing(spark, scratch, monkeypatch):
+def test_a_stopped_merge_or_rebuild_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
     def spend(*amounts: int):
         day = dt.date(2024, 3, 1)
         return spark.createDataFrame([(day, day, f"s{n}", Decimal(n), "aws", None, "r") for n in amounts], S.SPEND_DDL)
 
     zones = ZoneStore(spark, scratch)
     zones.merge_clean(spend(*range(5)), "2024-03-06T00:00:00Z")
-    write = zones.write_clean
 
-    def half(rows, replace_all=False):
-        write(rows.limit(1), replace_all)
+    def stopped(write, keep="others", notes=()):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(zones, "write_clean", half)
+    monkeypatch.setattr(zones.clean_table, "publish", stopped)
+    before = zones.clean()
     with pytest.raises(RuntimeError, match="stopped"):
         zones.merge_clean(spend(5), "2024-03-07T00:00:00Z")
+    with pytest.raises(RuntimeError, match="stopped"):
+        zones.write_clean(before.limit(1), replace_all=True)
     restarted = ZoneStore(spark, scratch)
-    assert restarted.clean().count() == 1
+    assert restarted.clean().count() == 5
     restarted.merge_clean(spend(5), "2024-03-07T00:00:00Z")
     assert {r["resource_group"]: r["amount"] for r in restarted.clean().collect()} == {f"s{i}": i for i in range(6)}
+    assert before.count() == 5  # what was read earlier stays as it was
+
+
+def test_a_stopped_compaction_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    zones = ZoneStore(spark, scratch)
+    row = (1, LANDED, LANDED, dt.date(2024, 3, 1), None, "s", Decimal(1), "aws", None, "r")
+    for i in range(3):
+        files = zones.clean_table.write(spark.createDataFrame(
+            [(i, *row[1:5], f"s{i}", *row[6:], dt.date(2024, 3, 1))], S.CLEAN_DDL + ", month date"))
+        zones.clean_table.publish(files, "all")
+
+    def stopped(write, keep="others", notes=()):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(zones.clean_table, "publish", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        compact_clean(zones)
+    assert sorted(r["id"] for r in ZoneStore(spark, scratch).clean().collect()) == [0, 1, 2]
+    report = compact_clean(ZoneStore(spark, scratch)).collect()
+    assert [(r["files_before"], r["files_after"]) for r in report] == [(3, 1)]

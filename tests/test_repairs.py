@@ -27,8 +27,9 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, scratch):
     zones = ZoneStore(spark, scratch)
     for part in range(3):
         rows = [clean_row(10 * part + i, source, 1 + i) for i, source in enumerate(["", "A a", "a a"])]
-        (spark.createDataFrame(rows, S.CLEAN_DDL).withColumn("month", F.trunc("start_date", "month"))
-         .coalesce(1).write.mode("append").partitionBy("source_system", "month").parquet(zones.path("clean")))
+        files = zones.clean_table.write(spark.createDataFrame(rows, S.CLEAN_DDL).withColumn(
+            "month", F.trunc("start_date", "month")).coalesce(1))
+        zones.clean_table.publish(files, "all")
     before = sorted(map(str, zones.clean().collect()))
     report = {r.source_system: r for r in compact_clean(zones).collect()}
     assert {s: (r.files_before, r.files_after, r.row_count, r.amount) for s, r in report.items()} == {
