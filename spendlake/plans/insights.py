@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions import expressions as E
 from spendlake.functions import schemas as S
+from spendlake.operators import gcp
 from spendlake.plans import aws_jobs, gcp_jobs
 from spendlake.sources import landed
 
@@ -77,28 +78,31 @@ def daily_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current daily spend per account from the landed data of both providers."""
-    aws_rows = aws_jobs.as_spend(aws_jobs.winners(aws_jobs.group_rows(spark, data_dir)))
-    gcp_rows = gcp_jobs.lossless_clean(gcp_jobs.usage_lines(spark, data_dir))
-    return aws_rows.unionByName(gcp_rows).groupBy(
-        F.col("source_system").alias("account"), "start_date"
-    ).agg(E.exact_sum("amount").alias("daily"))
+    """Current daily spend per account and currency from the landed data of both providers."""
+    aws_rows = aws_jobs.winners(aws_jobs.group_rows(spark, data_dir)).select(
+        F.col("source_system").alias("account"), F.col("unit").alias("currency"), "start_date", "amount")
+    totals = gcp.newest_key_totals(gcp_jobs.candidate_lines(spark, data_dir), ("currency",))
+    gcp_rows = totals.where(gcp.passes_widths() & F.col("usage_start").isNotNull()).select(
+        F.lit(gcp.SOURCE_SYSTEM).alias("account"), "currency",
+        F.to_date("usage_start").alias("start_date"), F.col("cost").alias("amount"))
+    return aws_rows.unionByName(gcp_rows).groupBy("account", "currency", "start_date").agg(
+        E.exact_sum("amount").alias("daily"))
 
 
 def month_end_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-end spend per account and month from the month-to-date daily totals.
+    """Month-end spend per account, currency and month from the month-to-date daily totals.
 
     ``forecast`` extends the average daily spend of the month so far (days
     1 to the last reported day) to the whole month; ``forecast_recent``
     adds the remaining days at the average of the last ``RECENT_DAYS``
-    reported days.  Both are in the account's own currency.
+    reported days.  An account billed in several currencies has a row for each.
     """
     daily = account_daily_spend(spark, data_dir).withColumn(
         "month", E.month_start("start_date")
     )
-    w = Window.partitionBy("account", "month").orderBy(F.col("start_date").desc())
+    w = Window.partitionBy("account", "currency", "month").orderBy(F.col("start_date").desc())
     ranked = daily.withColumn("_recent", F.row_number().over(w) <= RECENT_DAYS)
-    per_month = ranked.groupBy("account", "month").agg(
+    per_month = ranked.groupBy("account", "currency", "month").agg(
         F.max("start_date").alias("last_day"),
         F.count(F.lit(1)).alias("days_reported"),
         F.coalesce(F.sum("daily"), F.lit(0)).cast(S.SUM_TYPE).alias("month_to_date"),
@@ -108,7 +112,7 @@ def month_end_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     days_in_month = F.dayofmonth(F.last_day("month"))
     mtd = F.col("month_to_date").cast("double")
     return per_month.select(
-        "account", "month", "last_day", "days_reported", "month_to_date",
+        "account", "currency", "month", "last_day", "days_reported", "month_to_date",
         (mtd / elapsed).alias("daily_run_rate"),
         (mtd / elapsed * days_in_month).alias("forecast"),
         (mtd + F.coalesce(F.col("recent_rate"), F.lit(0.0)) * (days_in_month - elapsed))

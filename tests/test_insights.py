@@ -32,15 +32,17 @@ def test_forecast_matches_pandas(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     daily = insights.account_daily_spend(spark, d).toPandas()
     daily["month"] = daily["start_date"].map(lambda x: x.replace(day=1))
-    got = {(r.account, r.month): r for r in insights.month_end_spend_forecast(spark, d).collect()}
-    assert len(got) == daily.groupby(["account", "month"]).ngroups
-    for (account, month), g in daily.groupby(["account", "month"]):
+    daily["currency"] = daily["currency"].fillna("")
+    got = {(r.account, r.currency or "", r.month): r for r in insights.month_end_spend_forecast(spark, d).collect()}
+    assert len(got) == daily.groupby(["account", "currency", "month"]).ngroups
+    assert len({currency for account, currency, _ in got if account == "gcloud"}) > 1
+    for (account, currency, month), g in daily.groupby(["account", "currency", "month"]):
         g = g.sort_values("start_date")
         mtd = float(sum(x for x in g["daily"] if x is not None))
         last = g["start_date"].max()
         dim = calendar.monthrange(month.year, month.month)[1]
         recent = [float(x) for x in g["daily"].tail(insights.RECENT_DAYS) if x is not None]
-        r = got[(account, month)]
+        r = got[(account, currency, month)]
         assert abs(r.forecast - mtd / last.day * dim) < 1e-6 * max(1.0, abs(mtd))
         want_recent = mtd + (sum(recent) / len(recent) if recent else 0.0) * (dim - last.day)
         assert abs(r.forecast_recent - want_recent) < 1e-6 * max(1.0, abs(want_recent))
