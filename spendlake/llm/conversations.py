@@ -185,7 +185,7 @@ def conversation_repairs(turns: DataFrame, key: str = "conv_id", known: DataFram
     """(key, gaps, blank, duplicate, truncated, illegal, cost, audit): the cheapest edits of each conversation.
 
     `turns` has the columns turn, role and text.  Turns are taken in their order, null
-    first; equal ones by role, then text.  The first fault of a turn counts: blank,
+    first; equal ones by role, then by the start and the hash of their text.  The first fault of a turn counts: blank,
     duplicate (same role and text as an earlier turn), or truncated (no full stop,
     exclamation or question mark at the end).  `audit` has a letter for each edit:
     K keeps a turn (free), R makes it a user's or an assistant's (2), D deletes it (3),

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.llm.blocks import free_name
+
 _MARK = "\x01"
 
 
@@ -116,7 +118,7 @@ def personal_data(docs: DataFrame, text: str = "text",
     Columns with the rules' names are replaced.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    raw = {r.kind: f"_{r.kind}_matches" for r in rules}
+    raw = {r.kind: free_name(docs, f"_{r.kind}_matches") for r in rules}
     found = docs.withColumns({raw[r.kind]: _matches(value, r) for r in rules})
     return found.withColumns({r.kind: _confirmed(value, r, F.col(raw[r.kind])) for r in rules}).drop(*raw.values())
 

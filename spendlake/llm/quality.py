@@ -102,7 +102,8 @@ def judged(docs: DataFrame, text: str = "text", group: tuple[str, ...] = GROUP)
 
     base_failed holds for under 50 words, and for texts with over half of their
     words in repeated runs.  Other documents are kept if no share exceeds its
-    group's limit.  A missing language or source is a group like any other.
+    group's limit.  A missing language or source is a group like any other.  Columns
+    with the names of the results are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = text_counts(docs, text).withColumn(
@@ -115,7 +116,7 @@ def judged(docs: DataFrame, text: str = "text", group: tuple[str, ...] = GROUP)
     for name, value in _shares().items():
         passes = passes & (value <= F.col(f"max_{name}"))
     return counts.join(found, same, "left").select(
-        *counts.columns, (~F.col("base_failed") & F.coalesce(passes, F.lit(True))).alias("kept"))
+        *[counts[c] for c in counts.columns if c.lower() != "kept"], (~F.col("base_failed") & F.coalesce(passes, F.lit(True))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

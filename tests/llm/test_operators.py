@@ -305,3 +305,12 @@ def test_toxicity_on_held_out_texts(spark, docs):
 def test_toxicity_without_labels(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.train(no_docs, labels).scores(["x", None]).tolist() == [0.5, 0.5]
+
+
+def test_columns_named_like_results_or_helpers(spark):
+    frame = spark.createDataFrame([(1, "mail a@b.org now", "en", "web", "old", 7)],
+                                  "doc_id long, text string, lang string, source string, kept string, _email_matches int")
+    judged = quality.judged(frame)
+    assert judged.columns.count("kept") == 1 and judged.first()["kept"] is False
+    found = pii.personal_data(frame).first()
+    assert found["_email_matches"] == 7 and [tuple(s) for s in found["email"]] == [(5, 12)]
