@@ -11,10 +11,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -86,42 +85,31 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
     blocks = Blocks(docs, "text")
-    buckets = blocks.buckets
+    route = blocks.route
 
-    def dealt(words: Iterable[str]) -> dict[int, list[str]]:
-        """Words by bucket, in order."""
-        out: dict[int, list[str]] = {}
-        for word in sorted(words):
-            out.setdefault(zlib.crc32(word.encode()) % buckets, []).append(word)
-        return out
-
-    def words(table: pa.Table, _) -> Iterator[tuple[int, pa.Table]]:
+    def words(table: pa.Table, _) -> pa.Table:
         distinct: set[str] = set()
         for value in table["text"]:
             distinct.update(_WORDS.findall(value.as_py() or ""))
-        for bucket, found in dealt(distinct).items():
-            yield bucket, pa.table({"bucket": np.full(len(found), bucket, np.int32),
-                                    "word": pa.array(found, pa.string())})
-
-    def encoded(tables: list[pa.Table]) -> list[pa.Table]:
-        encode_word, known, out = encoder(ranks.value).encode_ordinary, {}, []
-        for table in tables:
-            for word in (found := table["word"].to_pylist()):
-                if word not in known:
-                    known[word] = np.array(encode_word(word), "<u4").tobytes()
-            out.append(pa.table({"bucket": table["bucket"],
-                                 "ids": pa.array([known[w] for w in found], pa.binary())}))
-        return out
+        return pa.table({"key": pa.array(sorted(distinct), pa.string())})
+
+    def merged(table: pa.Table) -> pa.Table:
+        return pa.table({"key": pa.array(sorted(table["key"].unique().to_pylist()), pa.string())})
+
+    def encoded(table: pa.Table) -> pa.Table:
+        encode_word = encoder(ranks.value).encode_ordinary
+        ids = [array("I", encode_word(word)).tobytes() for word in table["key"].to_pylist()]
+        return table.append_column("ids", pa.array(ids, pa.binary()))
 
     def reassembled(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         place: defaultdict[str, int] = defaultdict()
         place.default_factory = place.__len__
         texts = [array("I", map(place.__getitem__, _WORDS.findall(value.as_py() or "")))
                  for value in table["text"]]
-        asked, known = dealt(place), [b""] * len(place)
-        for reply in replies:
-            for word, ids in zip(asked[reply["bucket"][0].as_py()], reply["ids"].to_pylist(), strict=True):
-                known[place[word]] = ids
+        asked, known = sorted(place), [b""] * len(place)
+        answers = (ids for reply in replies for ids in reply["ids"].to_pylist())
+        for i, ids in zip(route.order(pa.chunked_array([asked], pa.string())).tolist(), answers, strict=True):
+            known[place[asked[i]]] = ids
         ids = [b"".join(map(known.__getitem__, text)) for text in texts]
         out = {"doc_id": table["doc_id"], "n_tokens": [len(x) // 4 for x in ids],
                "ids": pa.array(ids, pa.binary())}
@@ -131,7 +119,7 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
         return pa.table(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (blocks.apply(blocks.ask(words, encoded), reassembled,
+    return (blocks.apply(blocks.ask(words, merged, encoded, complete=True), reassembled,
                          f"doc_id {kind}, n_tokens long, ids binary{', decoded binary' if decoded else ''}")
             .withColumnRenamed("doc_id", key))
 

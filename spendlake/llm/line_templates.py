@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.blocks import Blocks, by_bucket
+from spendlake.llm.blocks import Blocks
 
 _DIGIT = re.compile("[0-9]")
 _FIELD = "<*>"
@@ -86,11 +86,10 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
     """
     docs = docs.withColumn("n_lines", F.lit(0).cast("long")).withColumn("n_dropped", F.lit(0).cast("long"))
     blocks, s = Blocks(docs, text), settings
-    buckets = blocks.buckets
 
     def counted(found: Callable[[list[str], set[int]], Iterator[int]]):
         """Sends, for a block, how many documents have each key found in their lines."""
-        def keys(table: pa.Table, replies: list[pa.Table]) -> list:
+        def keys(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
             known, count = _known(replies), Counter()
             for value in table[text]:
                 own: set[int] = set()
@@ -98,21 +97,21 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
                     if len(tokens := _tokens(line)) >= s.min_tokens:
                         own.update(found(tokens, known))
                 count.update(own)
-            key, n = np.array(list(count), np.uint64), np.array(list(count.values()), np.int64)
-            return [(b, pa.table({"key": key[i], "n": n[i]})) for b, i in by_bucket(key, buckets)]
+            return pa.table({"key": np.array(list(count), np.uint64), "n": np.array(list(count.values()), np.int64)})
         return keys
 
-    def frequent(tables: list[pa.Table]) -> list[pa.Table]:
-        together = pa.concat_tables(tables).group_by("key").aggregate([("n", "sum")])
-        often = together["key"].filter(pc.greater_equal(together["n_sum"], s.min_docs))
-        return [pa.table({"key": t["key"].filter(pc.is_in(t["key"], often))}) for t in tables]
+    def summed(table: pa.Table) -> pa.Table:
+        return table.group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "n"])
+
+    def frequent(table: pa.Table) -> pa.Table:
+        return table.filter(pc.greater_equal(table["n"], s.min_docs)).select(["key"])
 
     def places(tokens: list[str], known: set[int]) -> Iterator[int]:
         if (leaf := _leaf(tokens, s)) in known:
             yield leaf
             yield from (_key(leaf, i, t) for i, t in enumerate(tokens) if t != _FIELD)
 
-    def templates(table: pa.Table, replies: list[pa.Table]) -> list:
+    def templates(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         """Sends the templates of a block with the number of their documents and the smallest hashes of these."""
         known, found, counts, longs = _known(replies), {}, Counter(), set()
         for value in table[text].to_pylist():
@@ -129,23 +128,28 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
         rows = [(key, doc, 0 if i else counts[key], key in longs)
                 for key, docs in found.items() for i, doc in enumerate(sorted(docs)[:s.others + 1])]
         key, doc, n, long = zip(*rows) if rows else ((), (), (), ())
-        sent = pa.table({"key": pa.array(key, pa.uint64()), "doc": pa.array(doc, pa.uint64()),
+        return pa.table({"key": pa.array(key, pa.uint64()), "doc": pa.array(doc, pa.uint64()),
                          "n": pa.array(n, pa.int64()), "long": pa.array(long, pa.bool_())})
-        return [(b, sent.take(pa.array(i))) for b, i in by_bucket(np.array(key, np.uint64), buckets)]
 
-    def shared(tables: list[pa.Table]) -> list[pa.Table]:
+    def smallest(table: pa.Table) -> pa.Table:
+        """The same for several blocks: the first row of each template has its number of documents."""
+        key, doc, n, long = (c.to_numpy() for c in table.columns)
+        order = np.lexsort((doc, key))
+        key, doc, long = key[order], doc[order], long[order]
+        first = np.append(True, key[1:] != key[:-1])[:len(key)]
+        template = np.cumsum(first) - 1
+        total = np.where(first, np.bincount(template, n[order])[template], 0).astype(np.int64)
+        new = first | np.append(True, doc[1:] != doc[:-1])[:len(key)]
+        place = np.cumsum(new)
+        kept = new & (place - place[np.flatnonzero(first)][template] <= s.others)
+        return pa.table({"key": key, "doc": doc, "n": total, "long": long}).filter(pa.array(kept))
+
+    def shared(table: pa.Table) -> pa.Table:
         """For templates of several documents: some of these, smallest hash first, and who drops the line."""
-        every = pa.concat_tables(tables)
-        keys, at = np.unique(every["key"].to_numpy(), return_inverse=True)
-        n, doc = np.bincount(at, every["n"].to_numpy()), every["doc"].to_numpy()
-        at, doc, long = (x[n[at] > 1] for x in (at, doc, every["long"].to_numpy()))
-        order = np.lexsort((doc, at))
-        at, doc, long = at[order], doc[order], long[order]
-        new = np.append(True, (at[1:] != at[:-1]) | (doc[1:] != doc[:-1]))[:len(at)]
-        at, doc, long = at[new], doc[new], long[new]
-        few = np.arange(len(at)) - np.searchsorted(at, at) <= s.others
-        told = pa.table({"key": keys[at], "doc": doc, "all": n[at] >= s.min_docs, "others": long}).filter(pa.array(few))
-        return [told.filter(pc.is_in(told["key"], t["key"])) for t in tables]
+        n = table["n"].to_numpy()
+        n = n[n > 0][np.cumsum(n > 0) - 1]
+        return pa.table({"key": table["key"], "doc": table["doc"], "all": n >= s.min_docs,
+                         "others": table["long"]}).filter(pa.array(n > 1))
 
     def remaining(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         known = _known([t for t in replies if "doc" not in t.column_names])
@@ -181,9 +185,9 @@ def without_recurring_lines(docs: DataFrame, text: str = "text",
             table = table.set_column(at, name, pa.array(values, table.schema.field(at).type))
         return table
 
-    leaves = blocks.ask(counted(lambda tokens, _: iter((_leaf(tokens, s),))), frequent)
-    constants = blocks.ask(counted(places), frequent, leaves)
-    recurring = blocks.ask(templates, shared, constants)
+    leaves = blocks.ask(counted(lambda tokens, _: iter((_leaf(tokens, s),))), summed, frequent)
+    constants = blocks.ask(counted(places), summed, frequent, leaves)
+    recurring = blocks.ask(templates, smallest, shared, constants)
     return blocks.apply(constants.unionByName(recurring), remaining, docs.schema)
 
 

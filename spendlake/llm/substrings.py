@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.blocks import Blocks, by_bucket
+from spendlake.llm.blocks import Blocks
 from spendlake.llm.hashing import Words
 
 WINDOW = 13
@@ -36,37 +36,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     blocks = Blocks(docs, "text")
-    buckets = blocks.buckets
 
-    def anchors(table: pa.Table, _) -> list:
+    def anchors(table: pa.Table, _) -> pa.Table:
         words = Words.of(table["text"])
         _, anchor, _, doc = _windows(words, _owners(table), window)
         key, first, last = _extremes(anchor, doc)
-        many = first < last
-        return [(b, pa.table({"key": key[i], "many": many[i]})) for b, i in by_bucket(key, buckets)]
-
-    def shared(tables: list[pa.Table]) -> list[pa.Table]:
-        keys, sizes = _joined(tables, "key")
-        many, _ = _joined(tables, "many")
-        _, where, count = np.unique(keys, return_inverse=True, return_counts=True)
-        again = np.bincount(where, many, len(count)) + count > 1
-        return [pa.table({"key": k[a]}) for k, a in
-                zip(np.split(keys, sizes), np.split(again[where], sizes), strict=True)]
-
-    def windows(table: pa.Table, replies: list[pa.Table]) -> list:
+        return pa.table({"key": key, "doc": np.zeros(len(key), np.int64), "many": first < last})
+
+    def windows(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         words = Words.of(table["text"])
         whole, anchor, _, doc = _windows(words, _owners(table), window)
-        some = np.isin(anchor, _joined(replies, "key")[0])
+        some = np.isin(anchor, _joined(replies, "key"))
         key, first, _ = _extremes(whole[some], doc[some])
-        return [(b, pa.table({"key": key[i], "doc": first[i]})) for b, i in by_bucket(key, buckets)]
-
-    def earlier(tables: list[pa.Table]) -> list[pa.Table]:
-        keys, sizes = _joined(tables, "key")
-        docs, _ = _joined(tables, "doc")
-        found, first, _ = _extremes(keys, docs)
-        first = first[np.searchsorted(found, keys)]
-        return [pa.table({"key": k[f < d], "doc": f[f < d]}) for k, d, f in
-                zip(*(np.split(x, sizes) for x in (keys, docs, first)), strict=True)]
+        return pa.table({"key": key, "doc": first, "many": np.zeros(len(key), bool)})
 
     def remaining(table: pa.Table, replies: list[pa.Table]) -> pa.Table:
         words = Words.of(table["text"])
@@ -89,8 +71,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pa.table({"doc_id": table["doc_id"], "n_words": n, "n_removed": n - kept,
                          "text": pa.array(left, pa.binary()).cast(pa.string())})
 
-    again = blocks.ask(anchors, shared)
-    first = blocks.ask(windows, earlier, again)
+    again = blocks.ask(anchors, _first_of_each, lambda t: _shared(t).select(["key"]))
+    first = blocks.ask(windows, _first_of_each, lambda t: _shared(t).select(["key", "doc"]), again)
     return (blocks.apply(first, remaining, "doc_id long, n_words long, n_removed long, text string")
             .withColumnRenamed("doc_id", key))
 
@@ -120,11 +102,24 @@ def _extremes(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[at], np.minimum.reduceat(docs, at), np.maximum.reduceat(docs, at)
 
 
-def _joined(tables: list[pa.Table], column: str) -> tuple[np.ndarray, np.ndarray]:
-    """A column of all tables, and where to split it again."""
-    parts = [t[column].to_numpy() for t in tables]
-    whole = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    return whole, np.cumsum([len(p) for p in parts])[:-1]
+def _first_of_each(table: pa.Table) -> pa.Table:
+    """The first document of each key, and whether several blocks or documents have it."""
+    keys, docs, many = (table[c].to_numpy() for c in ("key", "doc", "many"))
+    if not len(keys):
+        return table
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return pa.table({"key": keys[at], "doc": np.minimum.reduceat(docs[order], at),
+                     "many": np.logical_or.reduceat(many[order], at) | (np.diff(at, append=len(keys)) > 1)})
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    return table.filter(table["many"])
+
+
+def _joined(tables: list[pa.Table], column: str) -> np.ndarray:
+    return np.concatenate([t[column].to_numpy() for t in tables]) if tables else np.zeros(0, np.uint64)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
