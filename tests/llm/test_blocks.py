@@ -67,3 +67,11 @@ def test_messages_and_frequent_keys_stay_within_bounds(corpus):
         assert n >= 30_000 // size and sent.count() <= 6 * n
         heard = sent.groupBy("_node").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
         assert heard <= 6 + 6 * np.ceil(n / cut.route.fan ** cut.route.hops) * 3
+
+
+def test_tables_without_rows_or_words(spark):
+    ranks = bpe.rank_file()
+    none, blank = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, None)], SCHEMA)
+    assert bpe.encode(none, ranks).count() == substrings.without_repeats(none).count() == 0
+    assert [tuple(r) for r in bpe.encode(blank, ranks).collect()] == [(1, 0, bytearray())]
+    assert [tuple(r) for r in substrings.without_repeats(blank).collect()] == [(1, 0, 0, "")]
