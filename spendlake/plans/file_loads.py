@@ -47,8 +47,9 @@ def migrate_payloads(payloads: DataFrame, root: str | None = None,
         F.col("id").cast("string").alias("object_key"), F.col("raw_data").alias("body"))
     files = payloads.where(exported).select(
         F.col("id").cast("string").alias("file_path"), F.col("updated_at").alias("landed_at"), "raw_data")
-    sound = F.coalesce(F.try_parse_json("raw_data").isNotNull() & F.col("raw_data").rlike(r"^\s*[\[{]"),
-                       F.lit(False))
-    zones.write_quarantine(files.where(~sound), "gcp_payloads", batch_key(batch_ts))
-    lines = gcp.lines_from_arrays(files.where(sound)).select("file_path", "line_no", "landed_at", "line")
+    # Each array is taken apart once; its lines are then dealt over tasks whatever file they are from.
+    parts = zones.staged(gcp.lines_from_arrays(files), "payload_lines")
+    zones.write_quarantine(parts.where("line_no is null").select(
+        "file_path", "landed_at", F.col("line").alias("raw_data")), "gcp_payloads", batch_key(batch_ts))
+    lines = parts.where("line_no is not null").select("file_path", "line_no", "landed_at", "line")
     return _load(zones, responses, lines, batch_ts, lossless=False)

@@ -9,6 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from spendlake.functions import schemas as S
+from spendlake.functions.json_arrays import element_spans
+from spendlake.operators import gcp
 from spendlake.plans import aws_jobs, file_loads, repairs
 from spendlake.plans import sql as refsql
 from spendlake.sources import landed
@@ -79,6 +81,21 @@ def test_stored_arrays_lose_no_digit(spark, scratch):
     assert {r.file_path for r in rejected.collect()} == {"3", "4"}
 
 
+def test_stored_arrays_are_taken_apart_piece_by_piece(spark):
+    # Made-up payloads: elements longer and shorter than a piece, spaces, brackets and commas in texts.
+    elements = ['{"a": "ü,]\\" €", "a": 1.10}', "-12.50e3", '"x, [y]"', "null", '[[1 , 2], {"b": {}}]', "{}"] * 3
+    text = " [ " + " , ".join(elements) + "\n] "
+    data = text.encode()
+    for window in (1, 7, 64, 1 << 20):
+        assert [data[a:b].decode() for a, b in element_spans(memoryview(data), window)] == elements
+        for damaged in ("", "[", "[1,", "[1,]", "[1 2]", "[1]]", '{"a": 1}, {"a": 2}', '["a', "[NaN]", "7", "[1] x"):
+            assert element_spans(memoryview(damaged.encode()), window) is None, (damaged, window)
+    payloads = spark.createDataFrame([(1, text), (2, "[]"), (3, "[{"), (4, None), (5, ' {"a": 1} ')], "id long, raw_data string")
+    rows = gcp.lines_from_arrays(payloads).collect()
+    assert [tuple(r) for r in rows] == [(1, i, e) for i, e in enumerate(elements, 1)] + [
+        (3, None, "[{"), (4, None, None), (5, 1, '{"a": 1}')]
+
+
 def widened(name: str) -> str:
     """Reference SQL of a rebuild with all columns 100 characters wide."""
     sql = refsql.load(name)
