@@ -111,10 +111,18 @@ def full_rebuild_lossless(spark: SparkSession, data_dir: str,
 
 # --- loads into the clean table ---------------------------------------------
 
-def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def raw_rows(lines: DataFrame) -> DataFrame:
     """Non-blank export lines in the raw-zone shape."""
-    c = gcp.classify_lines(lines) if classified is None else classified
-    return c.where(F.col("line_state") != gcp.BLANK).select(
+    return _raw_rows(gcp.classify_lines(lines)).dropDuplicates(["origin", "line_no"])
+
+
+def append_raw(classified: DataFrame, zones: ZoneStore) -> None:
+    """Append non-blank lines to the raw zone; ``classified`` should be kept, as it is read several times."""
+    zones.append_raw(zones.without_copies(_raw_rows(classified), "origin", "line_no"))
+
+
+def _raw_rows(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("line_state") != gcp.BLANK).select(
         E.key_hash("file_path", "line_no").alias("id"),
         F.col("landed_at").alias("created_at"),
         F.col("landed_at").alias("updated_at"),
@@ -123,7 +131,7 @@ def raw_rows(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame
         F.col("file_path").alias("origin"),
         "line_no",
         E.is_json(F.col("line"), F.col("line_state") == "valid").alias("valid_json"),
-    ).dropDuplicates(["origin", "line_no"])
+    )
 
 
 def as_conform(rows: DataFrame, batch_ts) -> DataFrame:
@@ -187,7 +195,7 @@ def load_days(all_lines: DataFrame, new_lines: DataFrame, batch_ts, lossless: bo
         return updates
     b = batch or batch_key(batch_ts)
     with persisted(gcp.classify_lines(new_lines)) as classified:
-        zones.append_raw(raw_rows(new_lines, classified))
+        append_raw(classified, zones)
         zones.write_quarantine(gcp.invalid_lines(classified), "gcp_lines", b)
         usage = gcp.project_usage(classified).drop("usage_end_text")
         set_lines_aside(usage, zones, b)
@@ -312,19 +320,18 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
     (D + 1) 02:00Z.  The history dependence comes only from the fact that
     a key, once written, is never deleted and keeps its id, created_at,
     end_date and tags, while its amount and updated_at follow the last load
-    that touched it.  So instead of looping over days, every daily load's
-    clean rows are computed at once (the days each load touches, from the
-    lines visible to it) and folded per key with grouped aggregates: the
-    first load that wrote a key fixes its insert values and the last one its
-    amount.  With a zone store, each step's raw lines, quarantined lines and
-    conform rows are written too, partitioned by step.
+    that touched it.  So instead of looping over days, the spend rows of all
+    daily loads are computed at once, each with the loads that write it, and
+    folded per key with grouped aggregates: the first load that wrote a key
+    fixes its insert values and the last one its amount.  With a zone store,
+    each step's raw lines, quarantined lines and conform rows are written too,
+    partitioned by step.
     """
     lines = landed.gcp_export_lines(spark, data_dir)
     if zones is None:
-        return _fold_loads(_per_load_conform(gcp.project_usage(gcp.classify_lines(lines))))
-    ensure_checkpoint_dir(spark)
+        return _fold_loads(_spend_of_loads(gcp.project_usage(gcp.classify_lines(lines))))
     with persisted(gcp.classify_lines(lines)) as classified:
-        zones.append_raw(raw_rows(lines, classified))
+        append_raw(classified, zones)
         (rebalanced(gcp.invalid_lines(classified)
                     .withColumn("step", E.export_date_of("file_path")), "step")
          .write.mode("overwrite").partitionBy("step")
@@ -333,7 +340,7 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
         (undated_lines(usage).withColumn("step", E.export_date_of("file_path"))
          .write.mode("overwrite").partitionBy("step")
          .parquet(zones.path("quarantine", "gcp_undated_by_step")))
-        conform = _per_load_conform(usage).checkpoint(eager=True)
+        conform = zones.staged(_spend_of_loads(usage), "replay")
     fits = gcp.passes_widths_spend() & F.col("start_date").isNotNull()
     _write_by_step(conform.where(fits), zones.path("conform_by_step"))
     _write_by_step(conform.where(~fits), zones.path("quarantine", "gcp_spend_by_step"))
@@ -342,48 +349,72 @@ def sequential_daily_replay(spark: SparkSession, data_dir: str,
 
 def _write_by_step(conform: DataFrame, path: str) -> None:
     """Write the spend rows of all loads as conform rows, partitioned by load."""
-    batch = _load_batch_ts()
-    (rebalanced(conform.select(
-        E.key_hash("load", "start_date", "end_date", "resource_group", "tags", "region")
+    batch = _load_batch_ts("step")
+    rows = rebalanced(conform.select(
+        F.explode("loads").alias("step"), "start_date", "end_date", "resource_group", "amount", "tags", "region"),
+        "step")
+    (rows.select(
+        E.key_hash("step", "start_date", "end_date", "resource_group", "tags", "region")
         .alias("id"), batch.alias("created_at"), batch.alias("updated_at"),
         "start_date", "end_date", "resource_group", "amount",
         F.lit(gcp.SOURCE_SYSTEM).alias("source_system"), "tags", "region",
-        batch.alias("snapshot_ts"), F.col("load").alias("step")), "step")
+        batch.alias("snapshot_ts"), "step")
      .write.mode("overwrite").partitionBy("step").parquet(path))
 
 
-def _load_batch_ts() -> F.Column:
-    """Batch time of the load for export day ``load``: the next day at 02:00 UTC."""
-    return F.timestamp_seconds(F.unix_date(F.date_add("load", 1)) * 86400 + 7200)
+def _load_batch_ts(load: str | F.Column) -> F.Column:
+    """Batch time of the load for an export day: the next day at 02:00 UTC."""
+    return F.timestamp_seconds(F.unix_date(F.date_add(load, 1)) * 86400 + 7200)
 
 
-def _per_load_conform(usage: DataFrame) -> DataFrame:
-    """Conform rows (reference grain) of every daily load, tagged with ``load``.
+def _spend_of_loads(usage: DataFrame) -> DataFrame:
+    """Conform rows (reference grain) of every daily load, each with the ``loads`` that write it.
 
     Each load D sees the lines of files named on or before D, for the usage
-    days that D's own files touch.  A line is replicated to the loads that
-    see its usage day, which is bounded by how late lines arrive.
+    days that D's own files touch.  A line counts from the load that brings it
+    until a later one brings a newer line of its hour, service and project.
+    Sums thus follow from the lines that come and go, and no line is repeated
+    for the loads that see it.
     """
-    usage = usage.withColumn("export_date", E.export_date_of("file_path"))
-    touched = usage.where("export_date is not null").select(
-        "export_date", F.to_date("usage_start").alias("day")
-    ).where("day is not null").distinct()
-    per_load = usage.withColumn("day", F.to_date("usage_start")).alias("u").join(
-        touched.alias("t"),
-        (F.col("u.day") == F.col("t.day")) & (F.col("u.export_date") <= F.col("t.export_date")),
-    ).select("u.*", F.col("t.export_date").alias("load"))
-    w1 = Window.partitionBy("load", *gcp.REFERENCE_KEY).orderBy(
-        F.col("landed_at").desc_nulls_last(), F.col("sku").asc_nulls_last(),
-        F.col("region").asc_nulls_last(), F.col("cost").desc_nulls_last(),
-        F.col("usage_end").asc_nulls_last(), F.col("file_path").asc_nulls_last(),
-        F.col("line_no").asc_nulls_last(),
+    lines = usage.select(
+        *gcp.REFERENCE_KEY, "region", "sku", "usage_end", "cost", "landed_at", "file_path", "line_no",
+        F.to_date("usage_start").alias("day"), E.export_date_of("file_path").alias("load"),
+    ).where("day is not null and load is not null")
+    # As few rows as there are days, each with the export days that touch it.
+    days = lines.groupBy("day").agg(F.array_sort(F.collect_set("load")).alias("day_loads"))
+
+    of_load = Window.partitionBy("load", *gcp.REFERENCE_KEY).orderBy(*gcp.newest_line_first())
+    newest = lines.withColumn("_rn", F.row_number().over(of_load)).where("_rn = 1")
+    # One line an hour and load is left, so a day of a service and project is small.
+    newest = newest.repartition("day", "service", "project")
+    hour = Window.partitionBy("day", "service", "project", "usage_start")
+    counted = (
+        newest.withColumn("_place", F.row_number().over(hour.orderBy(*gcp.newest_line_first())))
+        .withColumn("_first", F.min("_place").over(hour.orderBy("load"))).where("_place = _first")
+        .withColumn("until", F.lead("load").over(hour.orderBy("load")))
+    )
+    row = ["day", "end_date", "service", "project", "region"]
+    comes = F.struct("load", F.lit(1).alias("lines"), "cost")
+    goes = F.struct(F.col("until").alias("load"), F.lit(-1).alias("lines"), (-F.col("cost")).alias("cost"))
+    changes = (
+        counted.withColumn("end_date", F.to_date("usage_end"))
+        .select(*row, F.explode(F.array(comes, goes)).alias("_c")).where("_c.load is not null")
+        .groupBy(*row, F.col("_c.load").alias("load"))
+        .agg(F.sum("_c.lines").alias("lines"), F.sum("_c.cost").alias("cost"),
+             F.sum(F.when(F.col("_c.cost").isNotNull(), F.col("_c.lines"))).alias("priced"))
+    )
+    so_far = Window.partitionBy(*row).orderBy("load")
+    sums = changes.select(
+        *row, "load", F.lead("load").over(so_far).alias("until"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("lines", "cost", "priced")],
+    ).where("lines > 0")
+    return sums.join(F.broadcast(days), "day").select(
+        F.filter("day_loads", lambda d: (d >= F.col("load")) & (F.col("until").isNull() | (d < F.col("until"))))
+        .alias("loads"),
+        F.col("day").alias("start_date"), "end_date", F.col("service").alias("resource_group"),
+        F.col("project").alias("tags"), "region",
+        F.when(F.col("priced") > 0, F.col("cost")).cast(S.AMOUNT_TYPE).alias("amount"),
     )
-    kept = per_load.withColumn("_rn", F.row_number().over(w1)).where("_rn = 1")
-    return kept.groupBy(
-        "load", F.to_date("usage_start").alias("start_date"),
-        F.to_date("usage_end").alias("end_date"),
-        F.col("service").alias("resource_group"), F.col("project").alias("tags"), "region",
-    ).agg(F.sum("cost").cast(S.AMOUNT_TYPE).alias("amount"))
 
 
 def _fold_loads(conform: DataFrame) -> DataFrame:
@@ -391,19 +422,18 @@ def _fold_loads(conform: DataFrame) -> DataFrame:
     valid = conform.where(gcp.passes_widths_spend()) \
         .withColumn("region", E.default_region("region")) \
         .withColumn("source_system", F.lit(gcp.SOURCE_SYSTEM))
-    w2 = Window.partitionBy("load", *S.CLEAN_KEY).orderBy(
-        F.col("end_date").asc_nulls_last(), F.col("tags").asc_nulls_last(),
-        F.col("amount").desc_nulls_last(),
-    )
-    per_load_clean = valid.withColumn("_rn", F.row_number().over(w2)).where("_rn = 1")
-    folded = per_load_clean.withColumn("batch_ts", _load_batch_ts()).groupBy(*S.CLEAN_KEY).agg(
-        F.min_by(F.struct("end_date", "tags", "batch_ts"), "load").alias("first"),
-        F.max_by(F.struct("amount", "batch_ts"), "load").alias("last"),
+    # Within a load the earliest end day, smallest project and largest amount count, nulls last.
+    order = [c for name in ("end_date", "tags") for c in (F.col(name).isNull(), F.col(name))]
+    order += [F.col("amount").isNull(), -F.col("amount")]
+    first, last = F.element_at("loads", 1), F.element_at("loads", -1)
+    folded = valid.groupBy(*S.CLEAN_KEY).agg(
+        F.min_by(F.struct("end_date", "tags", first.alias("load")), F.struct(first, *order)).alias("first"),
+        F.min_by(F.struct("amount", last.alias("load")), F.struct(-F.unix_date(last), *order)).alias("last"),
     )
     return folded.select(
         spend.surrogate_id(*S.CLEAN_KEY).alias("id"),
-        F.col("first.batch_ts").alias("created_at"),
-        F.col("last.batch_ts").alias("updated_at"),
+        _load_batch_ts(F.col("first.load")).alias("created_at"),
+        _load_batch_ts(F.col("last.load")).alias("updated_at"),
         "start_date",
         F.col("first.end_date").alias("end_date"),
         "resource_group",

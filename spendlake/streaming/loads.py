@@ -134,7 +134,7 @@ class GcpBatchLoader:
         with persisted(gcp.classify_lines(batch)) as classified:
             usage = gcp.unique_lines(gcp.project_usage(classified).drop("usage_end_text"))
             if self.write_raw:
-                self.zones.append_raw(gcp_jobs.raw_rows(batch, classified))
+                gcp_jobs.append_raw(classified, self.zones)
             (usage.withColumn("usage_day", F.to_date("usage_start"))
              .write.mode("overwrite").partitionBy("usage_day")
              .parquet(self.zones.path("gcp_usage", f"batch={b}")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from spendlake.functions import expressions as E
 from spendlake.operators import merge
 from spendlake.plans import approx, gcp_jobs, gcp_reports
 from spendlake.sources import landed
+from spendlake.sources.zones import ZoneStore
 from spendlake.functions import schemas as S
 
 
@@ -41,6 +43,41 @@ def test_sequential_replay_matches_day_by_day_loop(spark, data_root):
     assert fmt(got) == fmt(want)
 
 
+def test_replay_sums_a_line_once_for_all_loads_that_see_it(spark):
+    # Made-up usage lines: late ones, replaced ones, one that changes its region and one without a cost.
+    def line(load, hour, cost, service="disk", region=None, day=1, end=None):
+        at = dt.datetime(2024, 3, day, hour)
+        return (f"folder1/202403{load:02}000000000000.json", hour, dt.datetime(2024, 3, load + 1), at,
+                end or at + dt.timedelta(hours=1), service, "p", region, "s", None if cost is None else Decimal(cost), "USD", None)
+
+    lines = [line(1, 1, 5), line(1, 2, 7), line(3, 2, 9), line(5, 2, 9, region="eu"), line(1, 23, 1), line(4, 3, None, "net"),
+             line(6, 3, 2, "net"), line(2, 1, 1, day=2), line(1, 1, 5), line(1, 4, 4, "db")]
+    usage = spark.createDataFrame(lines, S.USAGE_DDL.replace("timestamp_ntz", "timestamp")).withColumns(
+        {c: F.col(c).cast("timestamp_ntz") for c in ("usage_start", "usage_end")})
+    got = gcp_jobs._spend_of_loads(usage)
+    row = ["start_date", "end_date", "resource_group", "tags", "region", "amount"]
+    found = sorted(map(str, got.select(F.explode("loads").alias("load"), *row).collect()))
+    load, want = E.export_date_of("file_path"), []
+    for day in range(1, 7):
+        now = F.lit(dt.date(2024, 3, day))
+        seen = gcp_jobs.lines_of_days(usage.where(load <= now), gcp_jobs.touched_days(usage.where(load == now)))
+        want += map(str, gcp_jobs.reference_conform(seen).select(now.alias("load"), *row).collect())
+    assert found == sorted(want)
+    assert [len(r["loads"]) for r in got.where("resource_group = 'db'").collect()] == [5]
+
+
+def test_raw_lines_are_stored_once(spark, scratch):
+    # Made-up export lines, some of them landed several times.
+    at = dt.datetime(2024, 3, 2)
+    lines = spark.createDataFrame([("f", i % 7, at, "{}") for i in range(10)] + [(None, 1, at, "x")] * 3,
+                                  S.GCP_EXPORT_LINES_DDL)
+    zones = ZoneStore(spark, scratch)
+    for _ in range(2):
+        gcp_jobs.append_raw(gcp_jobs.gcp.classify_lines(lines), zones)
+        assert sorted((r.origin or "", r.line_no) for r in zones.raw().collect()) == [
+            ("", 1), *[("f", i) for i in range(7)]]
+
+
 def test_distinct_estimates_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     usage = gcp_jobs.usage_lines(spark, d)
