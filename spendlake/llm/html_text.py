@@ -1,34 +1,39 @@
 """The main text of web pages, without boilerplate.
 
 Elements that are never article text (menus, footers, scripts, adverts and the
-like) go by their tags, classes and roles.  A page that marks its article is then
-done.  For other pages of a host, a suffix array over the concatenated words of
-their blocks finds long runs that recur on distinct pages; the words they cover
-are the host's boilerplate, and the unique runs between them are kept.
+like) go by their tags, classes and roles.  Suffix arrays over the words of a
+host's pages then find long runs that recur on distinct pages.  On pages that mark
+no article, the words they cover are the host's boilerplate, and the unique runs
+between them are kept.  A marked article may share passages with others, so it
+only loses whole blocks that stand in half of the host's articles and around them
+as well, such as notices without a class of their own.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.llm.hashing import mixed
-from spendlake.sources.zones import ensure_checkpoint_dir
 
 #: Words that must recur in a row, and the pages they must recur on, to be boilerplate.
 RUN = 8
 MIN_PAGES = 3
-#: Bytes of text whose pages share a suffix array.  Larger hosts get several, whose counts are added up.
+#: Bytes of HTML whose pages share a suffix array.  Larger hosts get several, whose finds are put together.
 GROUP_BYTES = 8 << 20
+#: Where a text stands: on a page without a marked article, around the main text, in a marked article.
+PLAIN, AROUND, ARTICLE = range(3)
 
 #: A quote only opens a value right after an equals sign.  A tag that is never closed takes the rest of the page.
 _TOKEN = re.compile(
@@ -112,11 +117,17 @@ def _around_article(tags: list[tuple[re.Match, str, bool]]) -> set[int]:
     return around
 
 
-def page_blocks(html: str | None) -> tuple[list[str], bool]:
-    """Text blocks of a page in order, and whether they come from a marked article."""
+def page_blocks(html: str | None, around: list[str] | None = None) -> tuple[list[str], bool]:
+    """Text blocks of a page in order, and whether they come from a marked article.
+
+    The blocks that are left out are added to `around`.
+    """
     every: list[str] = []
     marked: list[str] = []
+    rest: list[str] = []
     text: list[str] = []
+    skipped: list[str] = []
+    left_out: list[str] = [] if around is None else around
     outside = ""   # the element being left out, and how many of its name are open
     depth = inside = at = 0
     html = html or ""
@@ -124,17 +135,20 @@ def page_blocks(html: str | None) -> tuple[list[str], bool]:
     def close() -> None:
         if block := " ".join(unescape("".join(text)).split()):
             every.append(block)
-            if inside:
-                marked.append(block)
+            (marked if inside else rest).append(block)
         text.clear()
 
+    def skip() -> None:
+        if block := " ".join(unescape("".join(skipped)).split()):
+            left_out.append(block)
+        skipped.clear()
+
     tags = list(_tags(html))
-    around = _around_article(tags)
+    wrappers = _around_article(tags)
     role = ""      # the element with the role main, and how many of its name are open
     nested = 0
     for m, name, main in tags:
-        if not outside:
-            text.append(html[at:m.start()])
+        (skipped if outside else text).append(html[at:m.start()])
         at = m.end()
         if not name:
             continue
@@ -144,9 +158,11 @@ def page_blocks(html: str | None) -> tuple[list[str], bool]:
                 depth += -1 if closing else 1
             if not depth or (outside == "head" and name == "body"):
                 outside = ""
+            if not outside or name in _BLOCKS:
+                skip()
             continue
         if not closing and name not in _EMPTY and not main and name not in ("html", "body"):
-            if _left_out(name, _attributes(attributes) if attributes else {}, m.start() in around, bool(inside)):
+            if _left_out(name, _attributes(attributes) if attributes else {}, m.start() in wrappers, bool(inside)):
                 close()
                 if not attributes.endswith("/"):
                     outside, depth = name, 1
@@ -163,26 +179,32 @@ def page_blocks(html: str | None) -> tuple[list[str], bool]:
                     role, inside = "", max(0, inside - 1)
             elif main and not role:
                 role, nested, inside = name, 1, inside + 1
-    if not outside:
-        text.append(html[at:])
+    (skipped if outside else text).append(html[at:])
     close()
-    return (marked, True) if marked else (every, False)
+    skip()
+    if not marked:
+        return every, False
+    left_out += rest
+    return marked, True
 
 
 class Runs:
-    """Runs of words of some pages, found with a suffix array.
+    """Runs of words of some texts, found with a suffix array.
 
-    The suffixes of all pages are ranked by their first 1, 2, 4, ... words up to
-    `run`; suffixes of one rank start with the same run.
+    The suffixes of all texts are ranked by their first 1, 2, 4, ... words up to
+    `run`; suffixes of one rank start with the same run.  Texts have single spaces
+    between their words.
     """
 
-    def __init__(self, pages: list[list[str]], run: int = RUN):
-        number: dict[str, int] = {}
-        sizes = np.array([len(p) for p in pages], np.int64)
+    def __init__(self, texts: list[str], run: int = RUN):
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        sizes = pc.list_value_length(split).to_numpy().astype(np.int64)
         ends = np.cumsum(sizes + 1) - 1
-        words = np.array([n for p in pages for n in (*(number.setdefault(w, len(number)) for w in p), -1)], np.int64)
-        words[ends] = len(number) + np.arange(len(pages))  # ends differ, so no run crosses them
-        page = np.repeat(np.arange(len(pages)), sizes + 1)
+        words = np.zeros(len(coded) + len(texts), np.int64)
+        words[ends] = len(coded.dictionary) + np.arange(len(texts))  # ends differ, so no run crosses them
+        words[np.delete(np.arange(len(words)), ends)] = coded.indices.to_numpy()
+        text = np.repeat(np.arange(len(texts)), sizes + 1)
         rank, known = words, 1
         while known < run:
             step = min(known, run - known)
@@ -190,18 +212,24 @@ class Runs:
             rank = np.unique(rank * (len(words) + 1) + following, return_inverse=True)[1]
             known += step
         self.run, self.sizes, self.ends = run, sizes, ends
-        self.starts = np.flatnonzero(np.arange(len(words)) + run <= ends[page])
+        #: Where each run starts, the text it is in, and which of the distinct runs it is.
+        self.starts = np.flatnonzero(np.arange(len(words)) + run <= ends[text])
+        self.text = text[self.starts]
         _, first, self.which = np.unique(rank[self.starts], return_index=True, return_inverse=True)
-        pairs = np.unique(self.which * len(pages) + page[self.starts])
-        #: Pages that have each distinct run, and the run's hash, the same for all sets of pages.
-        self.pages = np.bincount(pairs // max(len(pages), 1), minlength=len(first))
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64)
+        #: Hash of each distinct run, the same for all sets of texts.
         self.hashes = np.zeros(len(first), np.uint64)
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
         for i in range(run if len(first) else 0):
             self.hashes = mixed(self.hashes + hashes[words[self.starts[first] + i]])
 
+    def tiles(self) -> np.ndarray:
+        """Which starts are needed to cover each text: every `run` words, and the last."""
+        end = self.ends[self.text]
+        at = self.starts - (end - self.sizes[self.text])
+        return (at % self.run == 0) | (self.starts + self.run == end)
+
     def covered(self, common: np.ndarray) -> list[np.ndarray]:
-        """For each page which of its words lie in runs that are `common`."""
+        """For each text which of its words lie in runs that are `common`."""
         starts = self.starts[common[self.which]] if len(self.starts) else self.starts
         change = np.zeros(int(self.sizes.sum()) + len(self.sizes) + 1, np.int64)
         np.add.at(change, starts, 1)
@@ -210,6 +238,76 @@ class Runs:
         return [inside[e - n:e] for e, n in zip(self.ends, self.sizes)]
 
 
+def _packed(blocks: list[str], around: list[str]) -> bytes:
+    """Blocks of a page, which hold no line breaks, compressed: all pages are shuffled once."""
+    return zlib.compress("\n\n".join(["\n".join(blocks), "\n".join(around)]).encode())
+
+
+def _unpacked(texts: bytes) -> tuple[list[str], list[str]]:
+    blocks, _, around = zlib.decompress(texts).decode().partition("\n\n")
+    return blocks.split("\n") if blocks else [], around.split("\n") if around else []
+
+
+def _found_runs(table: pa.Table) -> pa.Table:
+    """Distinct runs of a host's pages by the place they stand in, each with as many pages as it takes to count.
+
+    Pages count as one if their text is the same, or their articles' longest block:
+    versions of an article differ in details.
+    """
+    texts: list[str] = []
+    places: list[int] = []
+    pages: list[int] = []
+    for packed, marked in zip(table["texts"].to_pylist(), table["marked"].to_pylist(), strict=True):
+        blocks, around = _unpacked(packed)
+        own = blocks if marked else [" ".join(blocks)] if blocks else []
+        texts += own + around
+        places += [ARTICLE if marked else PLAIN] * len(own) + [AROUND] * len(around)
+        pages += [xxhash.xxh64_intdigest(max(own, key=len, default=""))] * (len(own) + len(around))
+    runs = Runs(texts)
+    place = np.array(places, np.int8)[runs.text]
+    asked = (place != ARTICLE) | runs.tiles()
+    place, which, page = place[asked], runs.which[asked], np.array(pages, np.uint64)[runs.text[asked]]
+    order = np.lexsort((page, place, which))
+    place, which, page = place[order], which[order], page[order]
+    new_run = np.append(True, (which[1:] != which[:-1]) | (place[1:] != place[:-1]))[:len(which)]
+    distinct = new_run | np.append(True, page[1:] != page[:-1])[:len(which)]
+    place, which, page, new_run = place[distinct], which[distinct], page[distinct], new_run[distinct]
+    at = np.arange(len(which))
+    on_host = table["pages"][0].as_py() or table.num_rows
+    least = np.where(place == ARTICLE, max(MIN_PAGES, -(-on_host // 2)), MIN_PAGES)
+    few = at - np.maximum.accumulate(np.where(new_run, at, 0)) < least
+    return pa.table({"part": pa.array(np.full(few.sum(), table["part"][0].as_py(), np.int64)),
+                     "run": _on_host(runs, table)[which[few]].view(np.int64),
+                     "place": place[few], "page": page[few].view(np.int64), "least": least[few]})
+
+
+def _on_host(runs: Runs, table: pa.Table) -> np.ndarray:
+    """Hashes of the distinct runs that differ between hosts."""
+    return mixed(runs.hashes + np.array(table["host"][0].as_py(), np.int64).view(np.uint64))
+
+
+def _without_runs(table: pa.Table, common: pa.Table) -> list[str]:
+    """Texts of a host's pages without its boilerplate, the runs in `common`."""
+    pages, marked = [_unpacked(t)[0] for t in table["texts"].to_pylist()], table["marked"].to_pylist()
+    if not common.num_rows:
+        return ["\n\n".join(blocks) for blocks in pages]
+    texts = [t for blocks, m in zip(pages, marked) for t in (blocks if m else [" ".join(blocks)] if blocks else [])]
+    runs = Runs(texts)
+    hashes, place, known = _on_host(runs, table), common["place"].to_numpy(), common["run"].to_numpy().view(np.uint64)
+    plain, article = (iter(runs.covered(np.isin(hashes, known[place == p]))) for p in (PLAIN, ARTICLE))
+    found = []
+    for blocks, m in zip(pages, marked):
+        left = []
+        if m:
+            left = [block for block, gone, _ in zip(blocks, article, plain) if not gone.all()]
+        elif blocks:
+            next(article)
+            keep = iter(~next(plain))
+            left = [" ".join([w for w in block.split(" ") if next(keep)]) for block in blocks]
+        found.append("\n\n".join(filter(None, left)))
+    return found
+
+
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html",
               group_bytes: int = GROUP_BYTES) -> DataFrame:
     """(key, url, text): blocks of each page's main text, joined by empty lines.
@@ -218,61 +316,52 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     Exact copies of a page count as one page.  Other columns are ignored.
     """
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"))
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    pages = pages.withColumn("host", F.xxhash64(host))
     kind = pages.schema["key"].dataType.simpleString()
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_blocks(x.as_py()) for x in batch.column("html")]
+            texts, marked = [], []
+            for page in batch.column("html"):
+                left_out: list[str] = []
+                found, in_article = page_blocks(page.as_py(), left_out)
+                texts.append(_packed(found, [b for b in left_out if b.count(" ") >= RUN - 1]))
+                marked.append(in_article)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("url"), pa.array([b for b, _ in found], pa.list_(pa.string())),
-                 pa.array([marked or not b for b, marked in found], pa.bool_())],
-                names=["key", "url", "blocks", "sure"])
-
-    def distinct_runs(table: pa.Table) -> tuple[list[tuple[str, ...]], Runs]:
-        pages = list(dict.fromkeys(tuple(w for block in page for w in block.split())
-                                   for page in table["blocks"].to_pylist()))
-        return pages, Runs(pages)
-
-    def counted(table: pa.Table) -> pa.Table:
-        _, runs = distinct_runs(table)
-        n = len(runs.hashes)
-        return pa.table({"host": pa.array([table["host"][0].as_py()] * n, pa.string()),
-                         "part": pa.array(np.full(n, table["part"][0].as_py())),
-                         "run": runs.hashes.view(np.int64), "pages": runs.pages})
-
-    def unique(table: pa.Table, common: pa.Table) -> pa.Table:
-        pages, runs = distinct_runs(table)
-        known = common["run"].to_numpy().view(np.uint64)
-        covered = dict(zip(pages, runs.covered(np.isin(runs.hashes, known)), strict=True))
-        texts = []
-        for page in table["blocks"].to_pylist():
-            keep, left = iter(~covered[tuple(w for block in page for w in block.split())]), []
-            for block in page:
-                if kept := " ".join([w for w in block.split() if next(keep)]):
-                    left.append(kept)
-            texts.append("\n\n".join(left))
-        return pa.table({"key": table["key"], "url": table["url"], "text": pa.array(texts, pa.string())})
-
-    schema = f"key {kind}, url string, blocks array<string>, sure boolean"
-    every = pages.mapInArrow(parsed, schema)
-    sure = every.where("sure").select(
-        "key", "url", F.array_join("blocks", "\n\n").alias("text"))
-
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    ensure_checkpoint_dir(pages.sparkSession)
-    others = every.where("not sure").withColumn("host", host).checkpoint()  # read for the sizes and the texts
-    parts = others.groupBy("host").agg(
-        F.ceil(F.sum(F.octet_length(F.array_join("blocks", " "))) / group_bytes).alias("parts"))
-    grouped = (others.join(parts, "host")  # copies of a page share a part
-               .withColumn("part", F.pmod(F.xxhash64("blocks"), F.greatest("parts", F.lit(1))))
-               .select("key", "url", "blocks", "host", "part"))
-    # A run has one row for each part that has it, whatever the number of its pages.
-    on_host = F.sum("pages").over(Window.partitionBy("host", "run"))
-    common = (grouped.groupBy("host", "part").applyInArrow(counted, "host string, part long, run long, pages long")
-              .withColumn("pages", on_host).where(F.col("pages") >= MIN_PAGES))
-    unsure = (grouped.groupBy("host", "part").cogroup(common.groupBy("host", "part"))
-              .applyInArrow(unique, f"key {kind}, url string, text string"))
-    return sure.unionByName(unsure).withColumnsRenamed({"key": key, "url": url})
+                [batch.column("key"), batch.column("url"), batch.column("host"), pa.array(texts, pa.binary()),
+                 pa.array(marked, pa.bool_())],
+                names=["key", "url", "host", "texts", "marked"])
+
+    def cleaned(table: pa.Table, common: pa.Table) -> pa.Table:
+        return pa.table({"key": table["key"], "url": table["url"],
+                         "text": pa.array(_without_runs(table, common), pa.string())})
+
+    # Only hosts too large for one suffix array are listed, so the list is short.
+    large = (pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html")) / group_bytes).alias("parts"),
+                                         F.count("*").alias("pages"))
+             .where("parts > 1"))
+    part = F.pmod(F.xxhash64("key", "url", "texts"), F.coalesce("parts", F.lit(1)))
+    grouped = (pages.mapInArrow(parsed, f"key {kind}, url string, host long, texts binary, marked boolean")
+               .join(F.broadcast(large), "host", "left")
+               .select("key", "url", "host", "texts", "marked", "pages", F.xxhash64("host", part).alias("part")))
+    nth = F.dense_rank().over(Window.partitionBy("run", "place").orderBy("page"))
+
+    def pages_with(place: int) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col("nth"))).over(Window.partitionBy("run"))
+
+    common = (grouped.groupBy("part")
+              .applyInArrow(_found_runs, "part long, run long, place byte, page long, least long")
+              .repartition("run").withColumn("nth", nth)
+              .select("part", "run", "place", "least", pages_with(PLAIN).alias("plain"),
+                      pages_with(AROUND).alias("around"), pages_with(ARTICLE).alias("article"))
+              .where(((F.col("place") == PLAIN) & (F.col("plain") >= F.col("least")))
+                     | ((F.col("place") == ARTICLE) & (F.col("article") >= F.col("least"))
+                        & (F.col("around") >= MIN_PAGES)))
+              .select("part", "run", "place").distinct())
+    return (grouped.groupBy("part").cogroup(common.groupBy("part"))
+            .applyInArrow(cleaned, f"key {kind}, url string, text string")
+            .withColumnsRenamed({"key": key, "url": url}))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,34 @@ def test_runs_are_counted_over_the_whole_host(spark):
         assert {r["page_id"]: r["text"] for r in found} == expected
 
 
+def test_articles_lose_notices_that_the_host_repeats(spark):
+    notice = "Sign up for our free weekly letter and never miss a story again"
+    shared = "this passage is quoted word for word in every one of these articles"
+    title = "a headline of nine words that the sidebar repeats"
+    motto = "all the news of the town since the year of the flood"  # few articles quote it
+
+    def page(i: int, story: str, heading: str = "") -> str:
+        more = f"<p>{shared}</p><p>{notice}</p>" if i % 2 else f"<p>{notice}</p><p>{shared}, says {i}</p>"
+        more += f"<p>{motto}</p>" if i < 4 else ""
+        return (f"<div>{title} today</div><article><h1>{heading or f'Story {i}'}</h1><p>{story}</p>{more}</article>"
+                f"<footer><p>{notice} of ours</p><p>{motto}</p></footer>")
+
+    def text(i: int, story: str, heading: str = "") -> str:
+        last = [motto] if i < 4 else []
+        return "\n\n".join([heading or f"Story {i}", story, shared if i % 2 else f"{shared}, says {i}", *last])
+
+    stories = [(i, " ".join(f"w{i}x{j}" for j in range(30))) for i in range(8)]
+    versions = [(i, stories[0][1], title) for i in range(10, 15)]  # of one article
+    pages = [(s[0], "http://d.example/", page(*s)) for s in stories + versions]
+    pages += [(20, "http://e.example/", page(*stories[1]))]  # another host, with a single page
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    expected = {s[0]: text(*s) for s in stories + versions}
+    expected[20] = f"Story 1\n\n{stories[1][1]}\n\n{shared}\n\n{notice}\n\n{motto}"
+    for size in (html_text.GROUP_BYTES, 900):
+        found = html_text.main_text(frame, group_bytes=size).collect()
+        assert {r["page_id"]: r["text"] for r in found} == expected
+
+
 def test_no_pages_and_other_columns(spark):
     schema = "page_id long, url string, html string, text string, blocks int"
     assert html_text.main_text(spark.createDataFrame([], schema)).collect() == []
